@@ -1,0 +1,54 @@
+"""Feeding archived messages to a streaming job in the order in which they were sent."""
+
+import math
+from datetime import timedelta
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.functions.times import slot_number
+from orderloom.schema import MESSAGE_POSITION
+from orderloom.sources.topic import FolderTopic, Topic
+from orderloom.streaming.job import TRIGGER_INTERVAL, StreamJob
+
+MESSAGES_PER_INSTALMENT = 500_000_000
+
+_ALL_FILES = 2**31 - 1
+
+
+def catch_up(job: StreamJob, topic: Topic) -> None:
+    """Run a job over all messages that it has not seen, from a live topic or from an archive in any order."""
+    if job.needs_order and isinstance(topic, FolderTopic):
+        replay_in_order(job, topic.read())
+    else:
+        job.drain(topic.stream())
+
+
+def replay_in_order(job: StreamJob, archive: DataFrame, min_instalments: int = 2) -> None:
+    """Run a job over an archive's messages, one span of sending times per trigger.
+
+    An archive's files are in no particular order, which a job that forgets old state would take for
+    lateness. So the messages are published to a topic in the job's folder by instalments, and the
+    job resumes from its checkpoint for each. Messages that the topic has already are not published again.
+    """
+    topic = FolderTopic(job.spark, f"{job.folder}/topic")
+    if topic.exists():
+        archive = archive.join(topic.read(), list(MESSAGE_POSITION), "left_anti")
+    count = max(min_instalments, math.ceil(archive.count() / MESSAGES_PER_INSTALMENT))
+    for instalment in split_by_sending_time(archive, count):
+        topic.append(instalment)
+        job.drain(topic.stream(limit=_ALL_FILES))
+
+
+def split_by_sending_time(messages: DataFrame, parts: int, grain: timedelta = TRIGGER_INTERVAL) -> list[DataFrame]:
+    """Consecutive spans of about equally many messages, cut only at multiples of the grain."""
+    shares = [part / parts for part in range(1, parts)]
+    slots = messages.select(slot_number("broker_ts", grain).alias("slot"))
+    cuts = sorted(set(slots.approxQuantile("slot", shares, 0.1 / parts))) if shares else []
+    bounds = [None, *(F.timestamp_seconds(F.lit(int(cut * grain.total_seconds()))) for cut in cuts), None]
+    spans = []
+    for start, end in pairwise(bounds):
+        span = messages if start is None else messages.where(F.col("broker_ts") >= start)
+        spans.append(span if end is None else span.where(F.col("broker_ts") < end))
+    return spans
