@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from orderloom.schema import TEXT_LIMITS
 
 _SEPARATOR = r"([^\p{L}\p{N}])"
-_ALREADY_TITLED = r"\A[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+\z"
+
+# Nearly all text is Latin-1 in title case already, which one match shows.
+_ALREADY_TITLED = r"\A(?:[A-Z0-9À-ÖØ-Þ][a-z0-9ß-öø-ÿ]*+(?:[ '.-]++|\z))*+\z"
 
 
 def title_case(text: Column) -> Column:

@@ -8,7 +8,6 @@ processed, and the result is the same wherever they fall. Without large groups n
 the plan is a plain window.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -17,9 +16,11 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import as_column
 from orderloom.operators.joins import join_null_safe
+from orderloom.session import shuffle_width
 from orderloom.sources.scratch import materialize
 
-# Slices hold about MIN_SLICE_ROWS rows, or more where that would make over MAX_SLICES of them.
+# A slice holds about an eighth of a shuffle partition's fair share of the rows, within these limits.
+SLICES_PER_PARTITION = 8
 MIN_SLICE_ROWS = 4096
 MAX_SLICES = 32768
 SAMPLES_PER_SLICE = 16
@@ -109,7 +110,7 @@ class OrderedGroups:
 
         slice_keys = [*self._keys, "_slice"]
         one_slice = Window.partitionBy(*slice_keys).orderBy(*self._order)
-        # Each of the at most MAX_SLICES cuts adds at most two rows to the broadcast side.
+        # There are at most twice MAX_SLICES cuts, and each adds at most two rows to the broadcast side.
         rows = join_null_safe(self._rows, F.broadcast(self._carried(measures)), slice_keys, "left")
         columns = [
             measure.combine(measure.within(one_slice), F.col(f"_carried.{name}")).alias(name)
@@ -148,7 +149,11 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     """
     position = _position(keys, order)
     cuts = _find_cuts(rows.select(position.alias("position")))
-    return OrderedGroups(rows if cuts is None else _assign_slices(rows, position, *cuts), keys, order)
+    if cuts is None:
+        return OrderedGroups(rows, keys, order)
+    # Stored, the slices are searched for once. Otherwise Spark would copy the search into every later
+    # filter on the slice, where it grows exponentially with its steps.
+    return OrderedGroups(materialize(_assign_slices(rows, position, *cuts)), keys, order)
 
 
 def nulls_last(name: str) -> tuple[Column, Column]:
@@ -203,7 +208,8 @@ def _find_cuts(positions: DataFrame) -> tuple[Column, int] | None:
     sampled, largest = group_sizes.agg(F.sum("count"), F.max("count")).first()
     if not sampled:
         return None
-    thinning = min(1.0, MAX_SLICES * SAMPLES_PER_SLICE / sampled)
+    slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_width(positions.sparkSession))
+    thinning = min(1.0, slices * SAMPLES_PER_SLICE / sampled)
     if largest * thinning < 2 * SAMPLES_PER_SLICE:
         return None
 
@@ -211,7 +217,7 @@ def _find_cuts(positions: DataFrame) -> tuple[Column, int] | None:
     sample = F.sort_array(F.collect_list("position"))
     slice_starts = F.filter(sample, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
     per_group = positions.where(draw < rate * thinning).groupBy("position.group").agg(slice_starts.alias("cuts"))
-    most = min(MAX_SLICES, sampled // SAMPLES_PER_SLICE)
+    most = min(2 * slices, sampled // SAMPLES_PER_SLICE)
     cuts = per_group.agg(F.slice(F.sort_array(F.flatten(F.collect_list("cuts"))), 1, most).alias("cuts"))
     return materialize(cuts).scalar(), most
 
@@ -221,7 +227,7 @@ def _assign_slices(rows: DataFrame, position: Column, cuts: Column, most_cuts: i
     passed = F.col("_slice")
     rows = rows.withColumns({"_cuts": cuts, "_position": position, "_slice": F.lit(0)})
     # A binary search, unrolled so that it stays in generated code.
-    for power in reversed(range(math.ceil(math.log2(most_cuts + 1)))):
+    for power in reversed(range(most_cuts.bit_length())):
         further = passed + 2**power
         is_past = F.get("_cuts", further - 1) <= F.col("_position")
         rows = rows.withColumn("_slice", F.when(is_past, further).otherwise(passed))

@@ -62,15 +62,14 @@ def same_day_repeats(staged: DataFrame) -> DataFrame:
 
 def purchases(staged: DataFrame) -> DataFrame:
     """One row per customer and order that was never cancelled, with its first date and highest amount."""
-    claims = staged.groupBy("order_id", "user_id").agg(
-        F.min("order_date").alias("purchase_date"),
-        F.max("amount").alias("worth"),
-        F.count_if(F.col("status") == "cancelled").alias("cancelled_rows"),
+    claims = (
+        staged.where(is_successful() & F.col("user_id").isNotNull())
+        .groupBy("user_id", "order_id")
+        .agg(F.min("order_date").alias("purchase_date"), F.max("amount").alias("worth"))
     )
     # A cancellation voids the order even when it names another customer or none.
-    orders = ordered_groups(claims, ["order_id"], ["user_id"]).measure(cancellations=group_sum("cancelled_rows"))
-    kept = orders.rows.where((F.col("cancellations") == 0) & F.col("user_id").isNotNull())
-    return kept.select("user_id", "order_id", "purchase_date", "worth")
+    cancelled = staged.where(F.col("status") == "cancelled").select("order_id").distinct()
+    return claims.join(cancelled, "order_id", "left_anti")
 
 
 def lifetime_value(staged: DataFrame) -> DataFrame:

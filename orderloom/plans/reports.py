@@ -10,7 +10,6 @@ from orderloom.functions.numbers import mean_money, percent_within
 from orderloom.functions.times import instant
 from orderloom.operators.ordered import nulls_last, ordered_groups, row_number
 from orderloom.plans.marts import newest_first
-from orderloom.sources.scratch import materialize
 
 # The amounts above which an order is of medium and of high value.
 SEGMENT_BOUNDS = (1000, 10000)
@@ -39,8 +38,8 @@ def segment_orders(orders: DataFrame, bounds: Sequence[int] = SEGMENT_BOUNDS) ->
 def daily_order_rank(orders: DataFrame) -> DataFrame:
     """Number each day's rows by amount, highest first and nulls before all; ties go by id and status."""
     columns = ["order_id", "status_clean", "amount_usd"]
-    # Exact copies get a stored id of their own, so that even a run of copies can be cut into slices.
-    rows = materialize(orders.select("order_date", *columns, F.monotonically_increasing_id().alias("copy")))
+    # Exact copies get an id of their own, so that even a run of copies can be cut into slices.
+    rows = orders.select("order_date", *columns, F.monotonically_increasing_id().alias("copy"))
     order = [-F.col("amount_usd"), "order_id", *nulls_last("status_clean"), "copy"]
     ranked = ordered_groups(rows, ["order_date"], order).measure(daily_rank=row_number())
     return ranked.rows.select("order_date", "daily_rank", *columns)

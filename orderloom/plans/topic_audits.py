@@ -1,11 +1,13 @@
 """Audits of a topic's messages: what their payloads carry, and whether any are lost or out of order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.payloads import field_types, parse_any_object
-from orderloom.operators.ordered import ordered_groups, previous
-from orderloom.schema import EVENT_FIELDS, MESSAGE_POSITION
+from orderloom.schema import EVENT_FIELDS
+
+# Offsets are audited in blocks of 2**12, then in blocks of 2**28, then per partition.
+_BLOCK_BITS = (12, 28)
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
@@ -35,20 +37,47 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
 
 def offset_audit(messages: DataFrame) -> DataFrame:
-    """Per topic partition: its range of offsets, the gaps in it, and how often the time of sending ran back."""
-    positions = messages.select(*MESSAGE_POSITION, "broker_ts")
-    steps = ordered_groups(positions, ["msg_partition"], ["msg_offset"]).measure(
-        before=previous(F.struct("msg_offset", "broker_ts"))
+    """Per topic partition: its range of offsets, the gaps in it, and how often the time of sending ran back.
+
+    No task sorts a whole partition. Each message is a span of its own, and neighbouring spans are
+    merged in blocks of growing size.
+    """
+    point = F.struct("msg_offset", "broker_ts")
+    spans = messages.select(
+        "msg_partition",
+        F.lit(1).alias("message_count"),
+        point.alias("first"),
+        point.alias("last"),
+        *(F.lit(0).alias(name) for name in ("gap_count", "largest_gap", "backward_steps")),
     )
-    skipped = F.coalesce(F.col("msg_offset") - F.col("before.msg_offset") - 1, F.lit(0))
-    return steps.rows.groupBy("msg_partition").agg(
-        F.count("*").alias("message_count"),
-        F.min("msg_offset").alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
-        F.count_if(skipped > 0).alias("gap_count"),
-        F.sum(skipped).alias("missing_offsets"),
-        F.max(skipped).alias("largest_gap"),
-        F.count_if(F.col("broker_ts") < F.col("before.broker_ts")).alias("backward_steps"),
+    for bits in _BLOCK_BITS:
+        spans = _merge_spans(spans.withColumn("block", F.shiftright("first.msg_offset", bits)), "block")
+    first, last = F.col("first.msg_offset"), F.col("last.msg_offset")
+    return _merge_spans(spans).select(
+        "msg_partition",
+        "message_count",
+        first.alias("first_offset"),
+        last.alias("last_offset"),
+        "gap_count",
+        (last - first + 1 - F.col("message_count")).alias("missing_offsets"),
+        "largest_gap",
+        "backward_steps",
+    )
+
+
+def _merge_spans(spans: DataFrame, *within: str) -> DataFrame:
+    """One span per partition and block, which also counts the steps from each of its parts to the next."""
+    keys = ["msg_partition", *within]
+    stepped = spans.withColumn("before", F.lag("last").over(Window.partitionBy(*keys).orderBy("first.msg_offset")))
+    skipped = F.col("first.msg_offset") - F.col("before.msg_offset") - 1
+    ran_back = F.col("first.broker_ts") < F.col("before.broker_ts")
+    return stepped.groupBy(*keys).agg(
+        F.sum("message_count").alias("message_count"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        (F.sum("gap_count") + F.count_if(skipped > 0)).alias("gap_count"),
+        F.greatest(F.max("largest_gap"), F.max(skipped)).alias("largest_gap"),
+        (F.sum("backward_steps") + F.count_if(ran_back)).alias("backward_steps"),
     )
 
 

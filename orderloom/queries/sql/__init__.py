@@ -16,5 +16,10 @@ def defined_names() -> set[str]:
 
 def definition(name: str) -> str:
     """One self-contained statement over the data folder's tables."""
-    template = Template(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
-    return template.substitute({other: f"(\n{definition(other)})" for other in template.get_identifiers()})
+    return expand(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expand(statement: str) -> str:
+    """A statement with each ``$name`` replaced by that definition as a subquery."""
+    template = Template(statement)
+    return template.substitute({name: f"(\n{definition(name)})" for name in template.get_identifiers()})

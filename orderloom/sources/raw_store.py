@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.times import as_utc, instant
 from orderloom.schema import RAW_COLUMNS, RAW_SCHEMA
+from orderloom.session import configure
 from orderloom.sources.database import DatabaseTable
 from orderloom.sources.dataset import with_utc_times
 from orderloom.sources.tables import AppendTable
@@ -48,7 +49,9 @@ def scan_raw(spark: SparkSession, source: str) -> DataFrame:
     """The raw table by name: a ``jdbc:`` address, a path (anything with a slash) or a catalog table."""
     if source.startswith("jdbc:"):
         return DatabaseTable.from_settings(spark, source).read()
-    return with_utc_times(spark.read.parquet(source) if "/" in source else spark.table(source))
+    if "/" in source:
+        return configure(spark).read.schema(RAW_SCHEMA).parquet(source)
+    return with_utc_times(spark.table(source))
 
 
 def slice_raw(

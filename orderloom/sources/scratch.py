@@ -57,3 +57,15 @@ def clear_scratch(spark: SparkSession) -> None:
     root = _roots.pop(spark.sparkContext, None)
     if root is not None:
         Location(spark, root).remove()
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block scratch space of its own, which is removed when the block ends."""
+    outer = _roots.pop(spark.sparkContext, None)
+    try:
+        yield
+    finally:
+        clear_scratch(spark)
+        if outer is not None:
+            _roots[spark.sparkContext] = outer

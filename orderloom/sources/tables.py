@@ -46,15 +46,14 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Write rows in place of the partitions that they fall in. Other partitions stay as they are."""
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        laid_out = (
-            self._conform(rows)
-            .hint("rebalance", *self.partition_by)
-            .sortWithinPartitions(*self.partition_by, *self.sort_by)
-        )
+        laid_out = self._spread(self._conform(rows)).sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = laid_out.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+        return rows.hint("rebalance", *self.partition_by)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
@@ -77,6 +76,10 @@ class AppendTable(PartitionedTable):
         """Add one batch."""
         self.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """A batch that goes to a single folder is written by the tasks that hold it, without a shuffle."""
+        return rows if self.partition_by == ("batch_id",) else super()._spread(rows)
+
 
 class MergeTable(PartitionedTable):
     """A table whose rows are updated by rewriting just the date partitions that a batch touches.

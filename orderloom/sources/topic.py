@@ -78,11 +78,11 @@ class FolderTopic:
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
         reader = configure(self.spark).readStream.schema(MESSAGE_SCHEMA)
-        return reader.option("maxFilesPerTrigger", limit or FILES_PER_TRIGGER).parquet(path)
+        return reader.option("maxFilesPerTrigger", limit or FILES_PER_TRIGGER).parquet(path, recursiveFileLookup=True)
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """The messages as a table, optionally from a time of sending on."""
-        messages = configure(self.spark).read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        messages = configure(self.spark).read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
         return messages if since is None else messages.where(F.col("broker_ts") >= instant(since))
 
     def exists(self) -> bool:

@@ -1,14 +1,20 @@
-"""Feeding archived messages to a streaming job in the order in which they were sent."""
+"""Working off a backlog of messages, from a live topic or from an archive of one.
+
+An archive's files are in no particular order, which a job that forgets old state would take for
+lateness. Such a job gets an archive in a single trigger or, where that would be too much, in
+instalments by time of sending.
+"""
 
 import math
-from datetime import timedelta
-from itertools import pairwise
+import uuid
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import slot_number
 from orderloom.schema import MESSAGE_POSITION
+from orderloom.sources.files import Location
 from orderloom.sources.topic import FolderTopic, Topic
 from orderloom.streaming.job import TRIGGER_INTERVAL, StreamJob
 
@@ -17,38 +23,58 @@ MESSAGES_PER_INSTALMENT = 500_000_000
 _ALL_FILES = 2**31 - 1
 
 
-def catch_up(job: StreamJob, topic: Topic) -> None:
-    """Run a job over all messages that it has not seen, from a live topic or from an archive in any order."""
-    if job.needs_order and isinstance(topic, FolderTopic):
+def catch_up(job: StreamJob, topic: Topic, limit: int | None = None) -> None:
+    """Run a job over all messages that it has not seen, then return.
+
+    A ``limit`` per trigger takes a folder's files to have been written in the order of their sending.
+    """
+    if limit or not (job.needs_order and isinstance(topic, FolderTopic)):
+        job.drain(topic.stream(limit))
+    elif _goes_by_instalments(job, topic):
         replay_in_order(job, topic.read())
     else:
-        job.drain(topic.stream())
+        job.drain(topic.stream(limit=_ALL_FILES))
 
 
-def replay_in_order(job: StreamJob, archive: DataFrame, min_instalments: int = 2) -> None:
+def replay_in_order(job: StreamJob, archive: DataFrame, min_instalments: int = 1) -> None:
     """Run a job over an archive's messages, one span of sending times per trigger.
 
-    An archive's files are in no particular order, which a job that forgets old state would take for
-    lateness. So the messages are published to a topic in the job's folder by instalments, and the
-    job resumes from its checkpoint for each. Messages that the topic has already are not published again.
+    One pass sorts the messages into instalments. These are handed to a topic in the job's folder one
+    by one, and the job resumes from its checkpoint for each. What that topic has already is left out.
     """
-    topic = FolderTopic(job.spark, f"{job.folder}/topic")
-    if topic.exists():
+    topic = _own_topic(job).create()
+    if Location(job.spark, topic.path).names():
+        job.drain(topic.stream(limit=_ALL_FILES))
         archive = archive.join(topic.read(), list(MESSAGE_POSITION), "left_anti")
+
+    run = uuid.uuid4().hex
+    waiting = Location(job.spark, f"{job.folder}/waiting_instalments/{run}")
     count = max(min_instalments, math.ceil(archive.count() / MESSAGES_PER_INSTALMENT))
-    for instalment in split_by_sending_time(archive, count):
-        topic.append(instalment)
-        job.drain(topic.stream(limit=_ALL_FILES))
+    with_instalment(archive, count).write.parquet(waiting.absolute(), partitionBy="instalment")
+    for number in range(count):
+        instalment = waiting / f"instalment={number}"
+        if instalment.exists():
+            instalment.rename(Location(job.spark, f"{topic.path}/{run}-{number}"))
+            job.drain(topic.stream(limit=_ALL_FILES))
+
+
+def with_instalment(messages: DataFrame, count: int) -> DataFrame:
+    """Number consecutive spans of about equally many messages from 0. No trigger interval is cut in two."""
+    slotted = messages.withColumn("slot", slot_number("broker_ts", TRIGGER_INTERVAL))
+    shares = [number / count for number in range(1, count)]
+    cuts = sorted(set(slotted.approxQuantile("slot", shares, 0.1 / count))) if shares else []
+    if not cuts:
+        return messages.withColumn("instalment", F.lit(0))
+    spans = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="slot", outputCol="span")
+    return spans.transform(slotted).select(*messages.columns, F.col("span").cast("int").alias("instalment"))
+
+
+def _goes_by_instalments(job: StreamJob, archive: FolderTopic) -> bool:
+    """A checkpoint belongs to one source, so the choice made at the job's first start stands."""
+    if Location(job.spark, job.checkpoint).exists():
+        return _own_topic(job).exists()
+    return archive.read().count() > MESSAGES_PER_INSTALMENT
 
 
-def split_by_sending_time(messages: DataFrame, parts: int, grain: timedelta = TRIGGER_INTERVAL) -> list[DataFrame]:
-    """Consecutive spans of about equally many messages, cut only at multiples of the grain."""
-    shares = [part / parts for part in range(1, parts)]
-    slots = messages.select(slot_number("broker_ts", grain).alias("slot"))
-    cuts = sorted(set(slots.approxQuantile("slot", shares, 0.1 / parts))) if shares else []
-    bounds = [None, *(F.timestamp_seconds(F.lit(int(cut * grain.total_seconds()))) for cut in cuts), None]
-    spans = []
-    for start, end in pairwise(bounds):
-        span = messages if start is None else messages.where(F.col("broker_ts") >= start)
-        spans.append(span if end is None else span.where(F.col("broker_ts") < end))
-    return spans
+def _own_topic(job: StreamJob) -> FolderTopic:
+    return FolderTopic(job.spark, f"{job.folder}/topic")

@@ -1,8 +1,10 @@
 """Builders for small tables, and the comparison of a result with its SQL definition."""
 
+import io
 import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -13,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.queries.sql import definition
+from orderloom.queries.sql import definition, expand
 from orderloom.schema import EVENT_FIELDS
 from orderloom.sources.dataset import with_utc_times
 
@@ -112,6 +114,19 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def rows_of_sql(data_dir: str | Path, statement: str) -> list[tuple]:
+    """The rows of a statement that may build on the SQL definitions. Its columns need no names."""
+    table = run_sql(data_dir, expand(statement))
+    return rows_of(table.rename_columns([str(place) for place in range(table.num_columns)]))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows, each as often, in any order. Only floats may differ, in their last digits."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
