@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,32 +68,36 @@ def customer_segments(staged: DataFrame, as_of: date, segments: int = 5, attempt
     )
     points = _with_standard_point(customers)
     # The clustering iterates over the occupied cells of a fine grid, whose number levels off.
-    coordinates = [F.col("features")[axis] for axis in range(len(_SEGMENT_MEASURES))]
+    coordinates = [F.col("point")[axis] for axis in range(len(_SEGMENT_MEASURES))]
     cells = materialize(
         points.groupBy(*(F.round(coordinate, 2) for coordinate in coordinates))
-        .agg(F.min("features").alias("features"), F.count("*").alias("weight"))
-        .select("features", "weight")
+        .agg(F.min("point").alias("point"), F.count("*").alias("weight"))
+        .select("point", "weight")
     )
     size = cells.count()
     if size < 2:
         return customers.withColumn("segment", F.lit(1))
 
-    model = _best_clustering(spread_for_training(cells, size), segments, attempts)
+    model = _best_clustering(_with_features(spread_for_training(cells, size)), segments, attempts)
     revenues = [centre[_SEGMENT_MEASURES.index("revenue")] for centre in model.clusterCenters()]
     by_revenue = sorted(range(len(revenues)), key=lambda cluster: -revenues[cluster])
     segment = F.array_position(F.lit(by_revenue), F.col("prediction")).cast("int")
-    return model.transform(points).select(*customers.columns, segment.alias("segment"))
+    return model.transform(_with_features(points)).select(*customers.columns, segment.alias("segment"))
 
 
 def _with_standard_point(customers: DataFrame) -> DataFrame:
-    """Add ``features``: each measure's logarithm at mean 0 and variance 1, or 0 where it does not vary."""
+    """Add ``point``: each measure's logarithm at mean 0 and variance 1, or 0 where it does not vary."""
     logs = [F.log1p(name) for name in _SEGMENT_MEASURES]
     moments = customers.agg(*(F.struct(F.avg(log), F.stddev_pop(log), F.max(log) > F.min(log)) for log in logs))
     standard = [
         (log - mean) / deviation if varies else F.lit(0.0)
         for log, (mean, deviation, varies) in zip(logs, moments.first(), strict=True)
     ]
-    return customers.withColumn("features", F.array(*standard))
+    return customers.withColumn("point", F.array(*standard))
+
+
+def _with_features(points: DataFrame) -> DataFrame:
+    return points.withColumn("features", array_to_vector(F.col("point")))
 
 
 def _best_clustering(cells: DataFrame, k: int, attempts: int) -> KMeansModel:
