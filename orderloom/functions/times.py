@@ -1,5 +1,6 @@
 """Instants, spans and calendar periods, all in UTC."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -83,6 +84,9 @@ class Period:
     def __len__(self) -> int:
         return (self.last - self.first).days + 1
 
+    def __iter__(self) -> Iterator[date]:
+        return (self.first + timedelta(days=days) for days in range(len(self)))
+
     def reaching_back(self, days: int) -> "Period":
         """The period with more days at its start."""
         return Period(self.first - timedelta(days=days), self.last)

@@ -13,7 +13,7 @@ from orderloom.plans.staging import flag_successful, stage_orders
 from orderloom.sources.files import Location
 from orderloom.sources.raw_store import with_event_date
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import MergeTable, on_dates_of
+from orderloom.sources.tables import MergeTable, dates_in
 
 _MART_SCHEMA = """
     order_date date, city string, category string, total_orders bigint, unique_customers bigint,
@@ -77,6 +77,5 @@ def _rows_of_touched_groups(raw: DataFrame, since: datetime) -> DataFrame:
     """All successful rows, old and new, of the groups that have one ingested at or after ``since``."""
     new = _successful(raw.where(F.col("ingested_at") >= instant(since)))
     touched = materialize(new.select(*DAILY_REVENUE_KEYS).distinct())
-    on_touched_dates = on_dates_of(touched.select(F.col("order_date").alias("event_date")), "event_date")
-    candidates = _successful(with_event_date(raw).where(on_touched_dates))
+    candidates = _successful(with_event_date(raw).where(F.col("event_date").isin(dates_in(touched, "order_date"))))
     return join_null_safe(candidates, touched, DAILY_REVENUE_KEYS, "left_semi")

@@ -3,9 +3,10 @@
 import secrets
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.times import from_micros, instant
 from orderloom.operators.joins import join_null_safe
 from orderloom.operators.ordered import first_per_group
 from orderloom.plans.events import cast_event_types, decode_messages, flag_high_value, stamp_ingestion
@@ -13,7 +14,7 @@ from orderloom.schema import EVENT_FIELDS, EVENT_KEY, MESSAGE_POSITION, RAW_COLU
 from orderloom.sources.files import Location
 from orderloom.sources.raw_store import RAW_SORT_ORDER, RawStore, with_event_date
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import PartitionedTable, on_dates_of
+from orderloom.sources.tables import PartitionedTable, dates_in
 from orderloom.sources.typed_raw_table import TypedRawTable
 from orderloom.sources.warehouse import Namespace
 
@@ -31,17 +32,19 @@ def load_events(table: TypedRawTable, events: DataFrame) -> None:
     table.load(flag_high_value(cast_event_types(events.select(*EVENT_FIELDS))))
 
 
-def ingest_month() -> Column:
-    """The month of ``ingested_at`` as year times 100 plus month."""
-    return F.year("ingested_at") * 100 + F.month("ingested_at")
+def newest_month(raw: DataFrame) -> DataFrame:
+    """The rows of the latest month of ingestion, by a filter that reaches the scan."""
+    (start,) = raw.select(F.unix_micros(F.date_trunc("month", F.max("ingested_at")))).first()
+    return raw if start is None else raw.where(F.col("ingested_at") >= instant(from_micros(start)))
 
 
 def land_by_month(raw: DataFrame, store: RawStore) -> None:
-    """Copy raw rows into the store in one pass, as one load per month of ingestion.
+    """Copy raw rows into the store in one pass, as one load per month of ingestion, such as 202403.
 
     The rows must hold whole months, because a month that is landed again replaces its earlier load.
     """
-    store.replace_partitions(with_event_date(raw.select(*RAW_COLUMNS)).withColumn("batch_id", ingest_month()))
+    month = F.year("ingested_at") * 100 + F.month("ingested_at")
+    store.replace_partitions(with_event_date(raw.select(*RAW_COLUMNS)).withColumn("batch_id", month))
 
 
 def replay_missing_events(messages: DataFrame, store: RawStore, clock: datetime | None = None) -> DataFrame:
@@ -49,7 +52,7 @@ def replay_missing_events(messages: DataFrame, store: RawStore, clock: datetime
     decoded = decode_messages(messages).dropna(subset=["order_id", "event_ts"])
     firsts = first_per_group(decoded, EVENT_KEY, ["broker_ts", *MESSAGE_POSITION])
     events = materialize(with_event_date(stamp_ingestion(firsts, clock).select(*RAW_COLUMNS)))
-    stored = store.read().where(on_dates_of(events, "event_date")).select(*EVENT_KEY).distinct()
+    stored = store.read(only=dates_in(events, "event_date")).select(*EVENT_KEY).distinct()
     missing = materialize(join_null_safe(events, stored, EVENT_KEY, "left_anti").select(*RAW_COLUMNS))
     # A load id that nothing has used: a replay only adds, and a repeated one finds nothing missing.
     store.write_batch(missing, batch_id=secrets.randbits(63))

@@ -1,8 +1,8 @@
 """Partitioned Parquet tables whose writes can be repeated after a failure without doubling anything."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,14 +35,21 @@ class PartitionedTable:
 
     def is_empty(self) -> bool:
         """Whether no partition has been written yet."""
-        return not any("=" in name for name in Location(self.spark, self.path).names())
+        return not self._stored_values()
 
-    def read(self) -> DataFrame:
-        """The rows stored at this moment; none before the first write."""
-        if self.is_empty():
+    def read(self, only: Collection[str] | None = None) -> DataFrame:
+        """The rows stored at this moment; none before the first write.
+
+        ``only`` names values of the first partition column. Other folders are then not even listed,
+        which a filter would not prevent.
+        """
+        values = [value for value in self._stored_values() if only is None or value in only]
+        if not values:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        folders = [self.path] if only is None else [f"{self.path}/{self.partition_by[0]}={value}" for value in values]
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Write rows in place of the partitions that they fall in. Other partitions stay as they are."""
@@ -50,6 +57,11 @@ class PartitionedTable:
         writer = laid_out.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
 
+    def _stored_values(self) -> list[str]:
+        prefix = f"{self.partition_by[0]}="
+        names = Location(self.spark, self.path).names()
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         return rows.hint("rebalance", *self.partition_by)
@@ -104,13 +116,17 @@ class MergeTable(PartitionedTable):
 
         self._merge(changes, batch_id, combine)
 
-    def add(self, increments: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
-        """Add the increments' other columns onto the stored rows with the same keys, or insert them."""
+    def add(self, increments: DataFrame, batch_id: int, keys: Sequence[str], running: Sequence[str] = ()) -> None:
+        """Add the increments' other columns onto the stored rows with the same keys, or insert them.
+
+        The ``running`` columns are totals already, which never fall: of these the higher value stands.
+        """
         groups = [self.date_column, *keys]
-        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in groups]
+        measures = [name for name in self.schema.names if name not in groups]
+        totals = [(F.max(name) if name in running else F.sum(name)).alias(name) for name in measures]
 
         def combine(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(increments).groupBy(*groups).agg(*sums)
+            return stored.unionByName(increments).groupBy(*groups).agg(*totals)
 
         self._merge(increments, batch_id, combine)
 
@@ -123,25 +139,28 @@ class MergeTable(PartitionedTable):
                 (side / name).rename(side / name.replace("_staged_", "_applied_"))
 
     def _merge(self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the dates that occur in the changes by ``combine`` of their stored rows."""
+        """Replace the dates that occur in the changes by ``combine`` of their stored rows.
+
+        The changes are computed in full exactly once, also for a repeated batch, as a stateful stream requires.
+        """
         self.recover()
         side = Location(self.spark, self._side_path)
-        if (side / f"_applied_{batch_id}").exists():
+        first_batch = side / f"_first_{batch_id}"
+        if self.is_empty() or first_batch.exists():
+            # The first batch has nothing to lose, so it skips the side folder and replaces itself if repeated.
+            first_batch.touch()
+            self.replace_partitions(changes)
             return
-        if self.is_empty():
-            self._conform(changes).write.parquet(self._side_path, mode="overwrite")
-        else:
-            with cached(changes):
-                stored = self.read().where(on_dates_of(changes, self.date_column))
-                self._conform(combine(stored)).write.parquet(self._side_path, mode="overwrite")
+        with cached(changes):
+            dates = dates_in(changes, self.date_column)
+            if not dates or (side / f"_applied_{batch_id}").exists():
+                return
+            self._conform(combine(self.read(only=dates))).write.parquet(self._side_path, mode="overwrite")
         (side / f"_staged_{batch_id}").touch()
         self.recover()
 
 
-def on_dates_of(rows: DataFrame, date_column: str) -> Column:
-    """A filter on the dates that occur in the rows, as literals so that it prunes partitions.
-
-    Only the distinct dates are collected: their number follows the calendar, not the data's size.
-    """
-    dates = rows.select(F.col(date_column).cast("string")).dropna().distinct().collect()
-    return F.col(date_column).isin([text for (text,) in dates])
+def dates_in(rows: DataFrame, date_column: str) -> list[str]:
+    """The dates that occur in the rows, as text. Their number follows the calendar, not the data's size."""
+    dates = rows.select(date_column).dropna().distinct().select(F.col(date_column).cast("string"))
+    return sorted(text for (text,) in dates.collect())

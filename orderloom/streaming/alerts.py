@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.times import slot_number
+from orderloom.functions.times import from_micros, instant, slot_number
 from orderloom.operators.joins import join_lookup
 from orderloom.plans.events import decode_messages
 from orderloom.plans.staging import filter_valid_orders, is_valid
@@ -15,7 +15,7 @@ from orderloom.sources.scratch import cached
 from orderloom.sources.tables import AppendTable
 from orderloom.streaming.carryover import Carryover
 from orderloom.streaming.events import BROKER_DISORDER, ON_TIME_TOLERANCE, is_on_time
-from orderloom.streaming.job import Batch, StreamJob
+from orderloom.streaming.job import StreamJob
 
 ANSWER_TIME = timedelta(minutes=30)
 
@@ -39,12 +39,15 @@ class HighValueAlerts(StreamJob):
         large = filter_valid_orders(decode_messages(messages), ["placed"]).where("is_high_value")
         return large.select(*MESSAGE_POSITION, "order_id", "user_id", "amount")
 
-    def write(self, batch: Batch) -> None:
-        # Narrowing the customers to the batch's first spares shuffling all of them for every batch.
-        customers = self._customers.join(batch.rows.select("user_id").distinct(), "user_id", "left_semi")
-        alerts = join_lookup(batch.rows, customers, "user_id")
-        is_record = F.col("amount") > F.col("previous_max_amount")
-        self.alerts.write_batch(alerts.withColumn("is_personal_record", is_record), batch.id)
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        with cached(rows):
+            if not rows.count():
+                return
+            # Narrowing the customers to the batch's first spares shuffling all of them for every batch.
+            customers = self._customers.join(rows.select("user_id").distinct(), "user_id", "left_semi")
+            alerts = join_lookup(rows, customers, "user_id")
+            is_record = F.col("amount") > F.col("previous_max_amount")
+            self.alerts.write_batch(alerts.withColumn("is_personal_record", is_record), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("batch_id")
@@ -82,28 +85,29 @@ class UnconfirmedOrders(StreamJob):
         )
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        # The other messages stay, without an order id, because they too move the clock.
+        # The other messages stay, without an order and a time, because they too move the clock.
+        counts = is_valid() & is_on_time()
         return decode_messages(messages).select(
-            F.when(is_valid() & is_on_time(), F.col("order_id")).alias("order_id"),
-            "event_ts",
+            *(F.when(counts, F.col(name)).alias(name) for name in ("order_id", "event_ts")),
             (F.col("status") == "placed").alias("is_placement"),
             "amount",
             F.col("broker_ts").alias("clock"),
         )
 
-    def write(self, batch: Batch) -> None:
-        waiting = self._waiting.rows_before(batch.id)
-        heard = batch.rows if waiting is None else batch.rows.unionByName(waiting)
-        events = (
-            heard.dropna(subset="order_id")
-            .groupBy("order_id", "event_ts", "is_placement")
-            .agg(F.max("amount").alias("amount"))
-            .withColumn("clock", heard.agg(F.max("clock")).scalar())
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        waiting = self._waiting.rows_before(batch_id)
+        heard = rows if waiting is None else rows.unionByName(waiting)
+        distinct = heard.groupBy("order_id", "event_ts", "is_placement").agg(
+            F.max("amount").alias("amount"), F.max("clock").alias("clock")
         )
         is_settled = _deadline_passed_by(ON_TIME_TOLERANCE + BROKER_DISORDER)
-        with cached(events):
-            self.alerts.write_batch(unanswered_placements(events, is_settled), batch.id)
-            self._waiting.save(batch.id, events.where(~is_settled))
+        with cached(distinct):
+            (clock,) = distinct.select(F.unix_micros(F.max("clock"))).first()
+            if clock is None:
+                return
+            events = distinct.dropna(subset="order_id").withColumn("clock", instant(from_micros(clock)))
+            self.alerts.write_batch(unanswered_placements(events, is_settled), batch_id)
+            self._waiting.save(batch_id, events.where(~is_settled))
 
     def result(self) -> DataFrame:
         """The appended alerts, and those held back only in case the topic delivers out of order."""

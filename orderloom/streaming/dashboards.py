@@ -11,9 +11,10 @@ from orderloom.operators.ordered import top_per_group
 from orderloom.plans.events import decode_messages
 from orderloom.plans.staging import filter_valid_orders, is_successful, stage_events
 from orderloom.schema import EVENT_FIELDS
-from orderloom.sources.tables import MergeTable, on_dates_of
-from orderloom.streaming.events import first_sightings, on_time_events
-from orderloom.streaming.job import Batch, StreamJob
+from orderloom.sources.scratch import cached
+from orderloom.sources.tables import MergeTable, dates_in
+from orderloom.streaming.events import first_sightings, is_first_sighting, on_time_events, with_batch_time
+from orderloom.streaming.job import StreamJob
 
 
 class Dashboard(StreamJob):
@@ -31,7 +32,11 @@ class Dashboard(StreamJob):
 
 
 class DailyRevenue(Dashboard):
-    """Events, exact distinct orders and revenue per day and city. A late event corrects its own day."""
+    """Events, exact distinct orders and revenue per day and city. A late event corrects its own day.
+
+    A stream cannot count distinct values. So the state has a row of running totals for each day and
+    city, and beneath it a row for each order, which adds one to the table when it is first seen.
+    """
 
     columns = """
         order_date date, city string,
@@ -39,19 +44,26 @@ class DailyRevenue(Dashboard):
     """
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        events = _successful_events(messages)
-        new_orders = first_sightings(events, ["order_date", "city", "order_id"])
-        amounts = events.select("order_date", "city", "amount", "is_high_value")
-        return amounts.unionByName(new_orders, allowMissingColumns=True)
-
-    def write(self, batch: Batch) -> None:
-        increments = batch.rows.groupBy(F.col("order_date").alias("day"), "order_date", "city").agg(
-            F.count("amount").alias("event_count"),
-            F.count("order_id").alias("total_orders"),
-            F.sum("amount").alias("gross_revenue"),
-            F.count_if("is_high_value").alias("high_value_orders"),
+        cell, order = ["order_date", "city"], ["order_date", "city", "order_id"]
+        totals = (
+            with_batch_time(_successful_events(messages))
+            .groupingSets([cell, order], *order)
+            .agg(
+                F.count("*").alias("event_count"),
+                F.sum("amount").alias("gross_revenue"),
+                F.count_if("is_high_value").alias("high_value_orders"),
+                is_first_sighting().alias("is_new"),
+            )
+        )
+        return totals.where(F.col("order_id").isNull() | F.col("is_new"))
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        running = ["event_count", "gross_revenue", "high_value_orders"]
+        # No order's totals exceed those of its day and city.
+        changes = rows.groupBy(F.col("order_date").alias("day"), "order_date", "city").agg(
+            F.count("order_id").alias("total_orders"), *(F.max(name).alias(name) for name in running)
         )
-        self.table.add(increments, batch.id, keys=["order_date", "city"])
+        self.table.add(changes, batch_id, keys=["order_date", "city"], running=running)
 
 
 class RevenueWindows(Dashboard):
@@ -68,9 +80,9 @@ class RevenueWindows(Dashboard):
         distinct = first_sightings(on_time_events(successful), EVENT_FIELDS)
         return distinct.select("event_ts", F.trim("category").alias("category"), "amount", "quantity")
 
-    def write(self, batch: Batch) -> None:
+    def write(self, rows: DataFrame, batch_id: int) -> None:
         increments = (
-            batch.rows.withColumn("window_start", F.window("event_ts", "5 minutes").start)
+            rows.withColumn("window_start", F.window("event_ts", "5 minutes").start)
             .groupBy(F.to_date("window_start").alias("day"), "window_start", "category")
             .agg(
                 F.count("*").alias("event_count"),
@@ -78,7 +90,7 @@ class RevenueWindows(Dashboard):
                 F.sum("quantity").alias("units"),
             )
         )
-        self.table.add(increments, batch.id, keys=["window_start", "category"])
+        self.table.add(increments, batch_id, keys=["window_start", "category"])
 
 
 class ArrivalRate(Dashboard):
@@ -100,8 +112,8 @@ class ArrivalRate(Dashboard):
             count_or_zero(F.sum("size")).alias("payload_bytes"),
         )
 
-    def write(self, batch: Batch) -> None:
-        self.table.upsert(batch.rows.withColumn("day", F.to_date("window_end")), batch.id, ["window_end"])
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        self.table.upsert(rows.withColumn("day", F.to_date("window_end")), batch_id, ["window_end"])
 
 
 class ActiveCustomers(Dashboard):
@@ -117,8 +129,8 @@ class ActiveCustomers(Dashboard):
             F.hll_sketch_estimate(distinct_sketch("order_id")).alias("approx_orders"),
         )
 
-    def write(self, batch: Batch) -> None:
-        self.table.upsert(batch.rows.withColumn("day", F.to_date("hour_start")), batch.id, ["hour_start"])
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        self.table.upsert(rows.withColumn("day", F.to_date("hour_start")), batch_id, ["hour_start"])
 
 
 class TrendingProducts(Dashboard):
@@ -142,17 +154,15 @@ class TrendingProducts(Dashboard):
         new_orders = first_sightings(placements, ["hour_start", "product_id", "order_id"])
         return new_orders.select(F.to_date("hour_start").alias("day"), "hour_start", "product_id")
 
-    def write(self, batch: Batch) -> None:
-        increments = batch.rows.groupBy(*batch.rows.columns).agg(F.count("*").alias("order_count"))
-        self.counts.add(increments, batch.id, keys=["hour_start", "product_id"])
-        changed_hours = (
-            self.counts.read()
-            .where(on_dates_of(batch.rows, "day"))
-            .join(batch.rows.select("hour_start").distinct(), "hour_start", "left_semi")
-        )
-        best_first = [F.desc("order_count"), "product_id"]
-        rankings = top_per_group(changed_hours, ["hour_start"], best_first, self.k, "hour_rank")
-        self.table.upsert(rankings, batch.id, ["hour_start"])
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        with cached(rows.groupBy(*rows.columns).agg(F.count("*").alias("order_count"))) as increments:
+            days = dates_in(increments, "day")
+            self.counts.add(increments, batch_id, keys=["hour_start", "product_id"])
+            hours = increments.select("hour_start").distinct()
+            changed = self.counts.read(only=days).join(hours, "hour_start", "left_semi")
+            best_first = [F.desc("order_count"), "product_id"]
+            rankings = top_per_group(changed, ["hour_start"], best_first, self.k, "hour_rank")
+            self.table.upsert(rankings, batch_id, ["hour_start"])
 
 
 def _successful_events(messages: DataFrame) -> DataFrame:

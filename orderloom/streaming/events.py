@@ -41,6 +41,16 @@ def on_time_events(decoded: DataFrame) -> DataFrame:
     return with_event_watermark(decoded.where(is_on_time()), 2 * ON_TIME_TOLERANCE + BROKER_DISORDER)
 
 
+def with_batch_time(stream: DataFrame) -> DataFrame:
+    """Mark rows with their batch. In a stream the current time is the batch's, also when it is run again."""
+    return stream.withColumn("_batch_time", F.current_timestamp())
+
+
+def is_first_sighting() -> Column:
+    """Aggregate over :func:`with_batch_time`: whether a group has had rows in a single batch only."""
+    return F.min("_batch_time") == F.max("_batch_time")
+
+
 def first_sightings(stream: DataFrame, keys: Sequence[str], payload: Sequence[str] = ()) -> DataFrame:
     """One row per key, in the batch in which the key first occurs. Needs the update output mode.
 
@@ -48,12 +58,9 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], payload: Sequence[st
     that read them, so a storm of resends does not pile up behind one key's shuffle partition. A
     watermarked key column lets the state be forgotten.
     """
-    # In a stream the current time is the batch's, and it is the same when a batch is run again.
-    seen = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
-    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
     lowest_payload = [F.min(F.struct(*payload)).alias("_payload")] if payload else []
-    new = seen.agg(is_new, *lowest_payload).where("_is_new")
-    return new.select(*keys, *(f"_payload.{name}" for name in payload))
+    seen = with_batch_time(stream).groupBy(*keys).agg(is_first_sighting().alias("_is_new"), *lowest_payload)
+    return seen.where("_is_new").select(*keys, *(f"_payload.{name}" for name in payload))
 
 
 def dedup_within_watermark(

@@ -6,8 +6,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +23,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost an extra lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A busy key's events are merged into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -31,16 +32,6 @@ _STATE_SETTINGS = {
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Batch:
-    """The cached, non-empty output of one trigger. After a failure the same id comes again."""
-
-    id: int
-    rows: DataFrame
-    row_count: int
-    started_at: datetime
-
-
 class StreamJob(ABC):
     """A streaming plan over messages, and a repeatable write for each batch of its output.
 
@@ -63,8 +54,12 @@ class StreamJob(ABC):
         """The stream whose batches are written."""
 
     @abstractmethod
-    def write(self, batch: Batch) -> None:
-        """Store one batch. Storing it a second time must change nothing."""
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch, which may be empty. After a failure the same id comes again and must change nothing.
+
+        Computing the rows is what commits a stateful plan's state, so compute all of them, and cache
+        what is needed more than once.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -94,7 +89,7 @@ class RunningJob:
         self._declined_batch = False
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         writer = job.plan(messages).writeStream.outputMode(job.output_mode).foreachBatch(self._on_batch)
-        with _stream_settings(job.spark):
+        with _stream_settings(job):
             self.query = writer.option("checkpointLocation", job.checkpoint).trigger(**trigger).start()
 
     def wait(self, timeout: float | None = None) -> bool:
@@ -118,32 +113,28 @@ class RunningJob:
             if self._stopping.is_set():
                 self._declined_batch = True
                 raise InterruptedError(f"batch {batch_id} is left for the next run")
-            started_at = datetime.now(UTC)
-            with _cached_in(self._job.spark, rows) as cached:
-                # Counting runs the whole plan, which is also what commits a stateful plan's state.
-                row_count = cached.count()
-                if row_count:
-                    self._job.write(Batch(batch_id, cached, row_count, started_at))
-                else:
-                    logger.info("batch %d is empty, nothing written", batch_id)
+            self._job.write(_moved_to(self._job.spark, rows), batch_id)
 
 
-@contextmanager
-def _cached_in(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Move a batch to the main session, because a stateful stream's own one has no adaptive execution."""
+def _moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """A batch in the main session, because a stateful stream's own one has no adaptive execution."""
     name = f"batch_{uuid.uuid4().hex}"
     rows.createGlobalTempView(name)
     try:
-        yield spark.table(f"global_temp.{name}").persist()
+        return spark.table(f"global_temp.{name}")
     finally:
-        # Dropping the view also frees its cache.
         spark.catalog.dropGlobalTempView(name)
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(job: StreamJob) -> Iterator[None]:
     """Set the defaults while a query starts. The query keeps a copy, and the session gets its own back."""
-    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+    spark = job.spark
+    defaults = _STATE_SETTINGS | {
+        "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
+        # Only in append mode can a batch without messages have output. Otherwise the next one clears old state.
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(job.output_mode == "append").lower(),
+    }
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

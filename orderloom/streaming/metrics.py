@@ -1,15 +1,16 @@
 """The ingest job with a table of its own progress, for dashboards and alerts on lag."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import from_micros, instant, to_micros
+from orderloom.sources.scratch import cached
 from orderloom.sources.tables import AppendTable
 from orderloom.sources.topic import Topic
 from orderloom.streaming.ingest import OrderIngest, RawTarget
-from orderloom.streaming.job import Batch
 
 _METRICS_SCHEMA = """
     started_at timestamp, duration_ms bigint, rows_read bigint, rows_dropped bigint, rows_written bigint,
@@ -32,24 +33,28 @@ class MeteredIngest(OrderIngest):
         self.metrics = AppendTable(spark, f"{folder}/metrics", _METRICS_SCHEMA)
         self._lag = _LagGauge(topic)
 
-    def write(self, batch: Batch) -> None:
-        written_before = self.rows_written
-        super().write(batch)
-        duration = datetime.now(UTC) - batch.started_at
-        written = self.rows_written - written_before
-        self._lag.advance(batch.rows)
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        started_at, written_before = datetime.now(UTC), self.rows_written
+        with cached(rows):
+            spans = _partition_spans(rows)
+            if not spans:
+                return
+            super().write(rows, batch_id)
+        duration = datetime.now(UTC) - started_at
+        read, written = sum(span.messages for span in spans), self.rows_written - written_before
+        self._lag.advance(spans)
         figures = {
-            "started_at": instant(batch.started_at),
+            "started_at": instant(started_at),
             "duration_ms": to_micros(duration) // 1000,
-            "rows_read": batch.row_count,
-            "rows_dropped": batch.row_count - written,
+            "rows_read": read,
+            "rows_dropped": read - written,
             "rows_written": written,
             "newest_broker_ts": instant(from_micros(self._lag.read_until)),
             "lag_offsets": self._lag.offsets(),
             "lag_seconds": self._lag.seconds(),
         }
-        row = self.spark.range(1).select(*(F.lit(value).alias(name) for name, value in figures.items()))
-        self.metrics.write_batch(row, batch.id)
+        columns = (F.lit(value).alias(name) for name, value in figures.items())
+        self.metrics.write_batch(self.spark.range(1, numPartitions=1).select(*columns), batch_id)
 
     def progress(self) -> DataFrame:
         """One row per batch that had messages, oldest first."""
@@ -67,9 +72,8 @@ class _LagGauge:
         self.read_until = 0
         self.sent_until = 0
 
-    def advance(self, messages: DataFrame) -> None:
-        """Note a batch as read, and look at what the topic has gained since the last look."""
-        read = _partition_spans(messages)
+    def advance(self, read: Sequence[Row]) -> None:
+        """Note a batch's spans as read, and look at what the topic has gained since the last look."""
         for span in read:
             self._last_read[span.msg_partition] = max(span.last, self._last_read.get(span.msg_partition, -1))
             self.read_until = max(self.read_until, span.newest)
@@ -89,9 +93,10 @@ class _LagGauge:
 
 
 def _partition_spans(messages: DataFrame) -> list[Row]:
-    """One row per topic partition with its range of offsets and of sending times in microseconds."""
+    """One row per topic partition: its messages, and its range of offsets and of sending times in microseconds."""
     sent = F.unix_micros("broker_ts")
     spans = messages.groupBy("msg_partition").agg(
+        F.count("*").alias("messages"),
         F.min("msg_offset").alias("first"),
         F.max("msg_offset").alias("last"),
         F.min(sent).alias("oldest"),

@@ -8,8 +8,9 @@ from orderloom.plans.events import decode_messages
 from orderloom.plans.staging import filter_valid_orders
 from orderloom.schema import OPEN_STATUSES
 from orderloom.sources.files import Location
+from orderloom.sources.scratch import cached
 from orderloom.sources.tables import MergeTable
-from orderloom.streaming.job import Batch, StreamJob
+from orderloom.streaming.job import StreamJob
 
 _STATE_SCHEMA = """
     order_id string, status string, amount decimal(10,2), first_event_ts timestamp, last_event_ts timestamp,
@@ -35,11 +36,13 @@ class OrderState(StreamJob):
     def plan(self, messages: DataFrame) -> DataFrame:
         return _as_states(decode_messages(messages))
 
-    def write(self, batch: Batch) -> None:
+    def write(self, rows: DataFrame, batch_id: int) -> None:
         self.table.recover()
-        known = self.table.read().join(batch.rows.select("order_id").distinct(), "order_id", "left_semi")
-        changes = _fold(batch.rows.unionByName(known.drop("is_open")))
-        self.table.upsert(changes, batch.id, ["order_id"])
+        with cached(rows):
+            # Once counted, the batch has a known size: a small one is broadcast and the table is not shuffled.
+            if rows.count():
+                known = self.table.read().join(rows.select("order_id").distinct(), "order_id", "left_semi")
+                self.table.upsert(_fold(rows.unionByName(known.drop("is_open"))), batch_id, ["order_id"])
 
     def result(self) -> DataFrame:
         return self.table.read().drop("entered_on")

@@ -1,6 +1,6 @@
 """Jobs that pass events on to tables: once each, or sorted into accepted and quarantined."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import percent_within
@@ -8,9 +8,10 @@ from orderloom.functions.text import has_overlong_text
 from orderloom.plans.events import decode_messages
 from orderloom.plans.staging import validity_rules
 from orderloom.schema import EVENT_FIELDS, EVENT_KEY, EVENT_SCHEMA, MESSAGE_SCHEMA
+from orderloom.sources.scratch import cached
 from orderloom.sources.tables import AppendTable
 from orderloom.streaming.events import first_sightings
-from orderloom.streaming.job import Batch, StreamJob
+from orderloom.streaming.job import StreamJob
 
 
 class DistinctEvents(StreamJob):
@@ -29,8 +30,8 @@ class DistinctEvents(StreamJob):
         identified = decode_messages(messages).dropna(subset=["order_id", "event_ts"])
         return first_sightings(identified, EVENT_KEY, [name for name in EVENT_FIELDS if name not in EVENT_KEY])
 
-    def write(self, batch: Batch) -> None:
-        self.events.write_batch(batch.rows, batch.id)
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        self.events.write_batch(rows, batch_id)
 
     def result(self) -> DataFrame:
         return self.events.read().drop("batch_id")
@@ -63,12 +64,14 @@ class ValidateAndQuarantine(StreamJob):
         )
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        return with_outcome(decode_messages(messages))
+        # Only the quarantine stores the bytes, so the other messages need not carry them into the cache.
+        kept_bytes = {name: F.when(~_is_accepted(), F.col(name)) for name in ("msg_key", "msg_value")}
+        return with_outcome(decode_messages(messages)).withColumns(kept_bytes)
 
-    def write(self, batch: Batch) -> None:
-        is_accepted = F.col("outcome") == "accepted"
-        self.accepted.write_batch(batch.rows.where(is_accepted), batch.id)
-        self.quarantine.write_batch(batch.rows.where(~is_accepted), batch.id)
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        with cached(rows):
+            self.accepted.write_batch(rows.where(_is_accepted()), batch_id)
+            self.quarantine.write_batch(rows.where(~_is_accepted()), batch_id)
 
     def result(self) -> DataFrame:
         """Messages per day of sending, stage and outcome, counted from the two tables."""
@@ -81,3 +84,7 @@ class ValidateAndQuarantine(StreamJob):
             .agg(F.count("*").alias("message_count"))
             .withColumn("share_pct", percent_within("message_count", "broker_date"))
         )
+
+
+def _is_accepted() -> Column:
+    return F.col("outcome") == "accepted"

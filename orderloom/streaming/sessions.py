@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.functions.times import from_micros, instant, slot_number
+from orderloom.functions.times import Period, from_micros, instant, slot_number
 from orderloom.plans.events import decode_messages
 from orderloom.plans.staging import filter_valid_orders
 from orderloom.schema import EVENT_SCHEMA
+from orderloom.sources.scratch import cached
 from orderloom.sources.tables import AppendTable
 from orderloom.streaming.events import dedup_within_watermark, interval, on_time_events
-from orderloom.streaming.job import Batch, StreamJob
+from orderloom.streaming.job import StreamJob
 
 SESSION_PAUSE = timedelta(minutes=30)
 
@@ -55,8 +56,8 @@ class WatermarkDedup(SessionJob):
     def plan(self, messages: DataFrame) -> DataFrame:
         return dedup_within_watermark(decode_messages(messages)).select("first")
 
-    def write(self, batch: Batch) -> None:
-        self.closed.write_batch(batch.rows.select("first.*"), batch.id)
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        self.closed.write_batch(rows.select("first.*"), batch_id)
 
     def describe_open(self, state: DataFrame) -> DataFrame:
         return state.toDF("order_id", "session_window", "first").select("first.*")
@@ -90,10 +91,14 @@ class CustomerSessions(SessionJob):
         placements = events.select("user_id", F.struct("order_id", "event_ts", "amount").alias("placement"))
         return _session_bounds(sessions).unionByName(placements, allowMissingColumns=True)
 
-    def write(self, batch: Batch) -> None:
-        placements = batch.rows.dropna(subset="placement").select("user_id", "placement.*").distinct()
-        self.placements.write_batch(placements.withColumn("day", F.to_date("event_ts")), batch.id)
-        self.closed.write_batch(self._with_totals(batch.rows.dropna(subset="session_start")), batch.id)
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        with cached(rows):
+            placed, closed = rows.select(F.count("placement"), F.count("session_start")).first()
+            if placed:
+                placements = rows.dropna(subset="placement").select("user_id", "placement.*").distinct()
+                self.placements.write_batch(placements.withColumn("day", F.to_date("event_ts")), batch_id)
+            if closed:
+                self.closed.write_batch(self._with_totals(rows.dropna(subset="session_start")), batch_id)
 
     def describe_open(self, state: DataFrame) -> DataFrame:
         return self._with_totals(_session_bounds(state))
@@ -104,8 +109,7 @@ class CustomerSessions(SessionJob):
         ).first()
         start, end = from_micros(earliest or 0), from_micros(latest or 0)
         placements = (
-            self.placements.read()
-            .where(F.col("day").between(start.date(), end.date()))
+            self.placements.read(only=[day.isoformat() for day in Period(start.date(), end.date())])
             .where(F.col("event_ts").between(instant(start), instant(end)))
             .select("user_id", "order_id", "event_ts", "amount")
             .distinct()

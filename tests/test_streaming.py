@@ -111,9 +111,9 @@ def test_stopping_waits_for_the_write_under_way(topic, ingest):
     job, writing = ingest(), threading.Event()
     write = job.write
 
-    def announced_write(batch):
+    def announced_write(rows, batch_id):
         writing.set()
-        write(batch)
+        write(rows, batch_id)
 
     job.write = announced_write
     running = job.start(topic.stream(), every=timedelta(seconds=1))
