@@ -22,7 +22,7 @@ def parse_object(value: Column, schema: DataType) -> Column:
 
 
 def parse_any_object(value: Column) -> Column:
-    """Like :func:`parse_object` without a schema: the body is a map for :func:`field_types` to read.
+    """Like :func:`parse_object` without a schema: the body is a map for :func:`object_shape` to read.
 
     A map of strings would show "2" and 2 alike, so every JSON string first gets a leading ``s``.
     """
@@ -30,25 +30,34 @@ def parse_any_object(value: Column) -> Column:
     return parse_object(marked, MapType(StringType(), StringType()))
 
 
-def field_types(body: Column) -> Column:
-    """An array of each top-level ``field_name`` with its ``json_type``. Of repeated names the last counts."""
-    entries, names = F.reverse(F.map_entries(body)), F.reverse(F.map_keys(body))
-    last_of_name = F.filter(entries, lambda entry, index: F.array_position(names, entry.key) == index + 1)
-    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return F.transform(F.when(has_repeats, last_of_name).otherwise(entries), _typed_field)
+def object_shape(body: Column) -> Column:
+    """An array of each top-level ``name`` with the ``lead``, its value's first character, which tells the type."""
 
+    def field(entry: Column) -> Column:
+        return F.struct(entry.key.alias("name"), F.substring(entry.value, 1, 1).alias("lead"))
 
-def _typed_field(entry: Column) -> Column:
-    lead = F.left(entry.value, F.lit(1))
+    return F.transform(F.map_entries(body), field)
+
+
+def field_types(shape: Column) -> Column:
+    """An array of each ``field_name`` in a shape with its ``json_type``. Of repeated names the last counts."""
+    fields = F.reverse(shape)
+    last_of_name = F.filter(fields, lambda field, index: F.array_position(fields["name"], field["name"]) == index + 1)
+    has_repeats = F.size(F.array_distinct(shape["name"])) < F.size(shape)
+    return F.transform(F.when(has_repeats, last_of_name).otherwise(shape), _typed_field)
+
+
+def _typed_field(field: Column) -> Column:
+    lead = field["lead"]
     json_type = (
-        F.when(entry.value.isNull(), "null")
+        F.when(lead.isNull(), "null")
         .when(lead == "s", "string")
         .when(lead == "{", "object")
         .when(lead == "[", "array")
         .when(lead.isin("t", "f"), "boolean")
         .otherwise("number")
     )
-    return F.struct(F.substr(entry.key, F.lit(2)).alias("field_name"), json_type.alias("json_type"))
+    return F.struct(F.substr(field["name"], F.lit(2)).alias("field_name"), json_type.alias("json_type"))
 
 
 def parse_iso_time(text: Column) -> Column:

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from orderloom.functions.times import instant, midnight
 from orderloom.learning.linear import Features, learn_probability, spread_for_training
 from orderloom.plans.staging import is_successful
+from orderloom.session import side_by_side
 from orderloom.sources.scratch import materialize
 
 _CHURN_FEATURES = Features(numbers=["log_recency", "log_pace", "log_overdue", "log_recent_days"])
 _SEGMENT_MEASURES = ("recency_days", "order_count", "revenue")
 
+# The side of a grid cell, in standard deviations.
+_GRID_STEP = 0.1
+
 
 def churn_scores(staged: DataFrame, cut: date, horizon_days: int = 28) -> DataFrame:
     """Each earlier customer's chance of not ordering in the days from the cut, and whether they ``churned``.
@@ -69,9 +73,10 @@ def customer_segments(staged: DataFrame, as_of: date, segments: int = 5, attempt
     points = _with_standard_point(customers)
     # The clustering iterates over the occupied cells of a fine grid, whose number levels off.
     coordinates = [F.col("point")[axis] for axis in range(len(_SEGMENT_MEASURES))]
+    centre = F.array(*(F.round(F.avg(coordinate), 6) for coordinate in coordinates))
     cells = materialize(
-        points.groupBy(*(F.round(coordinate, 2) for coordinate in coordinates))
-        .agg(F.min("point").alias("point"), F.count("*").alias("weight"))
+        points.groupBy(*(F.floor(coordinate / _GRID_STEP) for coordinate in coordinates))
+        .agg(centre.alias("point"), F.count("*").alias("weight"))
         .select("point", "weight")
     )
     size = cells.count()
@@ -102,7 +107,8 @@ def _with_features(points: DataFrame) -> DataFrame:
 
 def _best_clustering(cells: DataFrame, k: int, attempts: int) -> KMeansModel:
     learners = (KMeans(k=k, seed=seed, weightCol="weight", maxIter=50, tol=0.005) for seed in range(attempts))
-    return min((learner.fit(cells) for learner in learners), key=lambda model: model.summary.trainingCost)
+    models = side_by_side(cells.sparkSession, lambda learner: learner.fit(cells), learners)
+    return min(models, key=lambda model: model.summary.trainingCost)
 
 
 def _purchases_before(staged: DataFrame, day: date) -> DataFrame:

@@ -24,7 +24,7 @@ from orderloom.operators.ordered import (
     running_max,
     running_sum,
 )
-from orderloom.schema import FINAL_STATUSES, OPEN_STATUSES
+from orderloom.schema import FINAL_STATUSES, OPEN_STATUSES, STATUSES
 from orderloom.sources.scratch import materialize
 
 FUNNEL_STEPS = (*OPEN_STATUSES, "delivered")
@@ -32,6 +32,25 @@ REGULAR_MOVES = (*pairwise(FUNNEL_STEPS), *((status, "cancelled") for status in
 END_STATES = (*FINAL_STATUSES, "stalled")
 
 
+def order_facts(staged: DataFrame) -> DataFrame:
+    """One row per order: who ordered what and where, when it first had each status, and its newest state.
+
+    Customer, product and city are each the earliest that any event names, so one event's null hides nothing.
+    """
+
+    def earliest_known(name: str) -> Column:
+        return F.min(F.when(F.col(name).isNotNull(), F.struct("event_ts", name)))[name].alias(name)
+
+    newest = F.max(order_state())
+    return staged.groupBy("order_id").agg(
+        *map(earliest_known, ("user_id", "product_id", "city")),
+        *(F.min(time_of(status)).alias(f"{status}_at") for status in STATUSES),
+        newest["status"].alias("status"),
+        newest["amount"].alias("amount"),
+        F.count("*").alias("row_count"),
+    )
+
+
 def status_history(staged: DataFrame) -> DataFrame:
     """Each order's statuses as numbered versions with the period in which each was valid."""
     versions = _versions(staged).measure(version_no=row_number(), valid_to=following("event_ts"))

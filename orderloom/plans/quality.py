@@ -58,6 +58,13 @@ def check_accepted_values(rows: DataFrame, column: str, values: Sequence[Any]) -
     return rows.where(~F.col(column).isin(list(values))).groupBy(column).agg(F.count("*").alias("row_count"))
 
 
+def check_relationship(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """Each value that the parent's column of the same name lacks, with its ``row_count``. Nulls pass."""
+    # Counting first leaves one row per value, so that a dominant value does not skew the join.
+    counts = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("row_count"))
+    return counts.join(parent, column, "left_anti")
+
+
 def quality_report(models: Mapping[str, DataFrame], declaration: Declaration = MODEL_TESTS) -> DataFrame:
     """One row per declared test with its number of ``failures`` and whether it ``passed``.
 

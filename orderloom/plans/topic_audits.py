@@ -1,10 +1,18 @@
-"""Audits of a topic's messages: what their payloads carry, and whether any are lost or out of order."""
+"""Audits of a topic's messages: what they carry, and whether any are lost, misrouted, late or out of order."""
+
+from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderloom.functions.payloads import field_types, parse_any_object
-from orderloom.schema import EVENT_FIELDS
+from orderloom.functions.numbers import money_or_zero, percent
+from orderloom.functions.payloads import field_types, object_shape, parse_any_object
+from orderloom.functions.times import micros_between, to_micros
+from orderloom.plans.events import decode_events, decode_messages
+from orderloom.plans.staging import filter_valid_orders, is_successful
+from orderloom.schema import EVENT_FIELDS, PAYLOAD_SCHEMA
 
 # Offsets are audited in blocks of 2**12, then in blocks of 2**28, then per partition.
 _BLOCK_BITS = (12, 28)
@@ -14,7 +22,8 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     """Messages per top-level field name and JSON type, with when each was first and last seen.
 
     A declared field that an object lacks has the type 'missing'. A payload that is no object has
-    no field name and the type 'unreadable'.
+    no field name and the type 'unreadable'. Messages are counted per shape first, so the fields
+    of a shape are taken apart once and not for every message.
     """
     body = F.when(F.col("parsed.whole"), F.col("parsed.body"))
     lacking = F.array_except(F.lit(list(EVENT_FIELDS)), F.col("present.field_name"))
@@ -24,16 +33,72 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     )
     return (
         messages.select("broker_ts", F.explode(F.array(parse_any_object(F.col("msg_value")))).alias("parsed"))
-        .select("broker_ts", field_types(body).alias("present"))
-        .select("broker_ts", F.inline(findings))
+        .groupBy(object_shape(body).alias("shape"))
+        .agg(F.count("*").alias("messages"), F.min("broker_ts").alias("first"), F.max("broker_ts").alias("last"))
+        .withColumn("present", field_types(F.col("shape")))
+        .select("messages", "first", "last", F.inline(findings))
         .groupBy("field_name", "json_type")
         .agg(
             F.coalesce(F.col("field_name").isin(*EVENT_FIELDS), F.lit(False)).alias("is_declared"),
-            F.count("*").alias("message_count"),
-            F.min("broker_ts").alias("first_seen"),
-            F.max("broker_ts").alias("last_seen"),
+            F.sum("messages").alias("message_count"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
+        )
+    )
+
+
+def key_audit(messages: DataFrame) -> DataFrame:
+    """Per topic partition, the messages whose key or partition breaks the ordering of their order's events.
+
+    Only messages that name an order count. An order's home is the partition with most of its
+    messages, the lowest if tied, and its messages in any other are strays.
+    """
+    has_wrong_key = F.col("msg_key") != F.col("order_id").cast("binary")
+    per_order = (
+        decode_events(messages, StructType([PAYLOAD_SCHEMA["order_id"]]))
+        .dropna(subset="order_id")
+        .groupBy("order_id", "msg_partition")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(F.col("msg_key").isNull()).alias("missing"),
+            F.count_if(has_wrong_key).alias("wrong"),
         )
     )
+    home_first = Window.partitionBy("order_id").orderBy(F.desc("messages"), "msg_partition")
+    strays = F.when(F.row_number().over(home_first) > 1, F.col("messages")).otherwise(0)
+    return (
+        per_order.withColumn("strays", strays)
+        .groupBy("msg_partition")
+        .agg(
+            F.sum("messages").alias("message_count"),
+            F.sum("missing").alias("missing_keys"),
+            F.sum("wrong").alias("wrong_keys"),
+            F.sum("strays").alias("stray_messages"),
+        )
+    )
+
+
+def tolerance_losses(messages: DataFrame, minutes: Sequence[int]) -> DataFrame:
+    """For each tolerance between event and sending time, the valid messages and revenue that it would drop.
+
+    The jobs that keep to on-time messages hold state in proportion to the tolerance. This shows the
+    other side of that trade. ``early_messages`` come from clocks that run fast.
+    """
+    delay = micros_between("event_ts", "broker_ts")
+    earned = F.when(is_successful(), F.col("amount"))
+
+    def losses(tolerance: int) -> Column:
+        bound = to_micros(timedelta(minutes=tolerance))
+        is_dropped = F.abs(delay) > bound
+        return F.struct(
+            F.lit(tolerance).alias("tolerance_minutes"),
+            F.count_if(delay > bound).alias("late_messages"),
+            F.count_if(delay < -bound).alias("early_messages"),
+            percent(F.count_if(is_dropped), F.count("*")).alias("dropped_pct"),
+            money_or_zero(F.sum(F.when(is_dropped, earned))).alias("dropped_revenue"),
+        )
+
+    return filter_valid_orders(decode_messages(messages)).select(F.inline(F.array(*map(losses, minutes))))
 
 
 def offset_audit(messages: DataFrame) -> DataFrame:

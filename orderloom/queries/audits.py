@@ -1,5 +1,6 @@
 """Audits of the raw table and of the topic."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,3 +49,15 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost messages and disorder in each topic partition, to check before trusting a replay."""
     return topic_audits.offset_audit(order_topic(spark, data_dir).read())
+
+
+def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition, the messages with a missing or wrong key, or away from their order's other messages."""
+    return topic_audits.key_audit(order_topic(spark, data_dir).read())
+
+
+def lateness_tolerance_losses(
+    spark: SparkSession, data_dir: str, minutes: Sequence[int] = (1, 5, 10, 30, 60, 360, 1440)
+) -> DataFrame:
+    """The messages and revenue that each tolerance for lateness would drop, for choosing a watermark."""
+    return topic_audits.tolerance_losses(order_topic(spark, data_dir).read(), minutes)

@@ -15,6 +15,7 @@ from orderloom.plans.staging import ENRICHED_VIEW, STAGED_VIEW, register_views
 from orderloom.queries import season
 from orderloom.queries.inputs import raw_orders, staged_orders, stored_marts
 from orderloom.schema import STATUSES
+from orderloom.sources.dataset import read_table
 from orderloom.sources.scratch import scratch_folder
 
 
@@ -65,6 +66,11 @@ def mart_customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFram
     return _built(spark, data_dir, "mart_customer_lifetime_value")
 
 
+def mart_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order mart: one row per order with its customer, product, city, milestones and newest state."""
+    return _built(spark, data_dir, "mart_orders")
+
+
 def incremental_daily_revenue(
     spark: SparkSession, data_dir: str, load_ends: Sequence[datetime] = season.REVENUE_LOAD_ENDS
 ) -> DataFrame:
@@ -108,5 +114,16 @@ def check_accepted_values(
     return quality.check_accepted_values(raw_orders(spark, data_dir), column, values)
 
 
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers, products and cities of staged rows that their lookup tables lack, with how often each occurs."""
+    staged = staged_orders(spark, data_dir)
+    parents = {"user_id": "user_profiles", "product_id": "product_catalog", "city": "city_lookup"}
+    orphans = (
+        quality.check_relationship(staged, column, read_table(spark, data_dir, table)).select(F.lit(column), "*")
+        for column, table in parents.items()
+    )
+    return reduce(DataFrame.union, orphans).toDF("column_name", "missing_value", "row_count")
+
+
 def _built(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
     return stored_marts(raw_orders(spark, data_dir), [mart]).read(mart)

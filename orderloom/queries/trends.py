@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.times import Period
-from orderloom.plans import trends
+from orderloom.plans import reconciliation, trends
 from orderloom.queries import season
 from orderloom.queries.inputs import staged_orders
 
@@ -25,3 +25,13 @@ def daily_revenue_anomalies(
 ) -> DataFrame:
     """The days on which a category's revenue was far from what that weekday usually brings."""
     return trends.revenue_anomalies(staged_orders(spark, data_dir), Period(first, last))
+
+
+def daily_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's gross revenue less resends, later steps and cancelled orders, down to each order counted once."""
+    return reconciliation.revenue_bridge(staged_orders(spark, data_dir))
+
+
+def daily_revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late rows changed each day's revenue on the days after, which tells when a day can be closed."""
+    return reconciliation.revenue_restatements(staged_orders(spark, data_dir))

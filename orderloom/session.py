@@ -1,10 +1,16 @@
-"""Spark session settings that the library depends on."""
+"""The Spark session: the settings that the library depends on, and running work side by side."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_Item = TypeVar("_Item")
+_Result = TypeVar("_Result")
+
 _REQUIRED_SETTINGS = {
     # Every date, hour and week in the library is a UTC one.
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +26,10 @@ def build_session(app_name: str = "orderloom", settings: Mapping[str, str] | Non
         "spark.ui.showConsoleProgress": "false",
         # Recording the Python call site of every expression slows down the building of plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Every batch and refresh runs the same plans. With room for their generated code, and one class
+        # loader for all of the application's sessions, that code is compiled once.
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name).config(map=defaults | dict(settings or {}))
     return configure(builder.getOrCreate())
@@ -41,3 +51,11 @@ def shuffle_width(spark: SparkSession) -> int:
     """The number of shuffle partitions if one was chosen, else the number of cores."""
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
     return int(chosen) if chosen else spark.sparkContext.defaultParallelism
+
+
+def side_by_side(spark: SparkSession, work: Callable[[_Item], _Result], items: Iterable[_Item]) -> list[_Result]:
+    """Do independent pieces of Spark work at once, so that the small stages of one do not idle the cluster."""
+    with ThreadPoolExecutor() as pool:
+        # Wrapped anew for each item: threads that share a wrapper overwrite each other's job properties.
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [one.result() for one in running]
