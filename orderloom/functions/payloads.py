@@ -2,27 +2,34 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, StructField, StructType
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 _ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 
 
-def parse_object(value: Column, schema: DataType) -> Column:
-    """Parse bytes that hold exactly one UTF-8 JSON object.
+def parse_object(value: Column, schema: StructType | MapType) -> Column:
+    """Parse bytes that hold exactly one UTF-8 JSON object; anything else gives null.
 
-    Gives a struct of ``body`` and ``whole``; the body counts only where ``whole`` is true. On its
-    own ``from_json`` ignores whatever follows the first object, so the text is parsed inside an
-    envelope whose last field is reached only if nothing else came before it.
+    On its own ``from_json`` ignores whatever follows the first object. So the text is parsed as the
+    head of a list, and counts only if an end marker comes right after it.
+
+    The result is an array of one element, to be unpacked by a generator. Behind a generator the JSON
+    is parsed once, whereas Spark would copy a projection into every later filter on a field.
     """
-    envelope = F.concat(F.lit('{"body":'), F.try_validate_utf8(value.cast("string")), F.lit(',"whole":true}'))
-    envelope_schema = StructType().add("body", schema).add("whole", BooleanType())
-    return F.from_json(envelope, envelope_schema, {"allowSingleQuotes": "false"})
+    text = F.concat(F.lit("["), F.try_validate_utf8(value.cast("string")), F.lit(',{"_end":true}]'))
+    if isinstance(schema, StructType):
+        schema = StructType([*schema, StructField("_end", BooleanType())])
+
+    def head_if_alone(items: Column) -> Column:
+        return F.when((F.size(items) == 2) & F.get(items, 1)["_end"].isNotNull(), F.get(items, 0))
+
+    return F.transform(F.array(F.from_json(text, ArrayType(schema), {"allowSingleQuotes": "false"})), head_if_alone)
 
 
 def parse_any_object(value: Column) -> Column:
-    """Like :func:`parse_object` without a schema: the body is a map for :func:`object_shape` to read.
+    """Like :func:`parse_object` without a schema: the object is a map for :func:`object_shape` to read.
 
     A map of strings would show "2" and 2 alike, so every JSON string first gets a leading ``s``.
     """

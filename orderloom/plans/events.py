@@ -35,11 +35,8 @@ def decode_events(messages: DataFrame, schema: StructType = PAYLOAD_SCHEMA) -> D
     A missing or ill-typed field is null and leaves the others intact. Anything but one complete
     JSON object gives nulls throughout.
     """
-    # Behind a generator the JSON is parsed once. In a projection, Spark would copy the parsing into
-    # every later filter on a decoded field.
-    parsed = messages.withColumn("_parsed", F.explode(F.array(parse_object(F.col("msg_value"), schema))))
-    fields = {name: F.when(F.col("_parsed.whole"), F.col("_parsed.body")[name]) for name in schema.names}
-    return parsed.withColumns(fields).drop("_parsed")
+    parsed = messages.select("*", F.inline(parse_object(F.col("msg_value"), schema)))
+    return parsed.select(*messages.columns, *schema.names)
 
 
 def cast_event_types(events: DataFrame) -> DataFrame:

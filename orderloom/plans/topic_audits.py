@@ -25,15 +25,14 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     no field name and the type 'unreadable'. Messages are counted per shape first, so the fields
     of a shape are taken apart once and not for every message.
     """
-    body = F.when(F.col("parsed.whole"), F.col("parsed.body"))
     lacking = F.array_except(F.lit(list(EVENT_FIELDS)), F.col("present.field_name"))
     findings = F.coalesce(
         F.concat("present", F.transform(lacking, lambda name: _finding(name, "missing"))),
         F.array(_finding(F.lit(None), "unreadable")),
     )
     return (
-        messages.select("broker_ts", F.explode(F.array(parse_any_object(F.col("msg_value")))).alias("parsed"))
-        .groupBy(object_shape(body).alias("shape"))
+        messages.select("broker_ts", F.explode(parse_any_object(F.col("msg_value"))).alias("body"))
+        .groupBy(object_shape(F.col("body")).alias("shape"))
         .agg(F.count("*").alias("messages"), F.min("broker_ts").alias("first"), F.max("broker_ts").alias("last"))
         .withColumn("present", field_types(F.col("shape")))
         .select("messages", "first", "last", F.inline(findings))

@@ -55,6 +55,10 @@ NOT_OBJECTS = [
     b'{"order_id": "o1"}}',
     b'{"order_id": "o1"}, "other": 1',
     b'{"order_id": "o1"}, "whole": true}',
+    b'{"order_id": "o1"}, {"order_id": "o2"}',
+    b'{"order_id": "o1"}, {"order_id": "o2"}]',
+    b'{"order_id": "o1"}]',
+    b'{"order_id": "o1", "tags": [1',
     b'[{"order_id": "o1"}]',
     b"{'order_id': 'o1'}",
     b'{"order_id": "\xff"}',
