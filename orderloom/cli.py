@@ -8,8 +8,9 @@ import signal
 import threading
 from argparse import Namespace as Arguments
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from orderloom.jobs import full_run, refresh, upkeep
 from orderloom.jobs.incremental import IncrementalRevenue
 from orderloom.plans.events import encode_events
 from orderloom.plans.quality import MODEL_TESTS
-from orderloom.queries import all_queries
+from orderloom.queries import Query, all_queries
 from orderloom.session import build_session
 from orderloom.sources.database import DatabaseTable
 from orderloom.sources.dataset import with_utc_times
@@ -73,7 +74,8 @@ def list_queries() -> int:
 
 def query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made query over a data folder, and store its result or show the first rows."""
-    result = all_queries()[arguments.name](spark, arguments.data)
+    function = all_queries()[arguments.name]
+    result = function(spark, arguments.data, **_parameters(function, arguments.set))
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -163,6 +165,27 @@ def compact(spark: SparkSession, arguments: Arguments) -> None:
     upkeep.compact(scan_raw(spark, arguments.raw), arguments.output)
 
 
+def _parameters(function: Query, assignments: Sequence[str]) -> dict[str, Any]:
+    """A query's own parameters from ``name=value`` texts, converted to their declared types."""
+    declared = {one.name: one.annotation for one in list(inspect.signature(function).parameters.values())[2:]}
+    parameters = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in declared:
+            raise SystemExit(f"{function.__name__} takes {', '.join(declared) or 'no parameters'}, not {name}")
+        try:
+            parameters[name] = _converted(text, declared[name])
+        except ValueError as error:
+            raise SystemExit(f"{name}: {error}") from error
+    return parameters
+
+
+def _converted(text: str, kind: Any) -> Any:
+    if get_origin(kind) is Sequence:
+        return [_converted(part, *get_args(kind)) for part in text.split(",")]
+    return {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, float: float}.get(kind, str)(text)
+
+
 def _run_stream(job: StreamJob, topic: Topic, arguments: Arguments) -> None:
     """Drain the topic, or run until SIGINT or SIGTERM and then finish the write under way."""
     if arguments.drain:
@@ -204,6 +227,7 @@ _OPTIONS = {
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of the names that 'list' prints"},
     "job": {"choices": STREAM_JOBS},
     "--data": {"help": "a folder that holds the tables as <name>.parquet"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter; lists take commas"},
     "--output": {"help": "a new folder for the result"},
     "--events": {"help": "a Parquet table of the twelve event fields"},
     "--topic": {"help": "kafka://host:port/topic, or a folder of messages"},
@@ -235,7 +259,7 @@ _MARTS = ["--namespace", "--warehouse"]
 # Each command with its function, its required options and its other ones.
 _COMMANDS = {
     "list": (list_queries, [], []),
-    "query": (query, ["--data"], ["name", "--output"]),
+    "query": (query, ["--data"], ["name", "--set", "--output"]),
     "setup": (setup, [], ["--events", "--raw-namespace", *_MARTS]),
     "publish": (publish, ["--events", "--topic"], []),
     "ingest": (ingest, ["--topic", "--target", "--checkpoint"], ["--clock", "--metrics", *_PACE]),

@@ -35,6 +35,15 @@ def test_a_query_stores_its_result(spark, shop, tmp_path):
     assert sorted(rows_of(spark.read.parquet(str(tmp_path / "result")), "amount")) == [(50,), (100,)]
 
 
+def test_a_query_takes_parameters_of_its_declared_types(spark, shop, tmp_path):
+    assert shop("query rolling_active_customers --data ./ --set first=2024-03-23 --output ./days") == 0
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 2
+    assert shop("query lateness_tolerance_losses --data ./ --set minutes=2,3 --output ./losses") == 0
+    assert sorted(rows_of(spark.read.parquet(str(tmp_path / "losses")), "tolerance_minutes")) == [(2,), (3,)]
+    with pytest.raises(SystemExit, match="takes k, not n"):
+        shop("query top_cities --data ./ --set n=3")
+
+
 def test_a_stream_job_asks_for_the_tables_it_needs(shop):
     with pytest.raises(SystemExit, match="--raw and --profiles"):
         shop("stream high-value-alerts --topic ./topic --checkpoint ./job --drain")
