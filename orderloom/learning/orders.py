@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.times import instant
 from orderloom.learning.linear import Features, learn_number, learn_probability
+from orderloom.operators.joins import join_lookup
 from orderloom.plans.lifecycle import delivery_hours, placed_orders
 from orderloom.sources.scratch import materialize
 
@@ -62,4 +63,4 @@ def delivery_estimates(staged: DataFrame, cities: DataFrame, cut: datetime) -> D
 
 def _described_orders(staged: DataFrame, cities: DataFrame) -> DataFrame:
     orders = placed_orders(staged, ["category", "payment_method", "amount"])
-    return materialize(orders.join(cities, "city", "left").withColumn("log_amount", F.log("amount")))
+    return materialize(join_lookup(orders, cities, "city").withColumn("log_amount", F.log("amount")))

@@ -29,27 +29,14 @@ def unusual_order_scores(
     names the largest, and ``needs_review`` is set from a score of ``review_from`` on.
     """
     details = ["user_id", "product_id", "quantity", "unit_price", "amount"]
-    firsts = materialize(
-        staged.groupBy("order_id").agg(F.min(F.struct("event_ts", *details)).alias("first")).select("order_id", "first.*")
-    )
+    firsts = staged.groupBy("order_id").agg(F.min(F.struct("event_ts", *details)).alias("first"))
     # The inverse hyperbolic sine acts as a logarithm that also takes zero and negative values.
     orders = materialize(
-        join_lookup(firsts, profiles.select("user_id", "membership"), "user_id").withColumns(
-            {"spent": F.asinh("amount"), "price": F.asinh("unit_price"), "units": F.asinh("quantity")}
-        )
-    )
-    customers = orders.groupBy("user_id").agg(_moments("spent").alias("customer_spent"))
-    products = orders.groupBy("product_id").agg(
-        _moments("price").alias("product_price"), _moments("units").alias("product_units")
-    )
-    memberships = materialize(
-        orders.groupBy("membership").agg(_normal("spent").alias("usual_spent"), _normal("units").alias("usual_units"))
-    )
-    known = (
-        join_null_safe(join_lookup(orders, customers, "user_id"), memberships, ["membership"])
-        .join(materialize(products), "product_id", "left")
-        .join(catalog.select("product_id", "list_price"), "product_id", "left")
+        firsts.select("order_id", "first.*")
+        .transform(join_lookup, profiles.select("user_id", "membership"), "user_id")
+        .withColumns({"spent": F.asinh("amount"), "price": F.asinh("unit_price"), "units": F.asinh("quantity")})
     )
+    known = join_lookup(_with_habits(orders), catalog.select("product_id", "list_price"), "product_id")
 
     mean_price = F.try_divide("product_price.total", "product_price.count")
     usual_price = F.struct(F.coalesce(F.asinh("list_price"), mean_price).alias("mean"), F.lit(0.0).alias("variance"))
@@ -66,8 +53,26 @@ def unusual_order_scores(
         *(F.coalesce(departures[name], F.lit(0.0)).alias(f"{name}_z") for name in SIGNALS),
     )
     score = F.sqrt(sum(F.col(f"{name}_z") ** 2 for name in SIGNALS))
-    largest = F.greatest(*(F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("signal")) for name in SIGNALS))
-    return measured.withColumns({"score": score, "main_reason": largest["signal"], "needs_review": score >= review_from})
+    sizes = (F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("signal")) for name in SIGNALS)
+    return measured.withColumns(
+        {"score": score, "main_reason": F.greatest(*sizes)["signal"], "needs_review": score >= review_from}
+    )
+
+
+def _with_habits(orders: DataFrame) -> DataFrame:
+    """Add what is usual for each order's customer, product and kind of membership."""
+    customers = orders.groupBy("user_id").agg(_moments("spent").alias("customer_spent"))
+    products = orders.groupBy("product_id").agg(
+        _moments("price").alias("product_price"), _moments("units").alias("product_units")
+    )
+    memberships = orders.groupBy("membership").agg(
+        _normal("spent").alias("usual_spent"), _normal("units").alias("usual_units")
+    )
+    return (
+        orders.transform(join_lookup, materialize(customers), "user_id")
+        .transform(join_lookup, materialize(products), "product_id")
+        .transform(join_null_safe, materialize(memberships), ["membership"])
+    )
 
 
 def _moments(name: str) -> Column:

@@ -5,14 +5,15 @@ catalogue. So only narrow baskets, whose size is bounded, are expanded into pair
 still count in full, by one of two routes:
 
 * A product with too few wide buyers to reach its required count through them alone can only
-  qualify with partners known from narrow baskets. Just those pairs are looked up in wide baskets.
+  qualify with partners known from narrow baskets. Just those pairs are looked up, in bit masks
+  of the wide accounts that bought each product.
 * Any other product is matched against its wide buyers' baskets, in blocks spread over the cluster.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.ordered import top_per_group
+from orderloom.operators.ordered import ordered_groups, row_number, top_per_group
 from orderloom.session import shuffle_width
 from orderloom.sources.scratch import materialize
 
@@ -30,7 +31,8 @@ class Baskets:
         self.purchases = materialize(rows.select("user_id", "product_id").dropna().distinct())
         self.widths = materialize(self.purchases.groupBy("user_id").agg(F.count("*").alias("width")))
         wide_accounts = self.widths.where(F.col("width") > NARROW_BASKET)
-        self._wide = self.purchases.join(wide_accounts, "user_id", "left_semi")
+        numbered = ordered_groups(wide_accounts.select("user_id"), [], ["user_id"]).measure(account=row_number())
+        self._wide = materialize(self.purchases.join(numbered.rows, "user_id").select("account", "product_id"))
         self.buyers = materialize(
             self.purchases.join(wide_accounts, "user_id", "left")
             .groupBy("product_id")
@@ -52,7 +54,7 @@ class Baskets:
         )
         return (
             hopeful.select(*_PAIR, "shared")
-            .unionByName(wide_support.withColumn("shared", F.lit(1)))
+            .unionByName(wide_support)
             .groupBy(*_PAIR)
             .agg(F.sum("shared").alias("shared"))
             .join(required, "product_id")
@@ -89,22 +91,30 @@ class Baskets:
         return counts.union(counts.select("other_product_id", "product_id", "shared"))
 
     def _look_up(self, pairs: DataFrame) -> DataFrame:
-        """One row per given pair and wide account that bought both."""
-        partners = self._wide.withColumnRenamed("product_id", "other_product_id")
-        with_buyers = pairs.join(self._wide, "product_id")
-        return with_buyers.join(partners, ["user_id", "other_product_id"], "left_semi").select(*_PAIR)
+        """The wide buyers that each given pair has ``shared``, in one row per 64 accounts."""
+        masks = self._wide.groupBy("product_id", F.shiftright("account", 6).alias("word")).agg(
+            F.expr("bit_or(shiftleft(1L, int(account % 64)))").alias("mask")
+        )
+        # The join multiplies the rows, so it is spread over more tasks than its input alone would get.
+        return (
+            pairs.repartition(self._tasks, "product_id")
+            .join(masks, "product_id")
+            .join(masks.toDF("other_product_id", "word", "other_mask"), ["other_product_id", "word"])
+            .select(*_PAIR, F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))).alias("shared"))
+        )
 
     def _match_in_blocks(self, products: DataFrame) -> DataFrame:
-        """One row per given product, other product and wide account that bought both."""
+        """One ``shared`` buyer per given product, other product and wide account that bought both."""
         chosen = self._wide.join(products, "product_id", "left_semi")
-        blocks = chosen.groupBy("user_id").agg(F.ceil(F.count("*") / NARROW_BASKET).alias("blocks"))
-        in_blocks = chosen.join(blocks, "user_id").select(
-            "user_id", "product_id", F.pmod(F.xxhash64("product_id"), "blocks").alias("block")
+        blocks = chosen.groupBy("account").agg(F.ceil(F.count("*") / NARROW_BASKET).alias("blocks"))
+        in_blocks = chosen.join(blocks, "account").select(
+            "account", "product_id", F.pmod(F.xxhash64("product_id"), "blocks").alias("block")
         )
-        partners = self._wide.join(blocks, "user_id").select(
-            "user_id",
+        partners = self._wide.join(blocks, "account").select(
+            "account",
             F.col("product_id").alias("other_product_id"),
             F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
         )
-        matched = in_blocks.repartition(self._tasks, "user_id", "block").join(partners, ["user_id", "block"])
-        return matched.where(F.col("product_id") != F.col("other_product_id")).select(*_PAIR)
+        matched = in_blocks.repartition(self._tasks, "account", "block").join(partners, ["account", "block"])
+        different = matched.where(F.col("product_id") != F.col("other_product_id"))
+        return different.select(*_PAIR, F.lit(1).alias("shared"))

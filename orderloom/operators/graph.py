@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_lookup
+from orderloom.operators.joins import join_salted
 from orderloom.sources.scratch import materialize
 
 _STEPS_PER_WRITE = 5
@@ -70,13 +70,13 @@ def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest one."""
-    joined = join_lookup(edges, _lowest_neighbours(edges, "low"), "low")
+    joined = join_salted(edges, _lowest_neighbours(edges, "low"), "low")
     return joined.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its lower neighbours to the lowest of them."""
-    joined = join_lookup(edges, _lowest_neighbours(edges, "high"), "high")
+    joined = join_salted(edges, _lowest_neighbours(edges, "high"), "high")
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 

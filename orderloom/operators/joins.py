@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from orderloom.session import shuffle_width
 
+# The largest lookup that is sent to every executor, measured as text plus an allowance per row.
+BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_ROW = 64
+
 # A key is hot from about HOT_KEY_ROWS rows on. Beyond the MAX_HOT_KEYS largest, no key can hold
 # more than a thousandth of the rows, and it is joined in the ordinary way.
 HOT_KEY_ROWS = 8192
@@ -22,6 +26,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left-join a stored lookup with one row per key: by broadcast if it measures small enough, else salted."""
+    row_size = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW
+    (size,) = lookup.select(F.sum(row_size)).first()
+    if (size or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key, "left")
+    return join_salted(rows, lookup, key)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left-join a lookup that has one row per key and may be too large to broadcast.
 
     Rows with a hot or null key are salted over all shuffle partitions, and the hot keys' lookup

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.numbers import as_column
 from orderloom.operators.joins import join_null_safe
 from orderloom.session import shuffle_width
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import cached, materialize
 
 # A slice holds about an eighth of a shuffle partition's fair share of the rows, within these limits.
 SLICES_PER_PARTITION = 8
@@ -204,22 +204,25 @@ def _find_cuts(positions: DataFrame) -> tuple[Column, int] | None:
     """A sorted array of the positions at which slices start, and a bound on its length; None if not needed."""
     draw = F.xxhash64("position") / 2.0**64 + 0.5
     rate = SAMPLES_PER_SLICE / MIN_SLICE_ROWS
-    group_sizes = positions.where(draw < rate).groupBy("position.group").count()
-    sampled, largest = group_sizes.agg(F.sum("count"), F.max("count")).first()
-    if not sampled:
-        return None
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_width(positions.sparkSession))
-    thinning = min(1.0, slices * SAMPLES_PER_SLICE / sampled)
-    if largest * thinning < 2 * SAMPLES_PER_SLICE:
-        return None
-
-    # The thinned sample has about MAX_SLICES * SAMPLES_PER_SLICE rows at most, whatever the input.
-    sample = F.sort_array(F.collect_list("position"))
-    slice_starts = F.filter(sample, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
-    per_group = positions.where(draw < rate * thinning).groupBy("position.group").agg(slice_starts.alias("cuts"))
-    most = min(2 * slices, sampled // SAMPLES_PER_SLICE)
+    with cached(positions.where(draw < rate)) as sample:
+        sampled, largest = sample.groupBy("position.group").count().agg(F.sum("count"), F.max("count")).first()
+        if not sampled:
+            return None
+        slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_width(positions.sparkSession))
+        thinning = min(1.0, slices * SAMPLES_PER_SLICE / sampled)
+        if largest * thinning < 2 * SAMPLES_PER_SLICE:
+            return None
+        most = min(2 * slices, sampled // SAMPLES_PER_SLICE)
+        return _slice_starts(sample.where(draw < rate * thinning), most), most
+
+
+def _slice_starts(thinned: DataFrame, most: int) -> Column:
+    """Every so many positions of each group, from a sample of about MAX_SLICES * SAMPLES_PER_SLICE rows at most."""
+    in_order = F.sort_array(F.collect_list("position"))
+    starts = F.filter(in_order, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
+    per_group = thinned.groupBy("position.group").agg(starts.alias("cuts"))
     cuts = per_group.agg(F.slice(F.sort_array(F.flatten(F.collect_list("cuts"))), 1, most).alias("cuts"))
-    return materialize(cuts).scalar(), most
+    return materialize(cuts).scalar()
 
 
 def _assign_slices(rows: DataFrame, position: Column, cuts: Column, most_cuts: int) -> DataFrame:

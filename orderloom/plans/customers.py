@@ -28,9 +28,10 @@ def enrich_with_lookups(
     own = ["order_id", "user_id", "product_id", "status", "amount", "event_ts", "city"]
     products = catalog.select("product_id", F.col("product_name").alias("catalog_name"), "list_price")
     return (
-        join_lookup(staged.select(*own), profiles.select("user_id", "membership", "signed_up_at"), "user_id")
-        .join(products, "product_id", "left")
-        .join(cities, "city", "left")
+        staged.select(*own)
+        .transform(join_lookup, profiles.select("user_id", "membership", "signed_up_at"), "user_id")
+        .transform(join_lookup, products, "product_id")
+        .transform(join_lookup, cities, "city")
         .select(
             *own,
             "membership",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import count_or_zero, percent, percent_within, rounded_percent
 from orderloom.functions.times import micros_between, seconds_between, slot_number, to_micros
+from orderloom.operators.joins import join_lookup
 from orderloom.operators.ordered import ordered_groups, previous
 from orderloom.plans.staging import is_valid
 from orderloom.schema import EVENT_FIELDS, TEXT_LIMITS
@@ -89,7 +90,7 @@ def ingest_outages(raw: DataFrame, longer_than: timedelta = timedelta(minutes=10
     slots = raw.groupBy(slot_number("ingested_at", longer_than).alias("slot")).agg(
         F.min("ingested_at").alias("gap_end"), F.max("ingested_at").alias("last")
     )
-    neighbours = ordered_groups(slots, [], ["slot"]).measure(gap_start=previous("last")).rows
+    neighbours = ordered_groups(materialize(slots), [], ["slot"]).measure(gap_start=previous("last")).rows
     is_outage = micros_between("gap_start", "gap_end") > to_micros(longer_than)
     outages = materialize(neighbours.where(is_outage).select("gap_start", "gap_end"))
 
@@ -155,7 +156,7 @@ def amount_and_price_audit(
     }
     found = F.explode(F.array(*(F.when(applies, name) for name, applies in problems.items())))
     return (
-        staged.join(catalog.select("product_id", "list_price"), "product_id", "left")
+        join_lookup(staged, catalog.select("product_id", "list_price"), "product_id")
         .select(found.alias("problem"), "order_id", "event_ts", "product_id", quantity, price, "amount", list_price)
         .dropna(subset="problem")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import from_micros, instant, slot_number
-from orderloom.operators.joins import join_lookup
+from orderloom.operators.joins import join_salted
 from orderloom.plans.events import decode_messages
 from orderloom.plans.staging import filter_valid_orders, is_valid
 from orderloom.schema import MESSAGE_POSITION
@@ -45,7 +45,7 @@ class HighValueAlerts(StreamJob):
                 return
             # Narrowing the customers to the batch's first spares shuffling all of them for every batch.
             customers = self._customers.join(rows.select("user_id").distinct(), "user_id", "left_semi")
-            alerts = join_lookup(rows, customers, "user_id")
+            alerts = join_salted(rows, customers, "user_id")
             is_record = F.col("amount") > F.col("previous_max_amount")
             self.alerts.write_batch(alerts.withColumn("is_personal_record", is_record), batch_id)
 

@@ -54,4 +54,5 @@ def small_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 4)
     monkeypatch.setattr(ordered, "SAMPLES_PER_SLICE", 2)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 8)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
     monkeypatch.setattr(baskets, "NARROW_BASKET", 6)
