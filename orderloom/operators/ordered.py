@@ -140,15 +140,20 @@ class OrderedGroups:
         return summaries.select(*self._keys, "_slice", F.struct(*carried).alias("_carried"))
 
 
-def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
+def ordered_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], merge_copies: bool = False
+) -> OrderedGroups:
     """Group rows by the keys, of which there may be none, and sort each group by the order expressions.
 
     The order is ascending with nulls first: negate a number to reverse it, and see :func:`nulls_last`.
-    No two rows may agree in all keys and order expressions, so merge or number copies beforehand.
-    The rows are read more than once; materialize them first if they are costly to compute.
+    No two rows may agree in all keys and order expressions, unless they are copies that are to be merged.
+    The rows are read twice; materialize them first if they are costly to compute.
     """
     position = _position(keys, order)
     cuts = _find_cuts(rows.select(position.alias("position")))
+    if merge_copies:
+        # Where no group is large, not even by its copies, merging them can share the window's shuffle.
+        rows = (rows.repartition(*keys) if keys and cuts is None else rows).distinct()
     if cuts is None:
         return OrderedGroups(rows, keys, order)
     # Stored, the slices are searched for once. Otherwise Spark would copy the search into every later
@@ -202,9 +207,8 @@ def _position(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
 
 def _find_cuts(positions: DataFrame) -> tuple[Column, int] | None:
     """A sorted array of the positions at which slices start, and a bound on its length; None if not needed."""
-    draw = F.xxhash64("position") / 2.0**64 + 0.5
     rate = SAMPLES_PER_SLICE / MIN_SLICE_ROWS
-    with cached(positions.where(draw < rate)) as sample:
+    with cached(positions.sample(fraction=rate, seed=0)) as sample:
         sampled, largest = sample.groupBy("position.group").count().agg(F.sum("count"), F.max("count")).first()
         if not sampled:
             return None
@@ -213,7 +217,7 @@ def _find_cuts(positions: DataFrame) -> tuple[Column, int] | None:
         if largest * thinning < 2 * SAMPLES_PER_SLICE:
             return None
         most = min(2 * slices, sampled // SAMPLES_PER_SLICE)
-        return _slice_starts(sample.where(draw < rate * thinning), most), most
+        return _slice_starts(sample.sample(fraction=thinning, seed=1), most), most
 
 
 def _slice_starts(thinned: DataFrame, most: int) -> Column:

@@ -1,7 +1,7 @@
 """The life of orders: status histories, moves, funnels, delivery times and the open backlog.
 
 All read staged rows. One order id may hold a large share of them (a sender that leaves the id blank,
-say), so copies are merged before any shuffle and long histories are processed in slices.
+say). Copies are then merged before any shuffle, and long histories are processed in slices.
 """
 
 from collections.abc import Sequence
@@ -252,8 +252,8 @@ def _end_weights(start: str) -> Column:
 
 def _timelines(staged: DataFrame) -> OrderedGroups:
     """Each order's distinct events by time, ties in the order of the statuses."""
-    events = staged.select("order_id", "event_ts", "status").distinct()
-    return ordered_groups(events, ["order_id"], ["event_ts", status_step()])
+    events = staged.select("order_id", "event_ts", "status")
+    return ordered_groups(events, ["order_id"], ["event_ts", status_step()], merge_copies=True)
 
 
 def _versions(staged: DataFrame) -> OrderedGroups:

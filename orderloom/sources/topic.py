@@ -108,8 +108,9 @@ class FolderTopic:
         # The generated id holds the task in its upper bits and the row's place in the lower 33.
         place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
         placed = messages.withColumns({"msg_partition": task, "place": place})
+        # The ends have one row per task of the widest earlier write.
         self.append(
-            placed.join(ends, "msg_partition", "left").withColumns(
+            placed.join(F.broadcast(ends), "msg_partition", "left").withColumns(
                 {
                     "msg_offset": F.coalesce("end", F.lit(0)) + F.col("place"),
                     "broker_ts": F.date_trunc("millisecond", F.current_timestamp()),

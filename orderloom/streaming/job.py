@@ -29,6 +29,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# A starting job changes the session's settings for a moment, so jobs start one at a time.
+_starting = threading.Lock()
+
 logger = logging.getLogger(__name__)
 
 
@@ -89,7 +92,7 @@ class RunningJob:
         self._declined_batch = False
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         writer = job.plan(messages).writeStream.outputMode(job.output_mode).foreachBatch(self._on_batch)
-        with _stream_settings(job):
+        with _starting, _stream_settings(job):
             self.query = writer.option("checkpointLocation", job.checkpoint).trigger(**trigger).start()
 
     def wait(self, timeout: float | None = None) -> bool:
