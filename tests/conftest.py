@@ -48,11 +48,13 @@ def empty_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def small_limits(monkeypatch: pytest.MonkeyPatch) -> None:
+@pytest.fixture(scope="class")
+def small_limits() -> Iterator[None]:
     """Make a few dozen rows count as a large group, so that small tables take the paths built for skew."""
-    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 4)
-    monkeypatch.setattr(ordered, "SAMPLES_PER_SLICE", 2)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 8)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
-    monkeypatch.setattr(baskets, "NARROW_BASKET", 6)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordered, "MIN_SLICE_ROWS", 4)
+        patch.setattr(ordered, "SAMPLES_PER_SLICE", 2)
+        patch.setattr(joins, "HOT_KEY_ROWS", 8)
+        patch.setattr(joins, "BROADCAST_BYTES", 100)
+        patch.setattr(baskets, "NARROW_BASKET", 6)
+        yield

@@ -3,7 +3,8 @@
 import io
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -13,6 +14,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.queries.sql import definition, expand
@@ -21,8 +23,8 @@ from orderloom.sources.dataset import with_utc_times
 
 NOON = datetime(2024, 3, 25, 12)
 
-_TIME, _MONEY = pa.timestamp("us"), pa.decimal128(10, 2)
-_EVENT = dict.fromkeys(EVENT_FIELDS, pa.string()) | {"quantity": pa.int32(), "event_ts": _TIME}
+_TEXT, _TIME, _MONEY = pa.string(), pa.timestamp("us"), pa.decimal128(10, 2)
+_EVENT = dict.fromkeys(EVENT_FIELDS, _TEXT) | {"quantity": pa.int32(), "event_ts": _TIME}
 TABLES = {
     "raw_orders": _EVENT | {"unit_price": _MONEY, "amount": _MONEY, "is_high_value": pa.bool_(), "ingested_at": _TIME},
     "order_outbox": _EVENT | {"unit_price": pa.float64(), "amount": pa.float64()},
@@ -33,9 +35,9 @@ TABLES = {
         "msg_key": pa.binary(),
         "msg_value": pa.binary(),
     },
-    "user_profiles": {"user_id": pa.string(), "signed_up_at": _TIME, "home_city": pa.string(), "membership": pa.string()},
-    "product_catalog": {"product_id": pa.string(), "product_name": pa.string(), "category": pa.string(), "list_price": _MONEY},
-    "city_lookup": {"city": pa.string(), "sales_region": pa.string(), "city_tier": pa.int32()},
+    "user_profiles": {"user_id": _TEXT, "signed_up_at": _TIME, "home_city": _TEXT, "membership": _TEXT},
+    "product_catalog": {"product_id": _TEXT, "product_name": _TEXT, "category": _TEXT, "list_price": _MONEY},
+    "city_lookup": {"city": _TEXT, "sales_region": _TEXT, "city_tier": pa.int32()},
 }
 
 
@@ -127,6 +129,16 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def run_cases(request: pytest.FixtureRequest, case: Callable[[str], Any]) -> dict[str, Future]:
+    """Run a case for each ``name`` of the selected tests that use the requesting fixture, several at a time.
+
+    On small tables one query leaves most cores idle. Each test then takes its own outcome or error.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(case, name) for name in dict.fromkeys(names)}
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows, each as often, in any order. Only floats may differ, in their last digits."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

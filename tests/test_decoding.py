@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import title_case
 from orderloom.plans.events import decode_messages
-from orderloom.plans.topic_audits import schema_drift
+from orderloom.plans.topic_audits import key_audit, schema_drift
 from orderloom.queries.ingestion import publish_order_events
 from orderloom.schema import EVENT_FIELDS
 from orderloom.sources.topic import FolderTopic, KafkaTopic, open_topic
-from tests.support import NOON, assert_same_rows, event, frame, numbered, rows_of, run_sql, write_tables
+from tests.support import NOON, assert_same_rows, event, frame, message, numbered, rows_of, run_sql, write_tables
 
 # Made-up payload fragments, most of them deliberately faulty, with the value that each decodes to.
 FIELD_CASES = {
@@ -101,11 +101,17 @@ def test_drift_tells_json_types_apart_and_takes_the_last_of_a_name(spark):
     }
 
 
+def test_the_key_audit_finds_missing_and_wrong_keys_and_strays(spark):
+    placed = [(0, b"o1"), (1, b"o1"), (1, None), (1, b"O1")]
+    messages = numbered(message(partition=partition) | {"msg_key": key} for partition, key in placed)
+    assert sorted(rows_of(key_audit(frame(spark, "order_messages", messages)))) == [(0, 1, 0, 0, 1), (1, 3, 1, 1, 0)]
+
+
 def test_title_case_agrees_with_a_letter_by_letter_version(spark):
     def titled(text):
         inside = [unicodedata.category(letter)[0] in "LN" for letter in text]
-        follows = [False, *inside]
-        return "".join(letter.lower() if later else letter.upper() for letter, later in zip(text, follows, strict=False))
+        letters = zip(text, [False, *inside], strict=False)
+        return "".join(letter.lower() if follows else letter.upper() for letter, follows in letters)
 
     draw = random.Random(3)
     texts = ["".join(draw.choices("aAbZéÉþÞжЖ29 '.-_\t ×́", k=draw.randrange(7))) for _ in range(4000)]

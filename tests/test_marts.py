@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import rounded_percent
 from orderloom.jobs import refresh
-from orderloom.plans import staging
+from orderloom.plans import reconciliation, staging
 from orderloom.plans.marts import newest_first
 from orderloom.queries.inputs import stored_marts
 from orderloom.sources.warehouse import Namespace
@@ -71,6 +71,25 @@ def test_top_products_share_a_rank(marts):
     ]
 
 
+def test_the_bridge_leads_from_the_marts_revenue_to_each_order_once(spark):
+    rows = [
+        raw_row(order_id="kept", amount=100),
+        raw_row(order_id="kept", amount=90),
+        raw_row(order_id="kept", amount=100, status="shipped"),
+        raw_row(order_id="lost", amount=7),
+        raw_row(order_id="lost", amount=7, status="cancelled"),
+    ]
+    bridge = reconciliation.revenue_bridge(staging.stage_orders(frame(spark, "raw_orders", rows)))
+    assert bridge.drop("order_date").first().asDict() == {
+        "gross_revenue": 297,
+        "resent_amount": 90,
+        "later_steps_amount": 100,
+        "cancelled_amount": 7,
+        "booked_revenue": 100,
+        "booked_orders": 1,
+    }
+
+
 def test_a_rate_on_a_half_rounds_up(spark):
     assert rows_of(spark.range(1).select(rounded_percent(F.lit(23), F.lit(160)))) == [(Decimal("14.38"),)]
 

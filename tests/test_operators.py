@@ -82,16 +82,23 @@ def test_a_salted_lookup_equals_a_left_join(spark, skewed):
     assert_same_rows(rows_of(joined), rows_of(skewed.join(lookup, "key", "left")))
 
 
-def test_top_partners_count_wide_baskets_in_full(spark):
+@pytest.mark.parametrize(("label_length", "is_salted"), [(10, False), (1000, True)])
+def test_only_a_lookup_that_measures_small_is_broadcast(spark, skewed, label_length, is_salted):
+    lookup = table(spark, ["key", "label"], [("hot", "x" * label_length)])
+    assert ("_salt" in plan_of(join_lookup(skewed, lookup, "key"))) == is_salted
+
+
+@pytest.mark.parametrize(("customers", "widths"), [(40, [1, 2, 3, 5, 6, 7, 25, 30]), (3000, [6] * 20 + [7])])
+def test_top_partners_count_wide_baskets_in_full(spark, customers, widths):
     draw = random.Random(2)
     products = [f"P{number:02}" for number in range(30)]
-    baskets = {f"u{user}": draw.sample(products, draw.choice([1, 2, 3, 5, 6, 7, 25, 30])) for user in range(40)}
+    baskets = {f"u{user}": draw.sample(products, draw.choice(widths)) for user in range(customers)}
     shared = Counter(pair for basket in baskets.values() for pair in permutations(basket, 2))
     expected = []
     for product in products:
         partners = sorted((-count, other) for (one, other), count in shared.items() if one == product and count >= 2)
         expected += [(product, other, -count, rank) for rank, (count, other) in enumerate(partners[:3], 1)]
-    bought = table(spark, ["user_id", "product_id"], [(user, one) for user, basket in baskets.items() for one in basket])
+    bought = table(spark, ["user_id", "product_id"], [(user, one) for user in baskets for one in baskets[user]])
     assert_same_rows(rows_of(Baskets(bought).top_partners(k=3, min_shared=2)), expected)
 
 

@@ -24,6 +24,11 @@ def test_row_by_row_models_need_no_shuffle_and_no_python(spark, awkward_shop, na
     assert not re.search("Exchange|Python", plan_of(QUERIES[name](spark, awkward_shop)))
 
 
+def test_histories_of_ordinary_length_are_shuffled_once(spark, data_root):
+    plan = plan_of(QUERIES["order_status_history"](spark, str(data_root / "sf0.01")))
+    assert plan.count("hashpartitioning") == 1
+
+
 def test_a_message_is_parsed_once_however_it_is_filtered(spark, awkward_shop):
     decoded = QUERIES["decode_order_messages"](spark, awkward_shop).where(staging.is_valid())
     assert plan_of(decoded).count("from_json") == 1

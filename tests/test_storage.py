@@ -106,6 +106,23 @@ def test_a_merge_that_died_while_copying_is_finished_and_not_added_twice(spark,
     assert rows_of(table.read()) == [(None, 2, date(2024, 3, 25))]
 
 
+def test_every_batch_of_a_merge_counts_once_and_running_totals_are_not_added(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), "total bigint, so_far bigint, day date", "day")
+    for batch_id, so_far in [(0, 5), (0, 5), (1, 8), (1, 8)]:
+        increments = spark.sql(f"SELECT 1L AS total, {so_far}L AS so_far, DATE '2024-03-25' AS day")
+        table.add(increments, batch_id, keys=[], running=["so_far"])
+    assert rows_of(table.read(), "total", "so_far") == [(2, 8)]
+
+
+def test_reading_some_dates_lists_no_others(spark, tmp_path):
+    store = RawStore(spark, str(tmp_path))
+    store.write_batch(raw_rows(spark, *(raw_row(event_ts=at(n * DAY)) for n in range(3))), 7)
+    some = store.read(only=["2024-03-26", "2030-01-01"])
+    assert rows_of(some, "event_date", "batch_id") == [(date(2024, 3, 26), 7)]
+    assert len(some.inputFiles()) == 1
+    assert store.read(only=[]).count() == 0
+
+
 def test_a_load_leaves_other_dates_alone_and_counts_once(spark, tmp_path):
     raw = raw_rows(
         spark,

@@ -19,7 +19,7 @@ from orderloom.sources.topic import FolderTopic
 from orderloom.sources.warehouse import Namespace
 from orderloom.streaming import alerts, dashboards, order_state, replay, routing, sessions
 from orderloom.streaming.ingest import OrderIngest
-from tests.support import assert_matches_definition, at, frame, message, numbered, raw_row, rows_of, run_sql
+from tests.support import assert_matches_definition, at, frame, message, numbered, raw_row, rows_of, run_cases, run_sql
 
 # Each query's job, as a function of the session, the job's folder and the data folder.
 JOBS = {
@@ -65,16 +65,27 @@ def forget_last_commit(job):
         file.unlink()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_cuts_restarts_and_a_crash_do_not_change_the_result(spark, awkward_shop, tmp_path, name):
-    archive = order_topic(spark, awkward_shop).read()
-    job = JOBS[name](spark, str(tmp_path), awkward_shop)
-    replay.replay_in_order(job, archive.where("broker_ts < '2024-03-28 00:15:30'"), min_instalments=2)
-    forget_last_commit(job)
+@pytest.fixture(scope="module")
+def restarted_jobs(request, spark, awkward_shop, tmp_path_factory):
+    """Each job after two batches, a crash before the second one's commit, and a restart for the rest."""
+    archive, folder = order_topic(spark, awkward_shop).read(), tmp_path_factory.mktemp("jobs")
+
+    def crash_and_restart(name):
+        job = JOBS[name](spark, str(folder / name), awkward_shop)
+        replay.replay_in_order(job, archive.where("broker_ts < '2024-03-28 00:15:30'"), min_instalments=2)
+        forget_last_commit(job)
+
+        restarted = JOBS[name](spark, str(folder / name), awkward_shop)
+        replay.replay_in_order(restarted, archive)
+        return restarted
 
-    restarted = JOBS[name](spark, str(tmp_path), awkward_shop)
-    replay.replay_in_order(restarted, archive)
-    assert_matches_definition(restarted.result(), name, awkward_shop)
+    return run_cases(request, crash_and_restart)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_cuts_restarts_and_a_crash_do_not_change_the_result(restarted_jobs, awkward_shop, name):
+    job = restarted_jobs[name].result()
+    assert_matches_definition(job.result(), name, awkward_shop)
 
 
 def test_a_large_archive_goes_by_instalments(spark, topic, ingest, monkeypatch):
@@ -138,6 +149,23 @@ def test_old_state_is_forgotten_and_its_rows_are_written(spark, topic, tmp_path)
     assert spark.read.format("statestore").load(job.checkpoint).count() == 1
 
 
+def test_revenue_windows_forget_events_that_cannot_come_again(spark, topic, tmp_path):
+    for minutes in (0, 600, 601):
+        send(topic, message(event_ts=at(minutes)))
+    job = dashboards.RevenueWindows(spark, str(tmp_path / "job"))
+    replay.catch_up(job, topic, limit=1)
+    assert sorted(rows_of(job.result(), "window_start", "event_count")) == [(at(0), 1), (at(600), 2)]
+    assert spark.read.format("statestore").load(job.checkpoint).count() == 2
+
+
+def test_a_batch_with_nothing_to_add_leaves_a_dashboard_as_it_is(spark, topic, tmp_path):
+    for status in ("cancelled", "placed", "cancelled", "shipped"):
+        send(topic, message(status=status))
+    job = dashboards.DailyRevenue(spark, str(tmp_path / "job"))
+    replay.catch_up(job, topic, limit=1)
+    assert rows_of(job.result(), "event_count", "total_orders", "gross_revenue") == [(2, 1, 200)]
+
+
 def test_staging_and_enrichment_take_a_stream(spark, topic, tmp_path):
     send(topic, message(city=" navi-mumbai"), message(status="Placed"))
     enriched = enrich_orders(stage_orders(stamp_ingestion(decode_messages(topic.stream()))))
