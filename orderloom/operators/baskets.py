@@ -13,7 +13,7 @@ still count in full, by one of two routes:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.ordered import ordered_groups, row_number, top_per_group
+from orderloom.operators.ordered import top_per_group
 from orderloom.session import shuffle_width
 from orderloom.sources.scratch import materialize
 
@@ -31,8 +31,9 @@ class Baskets:
         self.purchases = materialize(rows.select("user_id", "product_id").dropna().distinct())
         self.widths = materialize(self.purchases.groupBy("user_id").agg(F.count("*").alias("width")))
         wide_accounts = self.widths.where(F.col("width") > NARROW_BASKET)
-        numbered = ordered_groups(wide_accounts.select("user_id"), [], ["user_id"]).measure(account=row_number())
-        self._wide = materialize(self.purchases.join(numbered.rows, "user_id").select("account", "product_id"))
+        # These ids are consecutive within each file, which is dense enough for the bit masks.
+        numbered = wide_accounts.withColumn("account", F.monotonically_increasing_id())
+        self._wide = materialize(self.purchases.join(numbered, "user_id").select("account", "product_id"))
         self.buyers = materialize(
             self.purchases.join(wide_accounts, "user_id", "left")
             .groupBy("product_id")

@@ -1,4 +1,5 @@
-WITH staged AS $stage_orders, revenue AS $mart_daily_revenue, products AS $mart_top_products, funnel AS $mart_order_funnel,
+WITH staged AS $stage_orders,
+revenue AS $mart_daily_revenue, products AS $mart_top_products, funnel AS $mart_order_funnel,
 tests (model, column_name, check_name, failures) AS (
   SELECT 'stg_orders', 'order_id', 'not_null', count(*) - count(order_id) FROM staged
   UNION ALL SELECT 'stg_orders', 'user_id', 'not_null', count(*) - count(user_id) FROM staged

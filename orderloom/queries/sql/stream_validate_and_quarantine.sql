@@ -5,7 +5,8 @@ WITH judged AS (
               WHEN length(rtrim(order_id, ' ')) > 36 OR length(rtrim(user_id, ' ')) > 36
                    OR length(rtrim(product_id, ' ')) > 20 OR length(rtrim(product_name, ' ')) > 100
                    OR length(rtrim(category, ' ')) > 50 OR length(rtrim(status, ' ')) > 20
-                   OR length(rtrim(city, ' ')) > 50 OR length(rtrim(payment_method, ' ')) > 30 THEN ['store', 'too_long']
+                   OR length(rtrim(city, ' ')) > 50 OR length(rtrim(payment_method, ' ')) > 30
+                   THEN ['store', 'too_long']
               WHEN order_id IS NULL THEN ['staging', 'missing_order_id']
               WHEN event_ts IS NULL THEN ['staging', 'bad_event_ts']
               WHEN coalesce(amount, 0) <= 0 THEN ['staging', 'bad_amount']

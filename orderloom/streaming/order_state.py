@@ -9,25 +9,32 @@ from orderloom.plans.staging import filter_valid_orders
 from orderloom.schema import OPEN_STATUSES
 from orderloom.sources.files import Location
 from orderloom.sources.scratch import cached
-from orderloom.sources.tables import MergeTable
+from orderloom.sources.tables import AppendTable, MergeTable
 from orderloom.streaming.job import StreamJob
 
-_STATE_SCHEMA = """
+# How many batches share one rewrite of the table.
+BATCHES_PER_MERGE = 60
+
+_STATE_COLUMNS = """
     order_id string, status string, amount decimal(10,2), first_event_ts timestamp, last_event_ts timestamp,
-    is_open boolean, entered_on date
+    is_open boolean
 """
 
 
 class OrderState(StreamJob):
     """One row per order with its newest status and amount. An older event never replaces a newer state.
 
-    The table starts from the raw table. It is divided by the date on which an order entered it, which
-    never changes, so a batch rewrites only the dates that still have orders in motion.
+    The state starts from the raw table, and every batch updates known orders and inserts new ones.
+    Finding the known ones takes a scan of the whole table, so most batches only store their own
+    orders in :attr:`recent`, which :meth:`result` lays over the table. The first batch and every
+    sixtieth after it merge those in. The table is divided by the date on which an order entered it,
+    which never changes, so a merge rewrites only the dates that still have orders in motion.
     """
 
     def __init__(self, spark: SparkSession, folder: str, raw: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.table = MergeTable(spark, f"{folder}/table", _STATE_SCHEMA, "entered_on")
+        self.table = MergeTable(spark, f"{folder}/table", f"{_STATE_COLUMNS}, entered_on date", "entered_on")
+        self.recent = AppendTable(spark, f"{folder}/recent", _STATE_COLUMNS)
         seeded = Location(spark, folder) / "_seeded"
         if not seeded.exists():
             self.table.replace_partitions(_fold(_as_states(raw)))
@@ -37,15 +44,31 @@ class OrderState(StreamJob):
         return _as_states(decode_messages(messages))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        # The recent batches' folders are used again after each merge. What is left in them does no
+        # harm meanwhile, because folding a state in twice changes nothing.
+        if place := batch_id % BATCHES_PER_MERGE:
+            self.recent.write_batch(_fold(rows), place)
+            return
         self.table.recover()
-        with cached(rows):
-            # Once counted, the batch has a known size: a small one is broadcast and the table is not shuffled.
-            if rows.count():
-                known = self.table.read().join(rows.select("order_id").distinct(), "order_id", "left_semi")
-                self.table.upsert(_fold(rows.unionByName(known.drop("is_open"))), batch_id, ["order_id"])
+        with cached(rows.unionByName(self._recent_states(), allowMissingColumns=True)) as news:
+            # Once counted, the news have a known size: if it is small, the table is not shuffled.
+            if news.count():
+                self.table.upsert(self._updated_orders(news), batch_id, ["order_id"])
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("entered_on")
+        state = self.table.read()
+        if not self.recent.is_empty():
+            news = self._recent_states()
+            state = state.join(news, "order_id", "left_anti").unionByName(self._updated_orders(news))
+        return state.drop("entered_on")
+
+    def _recent_states(self) -> DataFrame:
+        return self.recent.read().drop("batch_id")
+
+    def _updated_orders(self, news: DataFrame) -> DataFrame:
+        """The orders of the news, with what the table knows of them folded in."""
+        known = self.table.read().join(news.select("order_id").distinct(), "order_id", "left_semi")
+        return _fold(known.unionByName(news, allowMissingColumns=True))
 
 
 def _as_states(events: DataFrame) -> DataFrame:

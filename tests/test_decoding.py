@@ -150,7 +150,8 @@ def test_the_sample_outbox_survives_the_trip_through_a_topic(spark, data_root, t
         publish_order_events(spark, data_dir, sink=str(tmp_path))
     messages = FolderTopic(spark, str(tmp_path)).read()
     kept = [name for name in EVENT_FIELDS if name not in ("unit_price", "amount")]
-    assert_same_rows(rows_of(decode_messages(messages), *kept), rows_of(run_sql(data_dir, "FROM order_outbox"), *kept) * 2)
+    sent = rows_of(run_sql(data_dir, "FROM order_outbox"), *kept)
+    assert_same_rows(rows_of(decode_messages(messages), *kept), sent * 2)
     assert messages.select("msg_partition", "msg_offset").distinct().count() == messages.count()
 
 

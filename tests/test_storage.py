@@ -135,7 +135,8 @@ def test_a_load_leaves_other_dates_alone_and_counts_once(spark, tmp_path):
     untouched = set(tmp_path.glob("order_date=2024-03-25/*"))
     mart.apply(raw)
     mart.apply(raw)
-    assert sorted(rows_of(mart.table.read(), "total_orders", "gross_revenue", "last_load")) == [(1, 100, 1), (1, 200, 2)]
+    stored = rows_of(mart.table.read(), "total_orders", "gross_revenue", "last_load")
+    assert sorted(stored) == [(1, 100, 1), (1, 200, 2)]
     assert set(tmp_path.glob("order_date=2024-03-25/*")) == untouched
     assert mart.last_load().until == at(9 * DAY).replace(tzinfo=UTC) + timedelta(microseconds=1)
 

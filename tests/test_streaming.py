@@ -166,6 +166,19 @@ def test_a_batch_with_nothing_to_add_leaves_a_dashboard_as_it_is(spark, topic, t
     assert rows_of(job.result(), "event_count", "total_orders", "gross_revenue") == [(2, 1, 200)]
 
 
+def test_order_states_are_current_between_merges_and_stored_by_them(spark, topic, tmp_path, monkeypatch):
+    monkeypatch.setattr(order_state, "BATCHES_PER_MERGE", 2)
+    send(topic, message(order_id="o2"))
+    send(topic, message(status="shipped", event_ts=at(5)), message(order_id="o3"))
+    send(topic, message(status="confirmed", event_ts=at(-2 * 24 * 60)))
+    send(topic, message(order_id="o2", status="cancelled"))
+    job = order_state.OrderState(spark, str(tmp_path / "job"), frame(spark, "raw_orders", [raw_row()]))
+    replay.catch_up(job, topic, limit=1)
+    merged = [("o1", "shipped"), ("o2", "placed"), ("o3", "placed")]
+    assert sorted(rows_of(job.table.read(), "order_id", "status")) == merged
+    assert sorted(rows_of(job.result(), "order_id", "status")) == [merged[0], ("o2", "cancelled"), merged[2]]
+
+
 def test_staging_and_enrichment_take_a_stream(spark, topic, tmp_path):
     send(topic, message(city=" navi-mumbai"), message(status="Placed"))
     enriched = enrich_orders(stage_orders(stamp_ingestion(decode_messages(topic.stream()))))
