@@ -2,17 +2,17 @@
 
 Pairs grow with the square of a basket, and a guest checkout account holds nearly the whole
 catalogue. So only narrow baskets, whose size is bounded, are expanded into pairs. Wide accounts
-still count in full, by one of two routes:
+still count in full: each candidate pair is looked up in bit masks of its products' wide buyers.
 
-* A product with too few wide buyers to reach its required count through them alone can only
-  qualify with partners known from narrow baskets. Just those pairs are looked up, in bit masks
-  of the wide accounts that bought each product.
-* Any other product is matched against its wide buyers' baskets, in blocks spread over the cluster.
+A pair that no narrow basket has can qualify through wide accounts alone. But if it needs r buyers,
+one of them lies outside the product's r - 1 widest, and so only the others are searched for such
+partners (prefix filtering; Chaudhuri et al., "A Primitive Operator for Similarity Joins", 2006).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.numbers import count_or_zero
 from orderloom.operators.ordered import top_per_group
 from orderloom.session import shuffle_width
 from orderloom.sources.scratch import materialize
@@ -21,6 +21,7 @@ from orderloom.sources.scratch import materialize
 NARROW_BASKET = 128
 
 _PAIR = ["product_id", "other_product_id"]
+_BLOCK = ["account", "block"]
 
 
 class Baskets:
@@ -33,7 +34,7 @@ class Baskets:
         wide_accounts = self.widths.where(F.col("width") > NARROW_BASKET)
         # These ids are consecutive within each file, which is dense enough for the bit masks.
         numbered = wide_accounts.withColumn("account", F.monotonically_increasing_id())
-        self._wide = materialize(self.purchases.join(numbered, "user_id").select("account", "product_id"))
+        self._wide = materialize(self.purchases.join(numbered, "user_id").select("account", "width", "product_id"))
         self.buyers = materialize(
             self.purchases.join(wide_accounts, "user_id", "left")
             .groupBy("product_id")
@@ -46,22 +47,15 @@ class Baskets:
 
         ``required`` is :attr:`buyers` with a column ``required`` of at least 1.
         """
-        wide_suffice = F.col("wide_buyers") >= F.col("required")
-        hopeful = self._narrow_pairs.join(required, "product_id").where(
-            F.col("shared") + F.col("wide_buyers") >= F.col("required")
-        )
-        wide_support = self._look_up(hopeful.where(~wide_suffice)).unionByName(
-            self._match_in_blocks(required.where(wide_suffice))
-        )
-        return (
-            hopeful.select(*_PAIR, "shared")
-            .unionByName(wide_support)
+        candidates = (
+            self._narrow_pairs.unionByName(self._wide_partners(required).withColumn("shared", F.lit(0)))
             .groupBy(*_PAIR)
             .agg(F.sum("shared").alias("shared"))
             .join(required, "product_id")
-            .where(F.col("shared") >= F.col("required"))
-            .select(*_PAIR, "shared")
+            .where(F.col("shared") + F.col("wide_buyers") >= F.col("required"))
         )
+        counted = self._add_wide_buyers(candidates.select(*_PAIR, "required", "shared"))
+        return counted.where(F.col("shared") >= F.col("required")).drop("required")
 
     def top_partners(self, k: int, min_shared: int) -> DataFrame:
         """Each product's k partners with the most ``shared`` buyers, numbered in ``partner_rank``."""
@@ -91,31 +85,34 @@ class Baskets:
         )
         return counts.union(counts.select("other_product_id", "product_id", "shared"))
 
-    def _look_up(self, pairs: DataFrame) -> DataFrame:
-        """The wide buyers that each given pair has ``shared``, in one row per 64 accounts."""
+    def _wide_partners(self, required: DataFrame) -> DataFrame:
+        """Pairs, with repeats, among which are all that reach their mark through wide accounts alone."""
+        widest_first = Window.partitionBy("product_id").orderBy(F.desc("width"), "account")
+        searched = (
+            self._wide.join(required.where(F.col("wide_buyers") >= F.col("required")), "product_id")
+            .withColumn("place", F.row_number().over(widest_first))
+            .where(F.col("place") >= F.col("required"))
+        )
+        # An account's products are searched for in blocks, which spreads it over the cluster.
+        blocks = F.ceil(F.col("width") / NARROW_BASKET)
+        in_blocks = searched.select("account", "product_id", F.pmod(F.xxhash64("product_id"), blocks).alias("block"))
+        partners = self._wide.join(in_blocks.select(*_BLOCK).distinct(), "account").select(
+            *_BLOCK, F.col("product_id").alias("other_product_id")
+        )
+        matched = in_blocks.repartition(self._tasks, *_BLOCK).join(partners.repartition(self._tasks, *_BLOCK), _BLOCK)
+        return matched.where(F.col("product_id") != F.col("other_product_id")).select(*_PAIR)
+
+    def _add_wide_buyers(self, pairs: DataFrame) -> DataFrame:
+        """Raise each pair's ``shared`` by the wide accounts that bought both, taking 64 accounts at a time."""
         masks = self._wide.groupBy("product_id", F.shiftright("account", 6).alias("word")).agg(
             F.expr("bit_or(shiftleft(1L, int(account % 64)))").alias("mask")
         )
+        in_both = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
         # The join multiplies the rows, so it is spread over more tasks than its input alone would get.
         return (
             pairs.repartition(self._tasks, "product_id")
-            .join(masks, "product_id")
-            .join(masks.toDF("other_product_id", "word", "other_mask"), ["other_product_id", "word"])
-            .select(*_PAIR, F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))).alias("shared"))
-        )
-
-    def _match_in_blocks(self, products: DataFrame) -> DataFrame:
-        """One ``shared`` buyer per given product, other product and wide account that bought both."""
-        chosen = self._wide.join(products, "product_id", "left_semi")
-        blocks = chosen.groupBy("account").agg(F.ceil(F.count("*") / NARROW_BASKET).alias("blocks"))
-        in_blocks = chosen.join(blocks, "account").select(
-            "account", "product_id", F.pmod(F.xxhash64("product_id"), "blocks").alias("block")
-        )
-        partners = self._wide.join(blocks, "account").select(
-            "account",
-            F.col("product_id").alias("other_product_id"),
-            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+            .join(masks, "product_id", "left")
+            .join(masks.toDF("other_product_id", "word", "other_mask"), ["other_product_id", "word"], "left")
+            .groupBy(*pairs.drop("shared").columns)
+            .agg((F.max("shared") + count_or_zero(F.sum(in_both))).alias("shared"))
         )
-        matched = in_blocks.repartition(self._tasks, "account", "block").join(partners, ["account", "block"])
-        different = matched.where(F.col("product_id") != F.col("other_product_id"))
-        return different.select(*_PAIR, F.lit(1).alias("shared"))
