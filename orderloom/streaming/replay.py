@@ -50,7 +50,8 @@ def replay_in_order(job: StreamJob, archive: DataFrame, min_instalments: int = 1
     run = uuid.uuid4().hex
     waiting = Location(job.spark, f"{job.folder}/waiting_instalments/{run}")
     count = max(min_instalments, math.ceil(archive.count() / MESSAGES_PER_INSTALMENT))
-    with_instalment(archive, count).write.parquet(waiting.absolute(), partitionBy="instalment")
+    instalments = with_instalment(archive, count).hint("rebalance", "instalment")
+    instalments.write.parquet(waiting.absolute(), partitionBy="instalment")
     for number in range(count):
         instalment = waiting / f"instalment={number}"
         if instalment.exists():
