@@ -206,15 +206,18 @@ def outcome_probabilities(staged: DataFrame) -> DataFrame:
     The observed moves define an absorbing Markov chain. An order's moves end at its first final
     status, and an order without one ends by stalling.
     """
-    timelines = _timelines(staged).measure(
+    timelines = _timelines(staged, "payment_method").measure(
         has_ended=running_max(F.col("status").isin(*FINAL_STATUSES)), next_status=following("status")
     )
+    is_move = ~F.col("has_ended") & ~F.col("next_status").eqNullSafe(F.col("status"))
+    # Events that are no move stay, without a target, until they have had their say in the order's method.
     moves = (
-        timelines.rows.where(~F.col("has_ended") & ~F.col("next_status").eqNullSafe(F.col("status")))
-        .groupBy("order_id", "status", F.coalesce("next_status", F.lit("stalled")).alias("target"))
-        .agg(F.count("*").alias("moves"))
+        timelines.rows.withColumn("target", F.when(is_move, F.coalesce("next_status", F.lit("stalled"))))
+        .groupBy("order_id", "status", "target")
+        .agg(F.count("*").alias("moves"), F.min("payment_method").alias("payment_method"))
+        .withColumn("payment_method", F.min("payment_method").over(Window.partitionBy("order_id")))
+        .dropna(subset="target")
     )
-    methods = staged.groupBy("order_id").agg(F.min("payment_method").alias("payment_method"))
 
     def chance(source: str, target: str) -> Column:
         leaving = F.when(F.col("status") == source, F.col("moves"))
@@ -222,7 +225,7 @@ def outcome_probabilities(staged: DataFrame) -> DataFrame:
         return F.coalesce(share, F.lit(0.0)).alias(f"{source}_{target}")
 
     possible = (move for move in permutations((*OPEN_STATUSES, *END_STATES), 2) if move[0] in OPEN_STATUSES)
-    chances = moves.join(methods, "order_id").groupBy("payment_method").agg(*(chance(*move) for move in possible))
+    chances = moves.groupBy("payment_method").agg(*(chance(*move) for move in possible))
     weights = chances.select("payment_method", F.inline(F.array(*map(_end_weights, OPEN_STATUSES))))
     total = sum(F.col(end) for end in END_STATES)
     return weights.where(total > 0).select(
@@ -250,10 +253,10 @@ def _end_weights(start: str) -> Column:
     return F.struct(F.lit(start).alias("status"), *weights)
 
 
-def _timelines(staged: DataFrame) -> OrderedGroups:
-    """Each order's distinct events by time, ties in the order of the statuses."""
-    events = staged.select("order_id", "event_ts", "status")
-    return ordered_groups(events, ["order_id"], ["event_ts", status_step()], merge_copies=True)
+def _timelines(staged: DataFrame, *details: str) -> OrderedGroups:
+    """Each order's distinct events, with the given details, by time. Ties go in the order of the statuses."""
+    events = staged.select("order_id", "event_ts", "status", *details)
+    return ordered_groups(events, ["order_id"], ["event_ts", status_step(), *details], merge_copies=True)
 
 
 def _versions(staged: DataFrame) -> OrderedGroups:

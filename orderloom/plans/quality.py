@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.numbers import count_or_zero
 from orderloom.schema import STATUSES
 
 # Model, then column, then its checks: "not_null", "unique" or {"accepted_values": [...]}.
@@ -81,27 +82,31 @@ def quality_report(models: Mapping[str, DataFrame], declaration: Declaration = M
 
 
 def _test_model(rows: DataFrame, columns: Mapping[str, Sequence[Check]]) -> list[DataFrame]:
-    """The results of one model's tests. All its not_null tests share a single scan."""
-    null_counts, results = [], []
+    """The results of one model's tests. A uniqueness test needs a shuffle of its own; the others share a scan."""
+    not_null, accepted, results = [], {}, []
     for column, checks in columns.items():
         for check in checks:
-            if check == "not_null":
-                null_counts.append(_result(column, check, F.count_if(F.col(column).isNull())))
-            else:
-                name, violations = _violations(rows, column, check)
-                results.append(violations.select(F.inline(F.array(_result(column, name, F.count("*"))))))
-    if null_counts:
-        results.insert(0, rows.select(F.inline(F.array(*null_counts))))
-    return results
-
-
-def _violations(rows: DataFrame, column: str, check: Check) -> tuple[str, DataFrame]:
-    match check:
-        case "unique":
-            return "unique", check_unique(rows, [column])
-        case {"accepted_values": values}:
-            return "accepted_values", check_accepted_values(rows, column, values)
-    raise ValueError(f"unknown check {check!r} on column {column}")
+            match check:
+                case "not_null":
+                    not_null.append(column)
+                case {"accepted_values": values}:
+                    accepted[column] = values
+                case "unique":
+                    repeats = _result(column, "unique", F.count("*"))
+                    results.append(check_unique(rows, [column]).select(F.inline(F.array(repeats))))
+                case _:
+                    raise ValueError(f"unknown check {check!r} on column {column}")
+    return [_test_values(rows, not_null, accepted), *results] if not_null or accepted else results
+
+
+def _test_values(rows: DataFrame, not_null: Sequence[str], accepted: Mapping[str, Sequence[Any]]) -> DataFrame:
+    """Count nulls per combination of offending values, in which all rows that have none form one group."""
+    offending = {f"offending_{name}": F.when(~F.col(name).isin(list(accepted[name])), F.col(name)) for name in accepted}
+    nulls = (F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in not_null)
+    groups = rows.withColumns(offending).groupBy(*offending).agg(F.count("*"), *nulls)
+    results = [_result(name, "not_null", count_or_zero(F.sum(f"null_{name}"))) for name in not_null]
+    results += [_result(name, "accepted_values", F.count_distinct(f"offending_{name}")) for name in accepted]
+    return groups.select(F.inline(F.array(*results)))
 
 
 def _result(column: str, check: str, failures: Column) -> Column:
