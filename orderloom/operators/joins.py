@@ -43,7 +43,8 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     salts = 4 * shuffle_width(rows.sparkSession)
     is_hot = F.col(key).isin(_hot_keys(rows, key))
     # The source partition spreads exact copies too. Unlike a random salt, it is the same on a retry.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
+    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+    salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), F.lit(salts))
     salted = rows.withColumn("_salt", F.when(is_hot | F.col(key).isNull(), salt).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
