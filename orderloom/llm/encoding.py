@@ -1,18 +1,21 @@
 """Turning texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
+from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from orderloom.llm.arrays import offsets_of
-from orderloom.llm.words import SPACED, Words, pieces
+from orderloom.llm.arrays import offsets_of, ranges
+from orderloom.llm.words import SPACED, Words
 
-# When the remembered words and their ids take more than this, the half that was met last is forgotten.
-MEMORY_BYTES = 48 * 2**20
+# A worker remembers words in a table of 64 MB, and starts afresh once their ids take 32 MB more.
+REMEMBERED_WORDS = 2**22
+REMEMBERED_IDS = 2**23
 
-_WORDS_AT_ONCE = 4096
+_ENTRY = np.dtype([("check", np.uint64), ("start", np.int32), ("count", np.int32)])
+_TEXTS_AT_ONCE = 256
 _SPACING_PROBE = " It's  a\ttest,\r\n\n42 (two) words. "
 
 
@@ -26,52 +29,56 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's number of ids. A null text has none."""
-        encoded = pa.concat_arrays([self._id_lists(piece.fill_null("")) for _, piece in pieces(texts)])
-        return encoded.flatten().to_numpy(), encoded.value_lengths().to_numpy()
+        return self._tokenize(texts.fill_null("").to_pylist())
 
-    def _id_lists(self, texts: pa.Array) -> pa.ListArray:
-        encodings = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        lists = [encoding.ids for encoding in encodings]
-        ids = np.fromiter(chain.from_iterable(lists), dtype=np.uint32)
-        return pa.ListArray.from_arrays(offsets_of(list(map(len, lists))).astype(np.int32), ids)
+    def _tokenize(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        lists = [
+            encoded.ids
+            for low in range(0, len(texts), _TEXTS_AT_ONCE)
+            for encoded in self.tokenizer.encode_batch_fast(texts[low : low + _TEXTS_AT_ONCE], add_special_tokens=False)
+        ]
+        return np.fromiter(chain.from_iterable(lists), dtype=np.uint32), np.fromiter(map(len, lists), dtype=np.int64)
 
 
 class WordEncoder(TextEncoder):
     """Gives the same ids several times faster, if the tokenizer splits at white space and drops it.
 
-    A text's ids are then those of its words, so only words that were not met before are tokenized.
+    A text's ids are then those of its words, so only words that were not met lately are tokenized.
+    One hash of a word picks its entry in a table, and 64 independent bits check that it is that word's.
     """
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
-        whole, *words = self._id_lists(pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()])).to_pylist()
-        if whole != list(chain.from_iterable(words)):
+        if not np.array_equal(self._tokenize([_SPACING_PROBE])[0], self._tokenize(_SPACING_PROBE.split())[0]):
             raise ValueError("this tokenizer encodes white space, so it cannot be applied word by word")
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        strings, counts = zip(*(_split(piece) for _, piece in pieces(texts)), strict=True)
-        numbers = self._numbers_of(strings)
-        by_word = self._ids.take(numbers)
-        if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        ids_before = by_word.offsets.to_numpy()[offsets_of(np.concatenate(counts))]
-        return by_word.flatten().to_numpy(), np.diff(ids_before)
-
-    def _numbers_of(self, strings: tuple[pa.Array, ...]) -> pa.Array:
-        """Each word's place among the remembered ones, to which the new ones are added."""
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, *strings]).dictionary_encode()
-        words = numbered.dictionary
-        new = [self._id_lists(words[low : low + _WORDS_AT_ONCE]) for low in range(known, len(words), _WORDS_AT_ONCE)]
-        self._words, self._ids = words, pa.concat_arrays([self._ids, *new])
-        return numbered.indices[known:]
-
-
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts as strings, and each text's number of words."""
-    words = Words(texts, SPACED)
-    letters = np.frombuffer(words.data, dtype=np.uint8)[~words.is_separator]
-    buffers = [None, pa.py_buffer(offsets_of(words.ends - words.starts)), pa.py_buffer(letters)]
-    return pa.Array.from_buffers(pa.large_string(), len(words.starts), buffers), words.counts
+        if self._n_ids >= REMEMBERED_IDS:
+            self._forget()
+        words = Words(texts, SPACED)
+        slots, checks = (words.hashes() % len(self._table)).view(np.int64), words.hashes(seed=1)
+        entries = self._table.take(slots)
+        unknown = np.flatnonzero(entries["check"] != checks)
+        _, firsts, same_as = np.unique(checks[unknown], return_index=True, return_inverse=True)
+        new = unknown[firsts]
+        spans = zip(words.starts[new].tolist(), words.ends[new].tolist(), strict=True)
+        new_entries = self._remember([words.data[start:end].decode() for start, end in spans], checks[new])
+        self._table[slots[new]], entries[unknown] = new_entries, new_entries[same_as]
+        ids = self._ids[ranges(entries["start"], entries["count"])]
+        return ids, np.diff(offsets_of(entries["count"])[words.firsts])
+
+    def _remember(self, words: Sequence[str], checks: np.ndarray) -> np.ndarray:
+        """Tokenize words, keep their ids, and return their entries."""
+        ids, counts = self._tokenize(words)
+        offsets = self._n_ids + offsets_of(counts)
+        self._n_ids = offsets[-1]
+        if self._n_ids > len(self._ids):
+            self._ids = np.pad(self._ids, (0, self._n_ids - len(self._ids)))
+        self._ids[offsets[0] : offsets[-1]] = ids
+        return np.rec.fromarrays([checks, offsets[:-1], counts], dtype=_ENTRY)
+
+    def _forget(self) -> None:
+        self._table = np.zeros(REMEMBERED_WORDS, dtype=_ENTRY)
+        self._ids = np.empty(REMEMBERED_IDS, dtype=np.uint32)
+        self._n_ids = 0

@@ -10,6 +10,7 @@ Each attempt of a task writes token files under names of its own, and Spark comm
 one attempt only. A lost executor can thus leave a file that no table names, but never a wrong one.
 """
 
+import os
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -36,7 +37,7 @@ from orderloom.sources.files import Location
 # A task starts another file once one has this many ids.
 FILE_IDS = 2**27
 
-_ENCODED_AT_ONCE = 2**23
+_ENCODED_AT_ONCE = 2**18
 _READ_AT_ONCE = 2**20
 _DOCUMENTS = "doc_id long, file string, offset long, n_tokens long"
 _FILES = "file string, n_ids long, ids_before long"
@@ -129,6 +130,8 @@ def _write_partition(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Write one range of the documents into files whose names sort in their order, and yield its index rows."""
+    # Spark runs a task per core already. The tokenizer's own threads would only add work and memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     storage, folder = FileSystem.from_uri(uri)
     encoded = _encoded(encoder.get(), end_id, batches)
     for number, first in enumerate(encoded):

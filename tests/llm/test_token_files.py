@@ -80,8 +80,9 @@ def test_encoding_word_by_word_gives_the_same_ids(encoders, texts):
 
 
 def test_forgetting_words_changes_nothing(encoders, monkeypatch):
-    monkeypatch.setattr(encoding, "MEMORY_BYTES", 100)
-    for seed in range(3):
+    monkeypatch.setattr(encoding, "REMEMBERED_WORDS", 64)
+    monkeypatch.setattr(encoding, "REMEMBERED_IDS", 700)
+    for seed in range(9):
         whole, by_word = (encoder.encode(pa.array([prose(300, seed, vocabulary=200)]))[0] for encoder in encoders)
         assert by_word.tolist() == whole.tolist()
 
