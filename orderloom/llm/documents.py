@@ -6,12 +6,13 @@ from typing import Generic, TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.llm.words import pieces
 from orderloom.operators.joins import join_salted
+from orderloom.session import shuffle_width
 from orderloom.sources.scratch import materialize
 
 _Value = TypeVar("_Value")
@@ -59,7 +60,12 @@ def shard_count(docs: DataFrame, shard_bytes: int, at_least: int = 1) -> int:
 
 def shard_of(count: int) -> Column:
     """A document's shard. It depends on the row alone, and spreads both copies of a text and rows of one id."""
-    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
+    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
+
+
+def grouped_evenly(rows: DataFrame, number: str) -> GroupedData:
+    """Group rows by a 32-bit number. The tasks take the numbers in turn, where hashing would give some several more."""
+    return rows.repartitionById(shuffle_width(rows.sparkSession), number).groupBy(number)
 
 
 def store(rows: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import find_sorted, offsets_of, ranges, record_lists, run_offsets
-from orderloom.llm.documents import packed, shard_count, shard_of, store, unpacked
+from orderloom.llm.documents import grouped_evenly, packed, shard_count, shard_of, store, unpacked
 from orderloom.llm.words import SPACED, Words, pieces
 from orderloom.session import shuffle_width
 
@@ -37,6 +37,7 @@ _KEY = np.dtype("<u4")
 _EXTENSION = np.dtype([("key", _KEY), ("check", "<u8"), ("doc_id", "<i8")])
 _ORIGIN = np.dtype([("check", "<u8"), ("doc_id", "<i8")])
 
+_ROUTE = "bucket int, shard int"
 _RESULTS = {
     "text": "string",
     "n_words": "long",
@@ -62,23 +63,17 @@ def dedup_substrings(docs: DataFrame, window: int = WINDOW_WORDS, shard_bytes: i
     rows = packed(docs)
     search = _AnchorSearch(window, shard_count(rows, shard_bytes, at_least=shuffle_width(docs.sparkSession)))
     rows = rows.withColumn("shard", shard_of(search.buckets))
-    shards = rows.drop("row").dropna().groupBy("shard")
+    shards = grouped_evenly(rows.drop("row").dropna(), "shard")
+
+    hashes = shards.applyInArrow(lambda shard: search.hash_runs(shard), f"{_ROUTE}, blocks binary, probes binary")
+    anchors = store(grouped_evenly(hashes, "bucket").applyInArrow(_probe_index, f"{_ROUTE}, anchors binary"))
+
+    with_anchors = shards.cogroup(grouped_evenly(anchors, "shard"))
+    extensions = with_anchors.applyInArrow(lambda shard, own: search.extend(shard, own), f"{_ROUTE}, extensions binary")
+    origins = store(grouped_evenly(extensions, "bucket").applyInArrow(_earliest_documents, "shard int, origins binary"))
 
-    anchors = store(
-        shards.applyInArrow(
-            lambda shard: search.blocks_and_probes(shard), "bucket long, shard long, blocks binary, probes binary"
-        )
-        .groupBy("bucket")
-        .applyInArrow(_probe_index, "shard long, bucket long, anchors binary")
-    )
-    origins = store(
-        shards.cogroup(anchors.groupBy("shard"))
-        .applyInArrow(lambda shard, own: search.extend(shard, own), "bucket long, shard long, extensions binary")
-        .groupBy("bucket")
-        .applyInArrow(_earliest_documents, "shard long, origins binary")
-    )
     columns = rows.select("row", *(F.lit(None).cast(kind).alias(name) for name, kind in _RESULTS.items())).schema
-    with_origins = rows.groupBy("shard").cogroup(origins.groupBy("shard"))
+    with_origins = grouped_evenly(rows, "shard").cogroup(grouped_evenly(origins, "shard"))
     return unpacked(with_origins.applyInArrow(lambda shard, own: search.cut_repeats(shard, own), columns), *_RESULTS)
 
 
@@ -93,7 +88,7 @@ class _AnchorSearch:
     def block(self) -> int:
         return (self.window + 1) // 2
 
-    def blocks_and_probes(self, shard: pa.Table) -> pa.Table:
+    def hash_runs(self, shard: pa.Table) -> pa.Table:
         """By bucket, the shard's distinct blocks, and its rolling runs, each twice at most."""
         blocks, probes = [], []
         for words, _ in _words_and_ids(shard):
@@ -104,7 +99,7 @@ class _AnchorSearch:
         buckets = _buckets_of(probes)
         return pa.table(
             {
-                "bucket": buckets,
+                "bucket": buckets.astype(np.int32),
                 "shard": pa.repeat(shard["shard"][0], len(buckets)),
                 "blocks": _pack(blocks.astype(_KEY), _bucket_offsets(blocks, buckets)),
                 "probes": _pack(probes.astype(_KEY), _bucket_offsets(probes, buckets)),
@@ -114,7 +109,7 @@ class _AnchorSearch:
     def extend(self, shard: pa.Table, anchors: pa.Table) -> pa.Table:
         """By bucket, the distinct windows around the shard's anchors, each with its earliest document here."""
         low_bits, counts = _unpack(anchors["anchors"], _KEY)
-        anchor_keys = np.sort(np.repeat(anchors["bucket"].to_numpy(), counts) << 32 | low_bits)
+        anchor_keys = np.sort(np.repeat(anchors["bucket"].to_numpy().astype(np.int64), counts) << 32 | low_bits)
         found = [self._extensions(words, doc_ids, anchor_keys) for words, doc_ids in _words_and_ids(shard)]
         keys, checks, doc_ids = map(np.concatenate, zip(*found, strict=True))
         order = np.lexsort((checks, keys))
@@ -124,7 +119,7 @@ class _AnchorSearch:
         buckets = _buckets_of(keys)
         return pa.table(
             {
-                "bucket": buckets,
+                "bucket": buckets.astype(np.int32),
                 "shard": pa.repeat(shard["shard"][0], len(buckets)),
                 "extensions": _pack(extensions, _bucket_offsets(keys, buckets)),
             }
