@@ -10,6 +10,8 @@ neighbourhood is cut into blocks, and each block of strays meets each other bloc
 That last step alone grows with the product of a neighbourhood's strays and members.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,11 +20,15 @@ from pyspark.sql import functions as F
 from orderloom.llm.arrays import offsets_of, ranges
 from orderloom.llm.documents import store
 from orderloom.operators.joins import join_salted
+from orderloom.session import shuffle_width
 
 # A block has at most about so many members, and about so many shingles in their differences.
 BLOCK_MEMBERS = 4096
 BLOCK_SHINGLES = 2**20
 
+# Where a neighbourhood would otherwise leave tasks idle, its blocks shrink as far as this share of a full one.
+_SMALLEST_BLOCK = 1 / 32
+
 
 def verified_links(candidates: DataFrame, percent: int) -> DataFrame:
     """Links of a ``source`` and a ``target`` document that connect exactly what all similar members would.
@@ -59,14 +65,19 @@ def _tiles(members: DataFrame) -> DataFrame:
     """Each member once for every block that its own has to meet. Blocks of strays have the lowest numbers."""
     is_stray = F.col("is_stray")
     load = 1 / BLOCK_MEMBERS + F.size("difference") / BLOCK_SHINGLES
+    enough_for_all_tasks = math.isqrt(shuffle_width(members.sparkSession))
+
+    def blocks_for(is_counted: Column) -> Column:
+        full = F.sum(F.when(is_counted, load).otherwise(0))
+        return F.ceil(F.greatest(full, F.least(full / _SMALLEST_BLOCK, F.lit(enough_for_all_tasks))))
+
     block_counts = members.groupBy("centre").agg(
-        F.ceil(F.sum(F.when(is_stray, load))).alias("stray_blocks"),
-        F.ceil(F.sum(F.when(is_stray, 0).otherwise(load))).alias("close_blocks"),
+        blocks_for(is_stray).alias("stray_blocks"), blocks_for(~is_stray).alias("close_blocks")
     )
     strays, close = F.col("stray_blocks"), F.col("close_blocks")
     lot = F.xxhash64("doc_id", "difference")
     return (
-        join_salted(members, store(block_counts.dropna()), "centre")
+        join_salted(members, store(block_counts.where(strays > 0)), "centre")
         .where(strays.isNotNull())
         .withColumn("block", F.when(is_stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, close)))
         .withColumn("met", F.explode(F.sequence(F.lit(0), F.when(is_stray, strays + close).otherwise(strays) - 1)))
