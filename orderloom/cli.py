@@ -10,6 +10,7 @@ from argparse import Namespace as Arguments
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from types import UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from orderloom.plans.events import encode_events
 from orderloom.plans.quality import MODEL_TESTS
 from orderloom.queries import Query, all_queries
 from orderloom.session import build_session
-from orderloom.sources.database import DatabaseTable
+from orderloom.sources.database import Database, DatabaseTable
 from orderloom.sources.dataset import with_utc_times
 from orderloom.sources.raw_store import RawStore, scan_raw
 from orderloom.sources.scratch import own_scratch
@@ -30,7 +31,6 @@ from orderloom.streaming import alerts, dashboards, order_state, routing, sessio
 from orderloom.streaming.ingest import OrderIngest
 from orderloom.streaming.job import TRIGGER_INTERVAL, StreamJob
 from orderloom.streaming.metrics import MeteredIngest
-from orderloom.streaming.replay import catch_up
 
 # Each streaming job with the tables that it needs beside the topic.
 STREAM_JOBS: dict[str, tuple[Callable[..., StreamJob], Sequence[str]]] = {
@@ -99,10 +99,7 @@ def ingest(spark: SparkSession, arguments: Arguments) -> None:
     """Stream a topic into the raw table, resuming from the checkpoint."""
     topic, address = open_topic(spark, arguments.topic), arguments.target
     target = DatabaseTable.from_settings(spark, address) if address.startswith("jdbc:") else RawStore(spark, address)
-    if arguments.metrics:
-        job = MeteredIngest(spark, arguments.checkpoint, target, topic, arguments.clock)
-    else:
-        job = OrderIngest(spark, arguments.checkpoint, target, arguments.clock)
+    job = (MeteredIngest if arguments.metrics else OrderIngest)(spark, arguments.checkpoint, target, arguments.clock)
     _run_stream(job, topic, arguments)
     logger.info("wrote %d rows", job.rows_written)
 
@@ -119,8 +116,11 @@ def stream(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def refresh_marts(spark: SparkSession, arguments: Arguments) -> None:
-    """Rebuild and replace the marts."""
-    refresh.refresh_marts(scan_raw(spark, arguments.raw), _namespace(spark, arguments), arguments.marts)
+    """Rebuild and replace the marts, and publish them to a database if one is given."""
+    target = _namespace(spark, arguments)
+    refresh.refresh_marts(scan_raw(spark, arguments.raw), target, arguments.marts)
+    if arguments.database:
+        refresh.publish_marts(target, Database.from_settings(spark, arguments.database))
 
 
 def check(spark: SparkSession, arguments: Arguments) -> int:
@@ -139,14 +139,18 @@ def run(spark: SparkSession, arguments: Arguments) -> int:
     target = _namespace(spark, arguments)
     existing = scan_raw(spark, arguments.existing) if arguments.existing else None
     topic = open_topic(spark, arguments.topic)
-    status = _report(full_run.messages_to_marts(topic, arguments.folder, target, existing, arguments.clock))
+    outcome = full_run.messages_to_marts(topic, arguments.folder, target, existing, arguments.clock, arguments.limit)
+    status = _report(outcome)
     _show(refresh.control_totals(target))
     return status
 
 
 def update_revenue(spark: SparkSession, arguments: Arguments) -> None:
     """Merge the newly ingested rows into a stored revenue mart."""
-    IncrementalRevenue(spark, arguments.mart).apply(scan_raw(spark, arguments.raw), arguments.until)
+    is_path = "/" in arguments.raw and not arguments.raw.startswith("jdbc:")
+    store = RawStore(spark, arguments.raw)
+    raw = store if is_path and not store.is_empty() else scan_raw(spark, arguments.raw)
+    IncrementalRevenue(spark, arguments.mart).apply(raw, arguments.until)
 
 
 def land(spark: SparkSession, arguments: Arguments) -> None:
@@ -181,6 +185,8 @@ def _parameters(function: Query, assignments: Sequence[str]) -> dict[str, Any]:
 
 
 def _converted(text: str, kind: Any) -> Any:
+    if get_origin(kind) is UnionType:
+        return _converted(text, get_args(kind)[0])
     if get_origin(kind) is Sequence:
         return [_converted(part, *get_args(kind)) for part in text.split(",")]
     return {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int, float: float}.get(kind, str)(text)
@@ -189,12 +195,12 @@ def _converted(text: str, kind: Any) -> Any:
 def _run_stream(job: StreamJob, topic: Topic, arguments: Arguments) -> None:
     """Drain the topic, or run until SIGINT or SIGTERM and then finish the write under way."""
     if arguments.drain:
-        catch_up(job, topic, arguments.limit)
+        job.drain(topic, arguments.limit)
         return
     asked_to_stop = threading.Event()
     for number in (signal.SIGINT, signal.SIGTERM):
         signal.signal(number, lambda *_: asked_to_stop.set())
-    running = job.start(topic.stream(arguments.limit), timedelta(seconds=arguments.every))
+    running = job.start(topic, arguments.limit, timedelta(seconds=arguments.every))
     while not running.wait(timeout=1):
         if asked_to_stop.is_set():
             running.stop()
@@ -243,6 +249,7 @@ _OPTIONS = {
     "--raw-namespace": {"default": "raw", "help": "the namespace of the typed raw table (default: %(default)s)"},
     "--warehouse": {"help": "a folder to keep namespaces in, so that runs find them without a metastore"},
     "--marts": {"nargs": "+", "choices": refresh.MARTS, "default": refresh.CORE_MARTS, "metavar": "MART"},
+    "--database": {"help": "a jdbc: address to copy the marts to"},
     "--tests": {"type": Path, "help": "a JSON file of model, column and checks in place of the 16 standard tests"},
     "--clock": {"type": datetime.fromisoformat, "help": "the time to stamp on new rows (default: now)"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the time to report on (default: now)"},
@@ -264,10 +271,10 @@ _COMMANDS = {
     "publish": (publish, ["--events", "--topic"], []),
     "ingest": (ingest, ["--topic", "--target", "--checkpoint"], ["--clock", "--metrics", *_PACE]),
     "stream": (stream, ["--topic", "--checkpoint"], ["job", "--raw", "--profiles", *_PACE]),
-    "refresh": (refresh_marts, ["--raw"], ["--marts", *_MARTS]),
+    "refresh": (refresh_marts, ["--raw"], ["--marts", "--database", *_MARTS]),
     "check": (check, ["--raw"], ["--tests", *_MARTS]),
     "monitor": (monitor, ["--raw"], ["--as-of", *_MARTS]),
-    "run": (run, ["--topic", "--folder"], ["--existing", "--clock", *_MARTS]),
+    "run": (run, ["--topic", "--folder"], ["--existing", "--clock", "--limit", *_MARTS]),
     "update-revenue": (update_revenue, ["--raw", "--mart"], ["--until"]),
     "land": (land, ["--raw", "--store"], []),
     "replay": (replay, ["--topic", "--store"], ["--clock"]),

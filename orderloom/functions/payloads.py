@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_UP_TO_A_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\dIN-])*+)([\w.+-]++)'
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 _ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 
@@ -13,21 +14,34 @@ def parse_object(value: Column, schema: StructType | MapType) -> Column:
     """Parse bytes that hold exactly one UTF-8 JSON object; anything else gives null.
 
     On its own ``from_json`` ignores whatever follows the first object. So the text is parsed as the
-    head of a list, and counts only if an end marker comes right after it.
+    head of a list, and counts only if an end marker comes right after it. The marker holds a hash of
+    the payload, so the payload cannot spell it out.
 
     The result is an array of one element, to be unpacked by a generator. Behind a generator the JSON
     is parsed once, whereas Spark would copy a projection into every later filter on a field.
     """
-    text = F.concat(F.lit("["), F.try_validate_utf8(value.cast("string")), F.lit(',{"_end":true}]'))
+    marker = F.xxhash64(value).cast("string")
+    text = F.concat(F.lit("["), F.try_validate_utf8(value.cast("string")), F.lit(',{"_end":"'), marker, F.lit('"}]'))
     if isinstance(schema, StructType):
-        schema = StructType([*schema, StructField("_end", BooleanType())])
+        schema = StructType([*schema, StructField("_end", StringType())])
 
     def head_if_alone(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & F.get(items, 1)["_end"].isNotNull(), F.get(items, 0))
+        return F.when((F.size(items) == 2) & (F.get(items, 1)["_end"] == marker), F.get(items, 0))
 
     return F.transform(F.array(F.from_json(text, ArrayType(schema), {"allowSingleQuotes": "false"})), head_if_alone)
 
 
+def with_all_digits(name: str, value: Column) -> Column:
+    """A parsed text field, with a fractional number in it spelled as in the payload.
+
+    Spark passes such a number through a double. The few fields that look like one are therefore read again,
+    from a payload in which every number stands in quotes.
+    """
+    quoted = F.regexp_replace(value.cast("string"), _UP_TO_A_NUMBER, '$1"$2"')
+    may_be_double = F.col(name).contains(".") & F.col(name).rlike(r"\A-?\d+\.\d")
+    return F.coalesce(F.when(may_be_double, F.get_json_object(quoted, f"$.{name}")), name)
+
+
 def parse_any_object(value: Column) -> Column:
     """Like :func:`parse_object` without a schema: the object is a map for :func:`object_shape` to read.
 

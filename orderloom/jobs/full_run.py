@@ -10,7 +10,6 @@ from orderloom.sources.raw_store import RawStore
 from orderloom.sources.topic import Topic
 from orderloom.sources.warehouse import Namespace
 from orderloom.streaming.ingest import OrderIngest
-from orderloom.streaming.replay import catch_up
 
 
 def messages_to_marts(
@@ -19,6 +18,7 @@ def messages_to_marts(
     target: Namespace,
     existing: DataFrame | None = None,
     clock: datetime | None = None,
+    limit: int | None = None,
 ) -> QualityOutcome:
     """Ingest the topic's new messages, rebuild the core marts from the whole raw table and test them.
 
@@ -32,7 +32,7 @@ def messages_to_marts(
         store.write_batch(existing, batch_id=0)
         seeded.touch()
 
-    catch_up(OrderIngest(spark, f"{folder}/ingest", store, clock), topic)
+    OrderIngest(spark, f"{folder}/ingest", store, clock).drain(topic, limit)
     raw = store.rows()
     refresh_marts(raw, target)
     return run_data_tests(raw, target)

@@ -1,19 +1,23 @@
 """Keeping the revenue mart current without rebuilding it."""
 
+import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.times import from_micros, instant, to_micros
+from orderloom.functions.times import Period, from_micros, instant, to_micros
 from orderloom.operators.joins import join_null_safe
 from orderloom.plans.marts import DAILY_REVENUE_KEYS, daily_revenue
 from orderloom.plans.staging import flag_successful, stage_orders
 from orderloom.sources.files import Location
-from orderloom.sources.raw_store import with_event_date
+from orderloom.sources.raw_store import RawStore, with_event_date
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import MergeTable, dates_in
+from orderloom.sources.tables import MergeTable, partitions_in
 
 _MART_SCHEMA = """
     order_date date, city string, category string, total_orders bigint, unique_customers bigint,
@@ -46,36 +50,54 @@ class IncrementalRevenue:
         marks = (map(int, name.split("_")) for name in self._loads.names())
         return max((Load(number, from_micros(until)) for number, until in marks), default=None)
 
-    def apply(self, raw: DataFrame, until: datetime | None = None) -> None:
+    def apply(self, raw: DataFrame | RawStore, until: datetime | None = None) -> None:
         """Merge in the rows ingested since the last load and before ``until``. Doing so again changes nothing.
 
         By default the load takes all rows there are. While ingestion runs, pass a time before the
-        start of the batch under way, since a row that appears behind ``until`` is not picked up.
+        start of the batch under way, since a row that appears behind ``until`` is not picked up. Of a
+        raw store, a load opens only the files that no earlier load has finished, and those of their dates.
         """
-        if until is None:
-            (newest,) = raw.select(F.unix_micros(F.max("ingested_at"))).first()
-            if newest is None:
-                return
-            until = from_micros(newest + 1)
         last = self.last_load()
-        if last and to_micros(until) <= to_micros(last.until):
+        files = raw.files() if isinstance(raw, RawStore) else set()
+        fresh = raw.read_files(files - self._finished_files(last)) if isinstance(raw, RawStore) else raw
+        if last:
+            fresh = fresh.where(F.col("ingested_at") >= instant(last.until))
+        (newest,) = fresh.select(F.unix_micros(F.max("ingested_at"))).first()
+        if until is None and newest is None:
+            return
+        end = newest + 1 if until is None else to_micros(until)
+        if last and end <= to_micros(last.until):
             return
 
-        arrived = raw.where(F.col("ingested_at") < instant(until))
-        rows = _rows_of_touched_groups(arrived, since=last.until) if last else _successful(arrived)
+        has_arrived = F.col("ingested_at") < instant(from_micros(end))
+        rows = _successful(fresh.where(has_arrived))
+        if last:
+            touched = materialize(rows.select(*DAILY_REVENUE_KEYS).distinct())
+            candidates = _successful(rows_of_dates(raw, partitions_in(touched, "order_date")).where(has_arrived))
+            rows = join_null_safe(candidates, touched, DAILY_REVENUE_KEYS, "left_semi")
         number = last.number + 1 if last else 1
-        changes = daily_revenue(rows).withColumn("last_load", F.lit(number))
-        self.table.upsert(changes, to_micros(until), DAILY_REVENUE_KEYS)
-        (self._loads / f"{number}_{to_micros(until)}").touch()
+        self.table.upsert(daily_revenue(rows).withColumn("last_load", F.lit(number)), end, DAILY_REVENUE_KEYS)
+        finished = files if newest is None or newest < end else self._finished_files(last)
+        self._file_list(number).write_text("\n".join(sorted(finished)))
+        (self._loads / f"{number}_{end}").touch()
+
+    def _finished_files(self, load: Load | None) -> set[str]:
+        return set(self._file_list(load.number).read_text().splitlines()) if load else set()
+
+    def _file_list(self, number: int) -> Location:
+        """Two lists are written in turn, so that a load that fails leaves that of the last one intact."""
+        return Location(self.table.spark, f"{self.table.path}/_finished_files_{number % 2}")
 
 
 def _successful(raw: DataFrame) -> DataFrame:
     return flag_successful(stage_orders(raw)).where("is_successful")
 
 
-def _rows_of_touched_groups(raw: DataFrame, since: datetime) -> DataFrame:
-    """All successful rows, old and new, of the groups that have one ingested at or after ``since``."""
-    new = _successful(raw.where(F.col("ingested_at") >= instant(since)))
-    touched = materialize(new.select(*DAILY_REVENUE_KEYS).distinct())
-    candidates = _successful(with_event_date(raw).where(F.col("event_date").isin(dates_in(touched, "order_date"))))
-    return join_null_safe(candidates, touched, DAILY_REVENUE_KEYS, "left_semi")
+def rows_of_dates(raw: DataFrame | RawStore, dates: Sequence[str]) -> DataFrame:
+    """The rows of some sorted event dates: a store's folders, or else ranges of time, which reach the scan."""
+    if isinstance(raw, RawStore):
+        return raw.read(only=dates)
+    days = list(map(date.fromisoformat, dates))
+    runs = [list(run) for _, run in groupby(enumerate(days), lambda day: day[1].toordinal() - day[0])]
+    in_a_run = reduce(operator.or_, (Period(run[0][1], run[-1][1]).covers("event_ts") for run in runs), F.lit(False))
+    return with_event_date(raw).where(F.col("event_date").isin(days) & in_a_run)

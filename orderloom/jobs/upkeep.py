@@ -14,7 +14,7 @@ from orderloom.schema import EVENT_FIELDS, EVENT_KEY, MESSAGE_POSITION, RAW_COLU
 from orderloom.sources.files import Location
 from orderloom.sources.raw_store import RAW_SORT_ORDER, RawStore, with_event_date
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import PartitionedTable, dates_in
+from orderloom.sources.tables import AppendTable, partitions_in
 from orderloom.sources.typed_raw_table import TypedRawTable
 from orderloom.sources.warehouse import Namespace
 
@@ -52,7 +52,7 @@ def replay_missing_events(messages: DataFrame, store: RawStore, clock: datetime
     decoded = decode_messages(messages).dropna(subset=["order_id", "event_ts"])
     firsts = first_per_group(decoded, EVENT_KEY, ["broker_ts", *MESSAGE_POSITION])
     events = materialize(with_event_date(stamp_ingestion(firsts, clock).select(*RAW_COLUMNS)))
-    stored = store.read(only=dates_in(events, "event_date")).select(*EVENT_KEY).distinct()
+    stored = store.read(only=partitions_in(events, "event_date")).select(*EVENT_KEY).distinct()
     missing = materialize(join_null_safe(events, stored, EVENT_KEY, "left_anti").select(*RAW_COLUMNS))
     # A load id that nothing has used: a replay only adds, and a repeated one finds nothing missing.
     store.write_batch(missing, batch_id=secrets.randbits(63))
@@ -68,11 +68,14 @@ def merge_copies(raw: DataFrame) -> DataFrame:
     )
 
 
-def compact(raw: DataFrame, path: str) -> PartitionedTable:
-    """Write the raw rows without their copies as a new table by event date. The path must be unused."""
+def compact(raw: DataFrame, path: str) -> AppendTable:
+    """Write the raw rows without their copies as a new table by event date. The path must be unused.
+
+    The table is a raw store with a single load, so ingestion can go on in it from its checkpoint.
+    """
     if Location(raw.sparkSession, path).names():
         raise FileExistsError(f"{path} is not empty; compaction writes a new table")
     schema = f"{RAW_SCHEMA.toDDL()}, copies bigint, event_date date"
-    table = PartitionedTable(raw.sparkSession, path, schema, ["event_date"], RAW_SORT_ORDER)
-    table.replace_partitions(with_event_date(merge_copies(raw)))
+    table = AppendTable(raw.sparkSession, path, schema, ["event_date"], RAW_SORT_ORDER)
+    table.write_batch(with_event_date(merge_copies(raw)), batch_id=0)
     return table

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from orderloom.functions.numbers import to_cents
-from orderloom.functions.payloads import finite_or_null, format_iso_time, parse_iso_time, parse_object
+from orderloom.functions.payloads import finite_or_null, format_iso_time, parse_iso_time, parse_object, with_all_digits
 from orderloom.functions.times import instant
 from orderloom.operators.ordered import first_per_group
 from orderloom.schema import EVENT_FIELDS, MESSAGE_POSITION, PAYLOAD_SCHEMA
@@ -36,7 +36,9 @@ def decode_events(messages: DataFrame, schema: StructType = PAYLOAD_SCHEMA) -> D
     JSON object gives nulls throughout.
     """
     parsed = messages.select("*", F.inline(parse_object(F.col("msg_value"), schema)))
-    return parsed.select(*messages.columns, *schema.names)
+    texts = [field.name for field in schema if field.dataType == StringType()]
+    exact = parsed.withColumns({name: with_all_digits(name, F.col("msg_value")) for name in texts})
+    return exact.select(*messages.columns, *schema.names)
 
 
 def cast_event_types(events: DataFrame) -> DataFrame:
@@ -62,6 +64,6 @@ def stamp_ingestion(events: DataFrame, now: datetime | None = None) -> DataFrame
     return events.withColumn("ingested_at", instant(now))
 
 
-def dedup_batch(decoded: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
-    """One message per key: the earliest event, then the first in the topic. Null keys count as one."""
-    return first_per_group(decoded, keys, [F.asc_nulls_last("event_ts"), *MESSAGE_POSITION])
+def dedup_batch(decoded: DataFrame, keys: Sequence[str] = ("order_id",), prefer: Sequence[Column] = ()) -> DataFrame:
+    """One message per key: by ``prefer``, then the earliest event, then the first in the topic. Null is one key."""
+    return first_per_group(decoded, keys, [*prefer, F.asc_nulls_last("event_ts"), *MESSAGE_POSITION])

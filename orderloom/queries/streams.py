@@ -7,7 +7,6 @@ from orderloom.sources.dataset import read_table
 from orderloom.sources.scratch import scratch_folder
 from orderloom.streaming import alerts, dashboards, order_state, routing, sessions
 from orderloom.streaming.job import StreamJob
-from orderloom.streaming.replay import catch_up
 
 
 def stream_dedup_within_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +72,5 @@ def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _drained(spark: SparkSession, data_dir: str, kind: type[StreamJob], **tables: DataFrame) -> DataFrame:
     job = kind(spark, scratch_folder(spark, "stream"), **tables)
-    catch_up(job, order_topic(spark, data_dir))
+    job.drain(order_topic(spark, data_dir))
     return job.result()

@@ -58,6 +58,7 @@ _EVENT_TYPES = {
 
 EVENT_SCHEMA = _struct(_EVENT_TYPES)
 EVENT_FIELDS = tuple(EVENT_SCHEMA.names)
+EVENT_DDL = ", ".join(f"{name} {data_type.simpleString()}" for name, data_type in _EVENT_TYPES.items())
 
 # What tells one status event from another, however often it is sent.
 EVENT_KEY = ("order_id", "status", "event_ts")

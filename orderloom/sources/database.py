@@ -1,100 +1,212 @@
-"""The raw table in a relational database, reached over JDBC."""
+"""The raw table and the marts in a relational database, reached over JDBC.
 
+Spark's tasks each commit on their own, so a write that fails or is repeated would leave rows behind.
+Rows therefore go to a staging table first, and one transaction then moves them into the real one.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.schema import RAW_COLUMNS, RAW_SCHEMA
+from orderloom.schema import RAW_COLUMNS, RAW_SCHEMA, TEXT_LIMITS
 from orderloom.session import configure, is_single_process
 from orderloom.sources.scratch import scratch_folder
 
 SETTINGS_PREFIX = "spark.orderloom.database"
 
 _TIME_COLUMNS = ("event_ts", "ingested_at")
+_TIME_PARTS = ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE")
+_STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
-class DatabaseTable:
-    """A table of the fourteen raw columns, without a key.
-
-    JDBC passes a zoneless ``TIMESTAMP`` through each machine's local time, which shifts values and
-    merges the hour in which clocks go back. Times are therefore stored as ``TIMESTAMP WITH TIME
-    ZONE`` in PostgreSQL, and as microseconds since the epoch in other databases.
-
-    Each task commits its own transaction, so an append is at least once: a batch or task repeated
-    after its commit lands again. Compaction removes such copies.
-    """
+class Database:
+    """A database, and how many connections may be open to it. Its tables can take the marts."""
 
     spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
-    table: str = "raw_orders"
-    credentials: dict[str, str] = field(default_factory=dict, repr=False)
+    properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession, url: str | None = None) -> "DatabaseTable":
-        """Read ``url``, ``table``, ``user``, ``password`` and ``connections`` from the session's settings.
+    def from_settings(cls, spark: SparkSession, url: str | None = None) -> "Database":
+        """Read ``url``, ``user``, ``password``, ``driver`` and ``connections`` from the session's settings.
 
         Without an address, a single-process session gets an embedded database in its scratch space.
         """
-
-        def setting(name: str) -> str | None:
-            return spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None)
-
         return cls(
             configure(spark),
-            url=url or setting("url") or _embedded_url(spark),
-            table=setting("table") or cls.table,
-            credentials={name: value for name in ("user", "password") if (value := setting(name))},
-            connections=int(setting("connections") or cls.connections),
+            url=url or _setting(spark, "url") or _embedded_url(spark),
+            properties={name: value for name in ("user", "password", "driver") if (value := _setting(spark, name))},
+            connections=int(_setting(spark, "connections") or cls.connections),
         )
 
-    def create(self) -> None:
-        """Create the table if absent."""
-        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in RAW_SCHEMA)
-        self._write(self.spark.range(0).select(*nulls), "ignore")
+    @property
+    def product(self) -> str:
+        """The kind of database, such as ``postgresql`` or ``derby``."""
+        return self.url.split(":")[1]
+
+    def reader(self) -> DataFrameReader:
+        """A reader that lacks only its table or query."""
+        # Derby keeps unlimited text as CLOB, which it cannot compare.
+        options = {"url": self.url, "fetchsize": 10_000, "pushDownPredicate": self.product != "derby"}
+        return self.spark.read.format("jdbc").options(**options, **self.properties)
+
+    def has_table(self, table: str) -> bool:
+        """Whether the table can be queried."""
+        with self.transaction() as statement:
+            try:
+                statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
+            except Py4JJavaError:
+                statement.getConnection().rollback()
+                return False
+            return True
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Give a table new content in one transaction, creating it if absent. Readers never see it half filled."""
+        self._write(rows.limit(0), table, "ignore")
+        with self.staged(rows, rows.count()) as staging, self.transaction() as statement:
+            statement.execute(f"DELETE FROM {table}")
+            statement.execute(f"INSERT INTO {table} SELECT * FROM {staging}")
+
+    @contextmanager
+    def staged(self, rows: DataFrame, count: int) -> Iterator[str]:
+        """The name of a new table that holds the ``count`` rows until the block ends."""
+        table = f"staged_{uuid.uuid4().hex}"
+        try:
+            for _ in range(_STAGING_ATTEMPTS):
+                # Repartitioned, so that only the inserts are limited to the connections, and not the work before.
+                self._write(rows.repartition(self.connections), table, "overwrite")
+                # A task that was run again after its commit has left too many rows.
+                if self.number(f"SELECT COUNT(*) FROM {table}") == count:
+                    yield table
+                    return
+            raise OSError(f"could not stage exactly {count} rows in {_STAGING_ATTEMPTS} attempts")
+        finally:
+            if self.has_table(table):
+                with self.transaction() as statement:
+                    statement.execute(f"DROP TABLE {table}")
+
+    def number(self, query: str) -> int:
+        """The result of a query that returns one whole number."""
+        with self.transaction() as statement, closing(statement.executeQuery(query)) as result:
+            result.next()
+            return result.getLong(1)
+
+    @contextmanager
+    def transaction(self) -> Iterator[JavaObject]:
+        """A JDBC statement whose work is committed if the block ends well, and undone otherwise."""
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            if name == "driver":
+                jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(value)
+            else:
+                properties.setProperty(name, value)
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement()
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        rows.write.jdbc(self.url, table, mode, {"batchsize": "10000", **self.properties})
+
 
-    def append(self, rows: DataFrame) -> None:
-        """Append raw rows. An empty batch does not touch the database."""
-        if not rows.isEmpty():
-            self._write(rows, "append")
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A typed table of the fourteen raw columns, without a key. ``ingested_at`` defaults to the current time.
+
+    With ``limit_text``, the text columns have the lengths of ``TEXT_LIMITS``, and a batch with a longer
+    text fails as a whole. Times are ``TIMESTAMP WITH TIME ZONE`` in PostgreSQL, and elsewhere a
+    ``TIMESTAMP`` in UTC. JDBC would pass the latter through each machine's local time, which shifts
+    values, so it travels as text and numbers instead.
+    """
+
+    database: Database
+    table: str = "raw_orders"
+    limit_text: bool = False
+
+    @classmethod
+    def from_settings(cls, spark: SparkSession, url: str | None = None) -> "DatabaseTable":
+        """Read the database, and ``table`` and ``limitText``, from the session's settings."""
+        table, limit_text = _setting(spark, "table") or cls.table, _setting(spark, "limitText") == "true"
+        return cls(Database.from_settings(spark, url), table, limit_text)
+
+    def create(self) -> None:
+        """Create the table, and the one that lists its batches, if absent."""
+        if not self.database.has_table(self.table):
+            types = self._types | {"ingested_at": f"{self._types['ingested_at']} DEFAULT CURRENT_TIMESTAMP"}
+            columns = ", ".join(f'"{name}" {kind}' for name, kind in types.items())
+            with self.database.transaction() as statement:
+                statement.execute(f"CREATE TABLE {self.table} ({columns})")
+        if not self.database.has_table(self._batches):
+            with self.database.transaction() as statement:
+                statement.execute(f"CREATE TABLE {self._batches} (batch_id BIGINT PRIMARY KEY)")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Append one batch of the ingest job. The table does not keep the batch's id."""
-        self.append(rows)
+        """Append raw rows, all or none, together with the batch's id. An empty or a known batch adds nothing."""
+        count = rows.count()
+        if not count or self.database.number(f"SELECT COUNT(*) FROM {self._batches} WHERE batch_id = {batch_id:d}"):
+            return
+        values = {name: f'"{name}"' for name in RAW_COLUMNS}
+        if not self._has_zoned_times:
+            rows = rows.withColumns({name: F.date_format(name, "yyyy-MM-dd HH:mm:ss.SSSSSS") for name in _TIME_COLUMNS})
+            values |= {name: f'TIMESTAMP(CAST("{name}" AS VARCHAR(26)))' for name in _TIME_COLUMNS}
+        columns = ", ".join(f'"{name}"' for name in values)
+        insert = f"INSERT INTO {self.table} ({columns}) SELECT {', '.join(values.values())}"
+        with self.database.staged(rows.select(*values), count) as staging, self.database.transaction() as statement:
+            statement.execute(f"INSERT INTO {self._batches} VALUES ({batch_id:d})")
+            statement.execute(f"{insert} FROM {staging}")
 
     def read(self) -> DataFrame:
-        """The stored rows, fetched over parallel connections by ranges of ``ingested_at``."""
-        bounds = f'SELECT MIN("ingested_at") AS oldest, MAX("ingested_at") AS newest FROM {self.table}'
-        found = self._reader().option("query", bounds).load()
-        oldest, newest = found.select(*(F.col(name).cast("string") for name in found.columns)).first()
-        reader = self._reader().option("dbtable", self.table)
-        if oldest is not None:
-            reader = reader.options(
-                partitionColumn="ingested_at", lowerBound=oldest, upperBound=newest, numPartitions=self.connections
-            )
-        rows = reader.load()
+        """The stored rows, fetched over parallel connections by the minute of ``ingested_at``."""
+        if self._has_zoned_times:
+            fetched, minute = [], 'CAST(EXTRACT(MINUTE FROM "ingested_at") AS INTEGER)'
+        else:
+            fetched = [f'{part}("{name}") AS "{name}_{part}"' for name in _TIME_COLUMNS for part in _TIME_PARTS]
+            fetched += [f'CAST("{name}" AS VARCHAR(29)) AS "{name}_text"' for name in _TIME_COLUMNS]
+            minute = 'MINUTE("ingested_at")'
+        columns = ", ".join(["stored.*", *fetched, f'{minute} AS "part"'])
+        reader = self.database.reader().option("dbtable", f"(SELECT {columns} FROM {self.table} stored) fetched")
+        reader = reader.option("numPartitions", self.database.connections)
+        rows = reader.load(partitionColumn="part", lowerBound=0, upperBound=60)
         if not self._has_zoned_times:
-            rows = rows.withColumns({name: F.timestamp_micros(name) for name in _TIME_COLUMNS})
-        return rows.select(*RAW_COLUMNS)
+            rows = rows.withColumns({name: _time_from_parts(name) for name in _TIME_COLUMNS})
+        return rows.select(*(F.col(column.name).cast(column.dataType) for column in RAW_SCHEMA))
+
+    @property
+    def _batches(self) -> str:
+        return f"{self.table}_batches"
 
     @property
     def _has_zoned_times(self) -> bool:
-        return self.url.startswith("jdbc:postgresql:")
+        return self.database.product == "postgresql"
 
-    def _reader(self) -> DataFrameReader:
-        # Derby keeps text as CLOB, which it cannot compare.
-        can_filter = not self.url.startswith("jdbc:derby:")
-        reader = self.spark.read.format("jdbc")
-        return reader.options(url=self.url, fetchsize=10_000, pushDownPredicate=can_filter, **self.credentials)
+    @property
+    def _types(self) -> dict[str, str]:
+        any_text = "CLOB" if self.database.product == "derby" else "TEXT"
+        texts = {name: f"VARCHAR({limit})" if self.limit_text else any_text for name, limit in TEXT_LIMITS.items()}
+        times = dict.fromkeys(_TIME_COLUMNS, "TIMESTAMP WITH TIME ZONE" if self._has_zoned_times else "TIMESTAMP")
+        return {column.name: column.dataType.simpleString() for column in RAW_SCHEMA} | texts | times
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        if not self._has_zoned_times:
-            rows = rows.withColumns({name: F.unix_micros(name) for name in _TIME_COLUMNS})
-        options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.credentials}
-        rows.select(*RAW_COLUMNS).write.jdbc(self.url, self.table, mode, options)
+
+def _time_from_parts(name: str) -> Column:
+    seconds = F.substring_index(f"{name}_text", ":", -1).cast("decimal(8,6)")
+    return F.make_timestamp(*(F.col(f"{name}_{part}") for part in _TIME_PARTS), seconds)
+
+
+def _setting(spark: SparkSession, name: str) -> str | None:
+    return spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None)
 
 
 def _embedded_url(spark: SparkSession) -> str:

@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -40,6 +42,16 @@ class Location:
         """Create an empty marker file. Its name is its content, so it is never half written."""
         self._fs.create(self._path).close()
 
+    def write_text(self, text: str) -> None:
+        """Write a small file. It can be half written after a crash, so confirm it with a marker."""
+        with closing(self._fs.create(self._path)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def rename(self, target: "Location") -> None:
         """Give the file another name on the same file system."""
         if not self._fs.rename(self._path, target._path):

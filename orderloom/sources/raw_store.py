@@ -1,7 +1,8 @@
 """The raw table: every order event as it landed, in folders by event date and load."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from orderloom.schema import RAW_COLUMNS, RAW_SCHEMA
 from orderloom.session import configure
 from orderloom.sources.database import DatabaseTable
 from orderloom.sources.dataset import with_utc_times
-from orderloom.sources.tables import AppendTable
+from orderloom.sources.tables import AppendTable, no_rows
 
 RAW_SORT_ORDER = ("status", "city", "event_ts")
 
@@ -35,6 +36,14 @@ class RawStore(AppendTable):
         """Add one load of raw rows."""
         super().write_batch(with_event_date(rows.select(*RAW_COLUMNS)), batch_id)
 
+    def files(self) -> set[str]:
+        """The paths of the store's files. None of them ever changes: a load that is replaced gets new ones."""
+        return set(map(unquote, self.read().inputFiles()))
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some of the store's files, without the folder columns."""
+        return self.spark.read.schema(RAW_SCHEMA).parquet(*files) if files else no_rows(self.spark, RAW_SCHEMA)
+
     def rows(self) -> DataFrame:
         """The stored rows without the folder columns."""
         return self.read().select(*RAW_COLUMNS)

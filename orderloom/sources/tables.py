@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.functions.numbers import as_column
 from orderloom.operators.joins import join_null_safe
 from orderloom.session import configure
 from orderloom.sources.files import Location
@@ -35,7 +36,7 @@ class PartitionedTable:
 
     def is_empty(self) -> bool:
         """Whether no partition has been written yet."""
-        return not self._stored_values()
+        return not self.partitions()
 
     def read(self, only: Collection[str] | None = None) -> DataFrame:
         """The rows stored at this moment; none before the first write.
@@ -43,10 +44,9 @@ class PartitionedTable:
         ``only`` names values of the first partition column. Other folders are then not even listed,
         which a filter would not prevent.
         """
-        values = [value for value in self._stored_values() if only is None or value in only]
+        values = [value for value in self.partitions() if only is None or value in only]
         if not values:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         folders = [self.path] if only is None else [f"{self.path}/{self.partition_by[0]}={value}" for value in values]
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
@@ -57,7 +57,8 @@ class PartitionedTable:
         writer = laid_out.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
 
-    def _stored_values(self) -> list[str]:
+    def partitions(self) -> list[str]:
+        """The stored values of the first partition column, as text."""
         prefix = f"{self.partition_by[0]}="
         names = Location(self.spark, self.path).names()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
@@ -94,7 +95,7 @@ class AppendTable(PartitionedTable):
 
 
 class MergeTable(PartitionedTable):
-    """A table whose rows are updated by rewriting just the date partitions that a batch touches.
+    """A table whose rows are updated by rewriting just the partitions that a batch touches.
 
     The new content of those partitions is written to a side folder first and then copied in. If the
     application dies while copying, the next merge finishes the copy, and the newest batch is never
@@ -102,10 +103,10 @@ class MergeTable(PartitionedTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, date_column: str, sort_by: Sequence[str] = ()
+        self, spark: SparkSession, path: str, schema: str, divided_by: str, sort_by: Sequence[str] = ()
     ) -> None:
-        super().__init__(spark, path, schema, [date_column], sort_by)
-        self.date_column = date_column
+        super().__init__(spark, path, schema, [divided_by], sort_by)
+        self.divided_by = divided_by
         self._side_path = f"{path}/_merge/rows"
 
     def upsert(self, changes: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
@@ -121,7 +122,7 @@ class MergeTable(PartitionedTable):
 
         The ``running`` columns are totals already, which never fall: of these the higher value stands.
         """
-        groups = [self.date_column, *keys]
+        groups = [self.divided_by, *keys]
         measures = [name for name in self.schema.names if name not in groups]
         totals = [(F.max(name) if name in running else F.sum(name)).alias(name) for name in measures]
 
@@ -135,13 +136,19 @@ class MergeTable(PartitionedTable):
         side = Location(self.spark, self._side_path)
         for name in side.names():
             if name.startswith("_staged_"):
-                self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._side_path))
+                self.replace_partitions(self._staged_rows())
+                for value in (side / "_emptied").read_text().split():
+                    emptied = no_rows(self.spark, self.schema).drop(self.divided_by)
+                    emptied.write.parquet(f"{self.path}/{self.divided_by}={value}", mode="overwrite")
                 (side / name).rename(side / name.replace("_staged_", "_applied_"))
 
-    def _merge(self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the dates that occur in the changes by ``combine`` of their stored rows.
+    def _merge(
+        self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame], removes: bool = False
+    ) -> None:
+        """Replace the partitions that occur in the changes by ``combine`` of their stored rows.
 
         The changes are computed in full exactly once, also for a repeated batch, as a stateful stream requires.
+        A merge that ``removes`` rows may leave a partition without any.
         """
         self.recover()
         side = Location(self.spark, self._side_path)
@@ -152,15 +159,60 @@ class MergeTable(PartitionedTable):
             self.replace_partitions(changes)
             return
         with cached(changes):
-            dates = dates_in(changes, self.date_column)
-            if not dates or (side / f"_applied_{batch_id}").exists():
+            touched = partitions_in(changes, self.divided_by)
+            if not touched or (side / f"_applied_{batch_id}").exists():
                 return
-            self._conform(combine(self.read(only=dates))).write.parquet(self._side_path, mode="overwrite")
+            self._conform(combine(self.read(only=touched))).write.parquet(self._side_path, mode="overwrite")
+        filled = partitions_in(self._staged_rows(), self.divided_by) if removes else touched
+        (side / "_emptied").write_text(" ".join(set(touched) - set(filled)))
         (side / f"_staged_{batch_id}").touch()
         self.recover()
 
+    def _staged_rows(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._side_path)
+
+
+class RevisableTable(MergeTable):
+    """A table that grows by numbered batches, of which one may now and then withdraw rows of earlier ones."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        super().__init__(spark, path, f"{schema}, batch_id bigint", "batch_id")
+
+    def read_before(self, batch_id: int) -> DataFrame:
+        """The rows of the earlier batches."""
+        self.recover()
+        return self.read().where(F.col("batch_id") < batch_id)
+
+    def write_batch(self, rows: DataFrame, batch_id: int, withdrawn: DataFrame | None = None) -> None:
+        """Add one batch, and remove the ``withdrawn`` rows of :meth:`read_before`. Doing so again changes nothing."""
+        added = self._conform(rows.withColumn("batch_id", F.lit(batch_id)))
+        if withdrawn is None:
+            self.replace_partitions(added)
+            return
+        changes, is_added = added.unionByName(withdrawn), F.col("batch_id") == batch_id
+
+        def combine(stored: DataFrame) -> DataFrame:
+            return stored.exceptAll(changes.where(~is_added)).union(changes.where(is_added))
+
+        self._merge(changes, batch_id, combine, removes=True)
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """A batch goes to a single folder, and is written by the tasks that hold it."""
+        return rows
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    columns = schema if isinstance(schema, str) else schema.toDDL()
+    return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS STRUCT<{columns}>) AS blank) LIMIT 0")
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """The partition of a table that is divided by the hash of a key, so that a few keys lead to a few folders."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
 
-def dates_in(rows: DataFrame, date_column: str) -> list[str]:
-    """The dates that occur in the rows, as text. Their number follows the calendar, not the data's size."""
-    dates = rows.select(date_column).dropna().distinct().select(F.col(date_column).cast("string"))
-    return sorted(text for (text,) in dates.collect())
+def partitions_in(rows: DataFrame, column: Column | str) -> list[str]:
+    """The values of a partition column that occur in the rows, as text. They are as few as the folders."""
+    values = rows.select(as_column(column).cast("string")).dropna().distinct()
+    return sorted(text for (text,) in values.collect())

@@ -2,20 +2,19 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.times import from_micros, instant, slot_number
+from orderloom.functions.times import slot_number
 from orderloom.operators.joins import join_salted
 from orderloom.plans.events import decode_messages
-from orderloom.plans.staging import filter_valid_orders, is_valid
+from orderloom.plans.staging import filter_valid_orders
 from orderloom.schema import MESSAGE_POSITION
-from orderloom.sources.files import Location
 from orderloom.sources.scratch import cached
-from orderloom.sources.tables import AppendTable
-from orderloom.streaming.carryover import Carryover
-from orderloom.streaming.events import BROKER_DISORDER, ON_TIME_TOLERANCE, is_on_time
+from orderloom.sources.tables import AppendTable, PartitionedTable, bucket_of, partitions_in
 from orderloom.streaming.job import StreamJob
+from orderloom.streaming.seeding import seed_once
+from orderloom.streaming.settling import WindowedJob
 
 ANSWER_TIME = timedelta(minutes=30)
 
@@ -24,16 +23,21 @@ class HighValueAlerts(StreamJob):
     """Alert on every high-value placement, with the customer's membership and highest earlier amount.
 
     The customers are summarised once, when the job first starts, and the stream does not update them.
+    They are stored in buckets by their id, and a batch reads only the buckets of its own customers.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, profiles: DataFrame, raw: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, profiles: DataFrame, raw: DataFrame, buckets: int | None = None
+    ) -> None:
         super().__init__(spark, folder)
         columns = """
             msg_partition bigint, msg_offset bigint, order_id string, user_id string, amount decimal(10,2),
             membership string, previous_max_amount decimal(10,2), is_personal_record boolean
         """
         self.alerts = AppendTable(spark, f"{folder}/alerts", columns)
-        self._customers = self._summarise_once(profiles, raw)
+        summary = "user_id string, membership string, previous_max_amount decimal(10,2), bucket bigint"
+        self.customers = PartitionedTable(spark, f"{folder}/customers", summary, ["bucket"], ["user_id"])
+        self._buckets = seed_once(self.customers, lambda count: _customer_summary(profiles, raw, count), buckets)
 
     def plan(self, messages: DataFrame) -> DataFrame:
         large = filter_valid_orders(decode_messages(messages), ["placed"]).where("is_high_value")
@@ -43,8 +47,9 @@ class HighValueAlerts(StreamJob):
         with cached(rows):
             if not rows.count():
                 return
-            # Narrowing the customers to the batch's first spares shuffling all of them for every batch.
-            customers = self._customers.join(rows.select("user_id").distinct(), "user_id", "left_semi")
+            stored = self.customers.read(only=partitions_in(rows, bucket_of("user_id", self._buckets)))
+            # Narrowing the customers to the batch's first spares shuffling their whole buckets.
+            customers = stored.join(rows.select("user_id").distinct(), "user_id", "left_semi")
             alerts = join_salted(rows, customers, "user_id")
             is_record = F.col("amount") > F.col("previous_max_amount")
             self.alerts.write_batch(alerts.withColumn("is_personal_record", is_record), batch_id)
@@ -52,75 +57,29 @@ class HighValueAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self.alerts.read().drop("batch_id")
 
-    def _summarise_once(self, profiles: DataFrame, raw: DataFrame) -> DataFrame:
-        highest = filter_valid_orders(raw).groupBy("user_id").agg(F.max("amount").alias("previous_max_amount"))
-        customers = profiles.select("user_id", "membership").join(highest, "user_id", "full")
-        path = f"{self.folder}/customers"
-        done = Location(self.spark, path) / "_complete"
-        if not done.exists():
-            customers.write.parquet(path, mode="overwrite")
-            done.touch()
-        return self.spark.read.schema(customers.schema).parquet(path)
 
-
-class UnconfirmedOrders(StreamJob):
+class UnconfirmedOrders(WindowedJob):
     """Alert on each placement that no other status of its order follows within 30 minutes.
 
-    The job's clock is the newest time of sending that it has seen. An alert is appended once that is
-    so far past the deadline that no on-time answer can still be under way. Only the events that
-    unsettled placements can depend on are carried from batch to batch.
+    An alert is appended once every message that can hold an on-time answer has been read, however far
+    a partition lags. Only the events that unsettled placements can depend on are held.
     """
 
-    needs_order = True
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.alerts = AppendTable(
-            spark, f"{folder}/alerts", "order_id string, placed_at timestamp, deadline timestamp, amount decimal(10,2)"
-        )
-        self._waiting = Carryover(
-            spark,
-            f"{folder}/waiting",
-            "order_id string, event_ts timestamp, is_placement boolean, amount decimal(10,2), clock timestamp",
-        )
-
-    def plan(self, messages: DataFrame) -> DataFrame:
-        # The other messages stay, without an order and a time, because they too move the clock.
-        counts = is_valid() & is_on_time()
-        return decode_messages(messages).select(
-            *(F.when(counts, F.col(name)).alias(name) for name in ("order_id", "event_ts")),
-            (F.col("status") == "placed").alias("is_placement"),
-            "amount",
-            F.col("broker_ts").alias("clock"),
-        )
+    fields = ("order_id", "event_ts", "status", "amount")
+    columns = "order_id string, placed_at timestamp, deadline timestamp, amount decimal(10,2)"
+    held_columns = "order_id string, event_ts timestamp, is_placement boolean, amount decimal(10,2)"
+    key, time, ahead, wait_out = "order_id", "placed_at", ANSWER_TIME, True
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        waiting = self._waiting.rows_before(batch_id)
-        heard = rows if waiting is None else rows.unionByName(waiting)
-        distinct = heard.groupBy("order_id", "event_ts", "is_placement").agg(
-            F.max("amount").alias("amount"), F.max("clock").alias("clock")
-        )
-        is_settled = _deadline_passed_by(ON_TIME_TOLERANCE + BROKER_DISORDER)
-        with cached(distinct):
-            (clock,) = distinct.select(F.unix_micros(F.max("clock"))).first()
-            if clock is None:
-                return
-            events = distinct.dropna(subset="order_id").withColumn("clock", instant(from_micros(clock)))
-            self.alerts.write_batch(unanswered_placements(events, is_settled), batch_id)
-            self._waiting.save(batch_id, events.where(~is_settled))
+    def events(self, on_time: DataFrame) -> DataFrame:
+        is_placement = (F.col("status") == "placed").alias("is_placement")
+        return filter_valid_orders(on_time).select("order_id", "event_ts", is_placement, "amount")
 
-    def result(self) -> DataFrame:
-        """The appended alerts, and those held back only in case the topic delivers out of order."""
-        next_batch = 0 if (committed := self.last_committed_batch()) is None else committed + 1
-        appended = self.alerts.read().where(F.col("batch_id") < next_batch).drop("batch_id")
-        waiting = self._waiting.rows_before(next_batch)
-        if waiting is None:
-            return appended
-        return appended.unionByName(unanswered_placements(waiting, _deadline_passed_by(ON_TIME_TOLERANCE)))
+    def rows(self, events: DataFrame) -> DataFrame:
+        return unanswered_placements(events)
 
 
-def unanswered_placements(events: DataFrame, is_due: Column) -> DataFrame:
-    """The due placements among distinct events that got no answer by their deadline.
+def unanswered_placements(events: DataFrame) -> DataFrame:
+    """The placements that got no answer by their deadline, each with its highest amount.
 
     Time is cut into slots as long as the wait. An answer then lies in the placement's slot or the
     next, and two times per order and slot decide the matter, however many events the order has.
@@ -138,7 +97,9 @@ def unanswered_placements(events: DataFrame, is_due: Column) -> DataFrame:
     deadline = F.col("event_ts") + F.lit(ANSWER_TIME)
     is_answered = (F.col("last_in_slot") >= F.col("event_ts")) | (F.col("first_in_next") <= deadline)
     return (
-        events.where(F.col("is_placement") & is_due)
+        events.where("is_placement")
+        .groupBy("order_id", "event_ts")
+        .agg(F.max("amount").alias("amount"))
         .withColumn("slot", slot)
         .join(answers, ["order_id", "slot"], "left")
         .where(~is_answered.eqNullSafe(True))
@@ -146,5 +107,7 @@ def unanswered_placements(events: DataFrame, is_due: Column) -> DataFrame:
     )
 
 
-def _deadline_passed_by(margin: timedelta) -> Column:
-    return F.col("event_ts") + F.lit(ANSWER_TIME + margin) < F.col("clock")
+def _customer_summary(profiles: DataFrame, raw: DataFrame, buckets: int) -> DataFrame:
+    highest = filter_valid_orders(raw).groupBy("user_id").agg(F.max("amount").alias("previous_max_amount"))
+    customers = profiles.select("user_id", "membership").join(highest, "user_id", "full")
+    return customers.withColumn("bucket", bucket_of("user_id", buckets))

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import count_or_zero
 from orderloom.functions.sketches import distinct_sketch
+from orderloom.functions.times import slot_number
 from orderloom.operators.ordered import top_per_group
 from orderloom.plans.events import decode_messages
 from orderloom.plans.staging import filter_valid_orders, is_successful, stage_events
-from orderloom.schema import EVENT_FIELDS
+from orderloom.schema import EVENT_DDL, EVENT_FIELDS
 from orderloom.sources.scratch import cached
-from orderloom.sources.tables import MergeTable, dates_in
-from orderloom.streaming.events import first_sightings, is_first_sighting, on_time_events, with_batch_time
+from orderloom.sources.tables import MergeTable, partitions_in
+from orderloom.streaming.events import first_sightings, is_first_sighting, with_batch_time
 from orderloom.streaming.job import StreamJob
+from orderloom.streaming.settling import WindowedJob
 
 
 class Dashboard(StreamJob):
@@ -66,31 +68,24 @@ class DailyRevenue(Dashboard):
         self.table.add(changes, batch_id, keys=["order_date", "city"], running=running)
 
 
-class RevenueWindows(Dashboard):
+class RevenueWindows(WindowedJob):
     """Revenue per category in five-minute windows of event time, without resent or late events.
 
-    An event is remembered only for as long as an on-time copy of it can still arrive.
+    A window is appended, and its events are forgotten, once no unread on-time message can reach it.
     """
 
-    needs_order = True
     columns = "window_start timestamp, category string, event_count bigint, revenue decimal(20,2), units bigint"
+    held_columns = f"window_start timestamp, {EVENT_DDL}"
+    key, time, ahead = "window_start", "window_start", timedelta(minutes=5)
 
-    def plan(self, messages: DataFrame) -> DataFrame:
-        successful = filter_valid_orders(decode_messages(messages)).where(is_successful())
-        distinct = first_sightings(on_time_events(successful), EVENT_FIELDS)
-        return distinct.select("event_ts", F.trim("category").alias("category"), "amount", "quantity")
+    def events(self, on_time: DataFrame) -> DataFrame:
+        start = F.timestamp_seconds(slot_number("event_ts", self.ahead) * self.ahead.seconds)
+        return filter_valid_orders(on_time).where(is_successful()).select(start.alias("window_start"), *EVENT_FIELDS)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        increments = (
-            rows.withColumn("window_start", F.window("event_ts", "5 minutes").start)
-            .groupBy(F.to_date("window_start").alias("day"), "window_start", "category")
-            .agg(
-                F.count("*").alias("event_count"),
-                F.sum("amount").alias("revenue"),
-                F.sum("quantity").alias("units"),
-            )
+    def rows(self, events: DataFrame) -> DataFrame:
+        return events.groupBy("window_start", F.trim("category").alias("category")).agg(
+            F.count("*").alias("event_count"), F.sum("amount").alias("revenue"), F.sum("quantity").alias("units")
         )
-        self.table.add(increments, batch_id, keys=["window_start", "category"])
 
 
 class ArrivalRate(Dashboard):
@@ -156,7 +151,7 @@ class TrendingProducts(Dashboard):
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         with cached(rows.groupBy(*rows.columns).agg(F.count("*").alias("order_count"))) as increments:
-            days = dates_in(increments, "day")
+            days = partitions_in(increments, "day")
             self.counts.add(increments, batch_id, keys=["hour_start", "product_id"])
             hours = increments.select("hour_start").distinct()
             changed = self.counts.read(only=days).join(hours, "hour_start", "left_semi")

@@ -3,42 +3,28 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.times import micros_between, to_micros
+from orderloom.functions.times import micros_between, slot_number, to_micros
 from orderloom.schema import EVENT_FIELDS, MESSAGE_POSITION
 
 # How far an event's time may be from its message's time of sending for the message to be on time.
 ON_TIME_TOLERANCE = timedelta(minutes=10)
 
-# How far a message may arrive behind one that was sent after it, within and across partitions.
-# The jobs that forget old state are exact up to this much disorder.
-BROKER_DISORDER = timedelta(minutes=10)
-
 
 def is_on_time() -> Column:
     """Whether the event time is within the tolerance of the time of sending, either way."""
     return F.abs(micros_between("event_ts", "broker_ts")) <= to_micros(ON_TIME_TOLERANCE)
 
 
-def interval(span: timedelta) -> str:
-    """A span in the words of Spark's window and watermark functions."""
-    return f"{to_micros(span)} microseconds"
-
-
 def with_event_watermark(stream: DataFrame, delay: timedelta = ON_TIME_TOLERANCE) -> DataFrame:
-    """Let stateful steps forget event times that lie further than the delay behind the newest one."""
-    return stream.withWatermark("event_ts", interval(delay))
-
-
-def on_time_events(decoded: DataFrame) -> DataFrame:
-    """The on-time messages, under a watermark that none of them can fall behind.
+    """Let Spark's stateful steps forget event times that lie further than the delay behind the newest one.
 
-    Lateness is judged per message, so it does not depend on how the stream is cut, and a clock that
-    says 2037 cannot drag the watermark along. The delay covers a fast clock followed by a slow one.
+    They then also drop the rows of a partition that lags by more. Where that matters, build on
+    :class:`~orderloom.streaming.frontier.FrontierJob` instead.
     """
-    return with_event_watermark(decoded.where(is_on_time()), 2 * ON_TIME_TOLERANCE + BROKER_DISORDER)
+    return stream.withWatermark("event_ts", f"{to_micros(delay)} microseconds")
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
@@ -51,29 +37,29 @@ def is_first_sighting() -> Column:
     return F.min("_batch_time") == F.max("_batch_time")
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], payload: Sequence[str] = ()) -> DataFrame:
-    """One row per key, in the batch in which the key first occurs. Needs the update output mode.
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key once, in the batch in which it first occurs. Needs the update output mode.
 
     This does the work of ``dropDuplicates``, but as an aggregation: copies are merged in the tasks
-    that read them, so a storm of resends does not pile up behind one key's shuffle partition. A
-    watermarked key column lets the state be forgotten.
+    that read them, so a storm of resends does not pile up behind one key's shuffle partition.
     """
-    lowest_payload = [F.min(F.struct(*payload)).alias("_payload")] if payload else []
-    seen = with_batch_time(stream).groupBy(*keys).agg(is_first_sighting().alias("_is_new"), *lowest_payload)
-    return seen.where("_is_new").select(*keys, *(f"_payload.{name}" for name in payload))
+    seen = with_batch_time(stream).groupBy(*keys).agg(is_first_sighting().alias("_is_new"))
+    return seen.where("_is_new").select(*keys)
 
 
 def dedup_within_watermark(
     decoded: DataFrame, keys: Sequence[str] = ("order_id",), within: timedelta = ON_TIME_TOLERANCE
 ) -> DataFrame:
-    """The ``first`` event of each run of on-time messages that share the keys and follow each other closely.
+    """The events that no other with the same keys precedes by ``within`` or less. Ties go by place in the topic.
 
-    A run is a session window: it is emitted, and forgotten, once no message can extend it. Unlike
-    ``dropDuplicatesWithinWatermark``, the survivor is the earliest event and not the first to arrive.
+    Unlike ``dropDuplicatesWithinWatermark``, this keeps the earliest event and not the first to arrive.
+    Only the first of each slot of that length can stay, which bounds what is sorted for a hot key. The
+    job :class:`~orderloom.streaming.sessions.WatermarkDedup` applies it across the batches of a stream.
     """
     others = (name for name in EVENT_FIELDS if name != "event_ts")
-    return (
-        on_time_events(decoded.dropna(subset=list(keys)))
-        .groupBy(*keys, F.session_window("event_ts", interval(within)))
-        .agg(F.min(F.struct("event_ts", *MESSAGE_POSITION, *others)).alias("first"))
+    slots = decoded.groupBy(*keys, slot_number("event_ts", within).alias("slot")).agg(
+        F.min(F.struct("event_ts", *MESSAGE_POSITION, *others)).alias("first"), F.max("event_ts").alias("last")
     )
+    repeats_until = F.lag("last").over(Window.partitionBy(*keys).orderBy("slot")) + F.lit(within)
+    judged = slots.withColumn("is_repeat", (F.col("first.event_ts") <= repeats_until).eqNullSafe(True))
+    return judged.where(~F.col("is_repeat")).select(*(f"first.{name}" for name in EVENT_FIELDS))

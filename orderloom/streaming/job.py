@@ -1,7 +1,9 @@
 """What all streaming jobs share: starting, draining, handing over batches, and stopping gracefully."""
 
 import logging
+import math
 import threading
+import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.session import configure, shuffle_width
 from orderloom.sources.files import Location
+from orderloom.sources.topic import Topic
 
 TRIGGER_INTERVAL = timedelta(seconds=30)
 
@@ -25,8 +28,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in the state would cost an extra lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A busy key's events are merged into sessions before they are shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # A starting job changes the session's settings for a moment, so jobs start one at a time.
@@ -44,9 +45,6 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    # Whether the job forgets old state, and so needs messages in roughly the order of their sending.
-    needs_order = False
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = configure(spark)
         self.folder = folder
@@ -68,13 +66,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has produced so far."""
 
-    def start(self, messages: DataFrame, every: timedelta | None = TRIGGER_INTERVAL) -> "RunningJob":
-        """Run a batch at every interval or, without one, work through what is there and stop."""
-        return RunningJob(self, messages, every)
+    def flush(self) -> None:
+        """Store what is held back for messages that have not come. Called when the job ends or falls idle."""
+
+    def start(self, topic: Topic, limit: int | None = None, every: timedelta | None = TRIGGER_INTERVAL) -> "RunningJob":
+        """Run a batch at every interval or, without one, work through what is there and stop.
+
+        A batch takes at most ``limit`` messages of a Kafka topic, or as many files of a folder.
+        """
+        return RunningJob(self, topic.stream(limit), every)
 
-    def drain(self, messages: DataFrame) -> None:
+    def drain(self, topic: Topic, limit: int | None = None) -> None:
         """Process all messages that the checkpoint has not seen, then return."""
-        self.start(messages, every=None).wait()
+        self.start(topic, limit, every=None).wait()
 
     def last_committed_batch(self) -> int | None:
         """The id of the newest batch that the checkpoint records as done."""
@@ -90,19 +94,28 @@ class RunningJob:
         self._writing = threading.Lock()
         self._stopping = threading.Event()
         self._declined_batch = False
+        self._last_written = time.monotonic()
+        self._idle_after = 2 * every.total_seconds() if every else math.inf
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         writer = job.plan(messages).writeStream.outputMode(job.output_mode).foreachBatch(self._on_batch)
         with _starting, _stream_settings(job):
             self.query = writer.option("checkpointLocation", job.checkpoint).trigger(**trigger).start()
 
     def wait(self, timeout: float | None = None) -> bool:
-        """Wait for the job to end, raising its error if it failed. False if the timeout came first."""
+        """Wait for the job to end, raising its error if it failed. False if the timeout came first.
+
+        The job is flushed if it has ended or has had no batch for two intervals.
+        """
         try:
-            return self.query.awaitTermination(timeout) is not False
+            has_ended = self.query.awaitTermination(timeout) is not False
         except StreamingQueryException:
             if not self._declined_batch:
                 raise
-            return True
+            has_ended = True
+        if has_ended or time.monotonic() - self._last_written > self._idle_after:
+            with self._writing:
+                self._job.flush()
+        return has_ended
 
     def stop(self) -> None:
         """Let the write under way finish, then stop. A batch that starts meanwhile is left for the next run."""
@@ -117,6 +130,7 @@ class RunningJob:
                 self._declined_batch = True
                 raise InterruptedError(f"batch {batch_id} is left for the next run")
             self._job.write(_moved_to(self._job.spark, rows), batch_id)
+            self._last_written = time.monotonic()
 
 
 def _moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
@@ -133,11 +147,7 @@ def _moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
 def _stream_settings(job: StreamJob) -> Iterator[None]:
     """Set the defaults while a query starts. The query keeps a copy, and the session gets its own back."""
     spark = job.spark
-    defaults = _STATE_SETTINGS | {
-        "spark.sql.shuffle.partitions": str(shuffle_width(spark)),
-        # Only in append mode can a batch without messages have output. Otherwise the next one clears old state.
-        "spark.sql.streaming.noDataMicroBatches.enabled": str(job.output_mode == "append").lower(),
-    }
+    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -2,64 +2,67 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import from_micros, instant, to_micros
-from orderloom.sources.scratch import cached
 from orderloom.sources.tables import AppendTable
 from orderloom.sources.topic import Topic
+from orderloom.streaming.frontier import Step
 from orderloom.streaming.ingest import OrderIngest, RawTarget
 
 _METRICS_SCHEMA = """
     started_at timestamp, duration_ms bigint, rows_read bigint, rows_dropped bigint, rows_written bigint,
-    newest_broker_ts timestamp, lag_offsets bigint, lag_seconds double
+    rows_held bigint, newest_broker_ts timestamp, lag_offsets bigint, lag_seconds double
 """
 
 
 class MeteredIngest(OrderIngest):
     """An ingest job that also records each batch in :attr:`metrics`.
 
+    A row that is read is dropped as a repeat, written, or held for the rest of its interval.
     The lag is measured after the write: ``lag_offsets`` sums how far each partition's newest offset
     is ahead of the last one read, and ``lag_seconds`` is how much later the topic's newest message
     was sent than the newest one read.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, target: RawTarget, topic: Topic, clock: datetime | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, target: RawTarget, clock: datetime | None = None) -> None:
         super().__init__(spark, folder, target, clock)
         self.metrics = AppendTable(spark, f"{folder}/metrics", _METRICS_SCHEMA)
-        self._lag = _LagGauge(topic)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def settle(self, step: Step) -> None:
         started_at, written_before = datetime.now(UTC), self.rows_written
-        with cached(rows):
-            spans = _partition_spans(rows)
-            if not spans:
-                return
-            super().write(rows, batch_id)
+        super().settle(step)
         duration = datetime.now(UTC) - started_at
+        spans = _partition_spans(step.messages)
         read, written = sum(span.messages for span in spans), self.rows_written - written_before
-        self._lag.advance(spans)
+        held_before, held = (rows.where(~F.col("has_landed")).count() for rows in (step.held, self.held()))
+        if spans:
+            self._lag.advance(spans)
         figures = {
             "started_at": instant(started_at),
             "duration_ms": to_micros(duration) // 1000,
             "rows_read": read,
-            "rows_dropped": read - written,
+            "rows_dropped": held_before + read - written - held,
             "rows_written": written,
-            "newest_broker_ts": instant(from_micros(self._lag.read_until)),
+            "rows_held": held,
+            "newest_broker_ts": instant(from_micros(step.after.newest)),
             "lag_offsets": self._lag.offsets(),
             "lag_seconds": self._lag.seconds(),
         }
         columns = (F.lit(value).alias(name) for name, value in figures.items())
-        self.metrics.write_batch(self.spark.range(1, numPartitions=1).select(*columns), batch_id)
+        self.metrics.write_batch(self.spark.range(1, numPartitions=1).select(*columns), step.number)
 
     def progress(self) -> DataFrame:
-        """One row per batch that had messages, oldest first."""
-        rows = self.metrics.read()
-        return rows.select("batch_id", *rows.drop("batch_id").columns).orderBy("batch_id")
+        """One row per batch that had messages, oldest first. A flush after a batch has a second row with its id."""
+        steps = self.metrics.read().orderBy("batch_id")
+        return steps.select(F.floor(F.col("batch_id") / 2).alias("batch_id"), *steps.drop("batch_id").columns)
+
+    @cached_property
+    def _lag(self) -> "_LagGauge":
+        return _LagGauge(self.topic)
 
 
 class _LagGauge:

@@ -7,68 +7,45 @@ from orderloom.functions.statuses import order_state
 from orderloom.plans.events import decode_messages
 from orderloom.plans.staging import filter_valid_orders
 from orderloom.schema import OPEN_STATUSES
-from orderloom.sources.files import Location
 from orderloom.sources.scratch import cached
-from orderloom.sources.tables import AppendTable, MergeTable
+from orderloom.sources.tables import MergeTable, bucket_of, partitions_in
 from orderloom.streaming.job import StreamJob
-
-# How many batches share one rewrite of the table.
-BATCHES_PER_MERGE = 60
+from orderloom.streaming.seeding import seed_once
 
 _STATE_COLUMNS = """
     order_id string, status string, amount decimal(10,2), first_event_ts timestamp, last_event_ts timestamp,
-    is_open boolean
+    is_open boolean, shelf string
 """
 
 
 class OrderState(StreamJob):
     """One row per order with its newest status and amount. An older event never replaces a newer state.
 
-    The state starts from the raw table, and every batch updates known orders and inserts new ones.
-    Finding the known ones takes a scan of the whole table, so most batches only store their own
-    orders in :attr:`recent`, which :meth:`result` lays over the table. The first batch and every
-    sixtieth after it merge those in. The table is divided by the date on which an order entered it,
-    which never changes, so a merge rewrites only the dates that still have orders in motion.
+    The table starts from the raw table, and every batch updates known orders and inserts new ones. It is
+    divided into shelves: the bucket of an order's id and the month in which the order entered the table,
+    neither of which ever changes. A batch looks for its orders only in their buckets, and rewrites only
+    the shelves that they are on.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, raw: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, raw: DataFrame, buckets: int | None = None) -> None:
         super().__init__(spark, folder)
-        self.table = MergeTable(spark, f"{folder}/table", f"{_STATE_COLUMNS}, entered_on date", "entered_on")
-        self.recent = AppendTable(spark, f"{folder}/recent", _STATE_COLUMNS)
-        seeded = Location(spark, folder) / "_seeded"
-        if not seeded.exists():
-            self.table.replace_partitions(_fold(_as_states(raw)))
-            seeded.touch()
+        self.table = MergeTable(spark, f"{folder}/table", _STATE_COLUMNS, "shelf", ["order_id"])
+        self._buckets = seed_once(self.table, lambda count: _fold(_as_states(raw), count), buckets)
 
     def plan(self, messages: DataFrame) -> DataFrame:
         return _as_states(decode_messages(messages))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        # The recent batches' folders are used again after each merge. What is left in them does no
-        # harm meanwhile, because folding a state in twice changes nothing.
-        if place := batch_id % BATCHES_PER_MERGE:
-            self.recent.write_batch(_fold(rows), place)
-            return
         self.table.recover()
-        with cached(rows.unionByName(self._recent_states(), allowMissingColumns=True)) as news:
-            # Once counted, the news have a known size: if it is small, the table is not shuffled.
-            if news.count():
-                self.table.upsert(self._updated_orders(news), batch_id, ["order_id"])
+        # Once cached, the news have a known size: if it is small, the buckets are not shuffled.
+        with cached(rows) as news:
+            buckets = set(partitions_in(news, bucket_of("order_id", self._buckets)))
+            shelves = {shelf for shelf in self.table.partitions() if shelf.partition("_")[0] in buckets}
+            known = self.table.read(only=shelves).join(news.select("order_id").distinct(), "order_id", "left_semi")
+            self.table.upsert(_fold(known.drop("is_open").unionByName(news), self._buckets), batch_id, ["order_id"])
 
     def result(self) -> DataFrame:
-        state = self.table.read()
-        if not self.recent.is_empty():
-            news = self._recent_states()
-            state = state.join(news, "order_id", "left_anti").unionByName(self._updated_orders(news))
-        return state.drop("entered_on")
-
-    def _recent_states(self) -> DataFrame:
-        return self.recent.read().drop("batch_id")
-
-    def _updated_orders(self, news: DataFrame) -> DataFrame:
-        """The orders of the news, with what the table knows of them folded in."""
-        known = self.table.read().join(news.select("order_id").distinct(), "order_id", "left_semi")
-        return _fold(known.unionByName(news, allowMissingColumns=True))
+        return self.table.read().drop("shelf")
 
 
 def _as_states(events: DataFrame) -> DataFrame:
@@ -79,18 +56,19 @@ def _as_states(events: DataFrame) -> DataFrame:
         "amount",
         F.col("event_ts").alias("first_event_ts"),
         F.col("event_ts").alias("last_event_ts"),
-        F.lit(None).cast("date").alias("entered_on"),
+        F.lit(None).cast("string").alias("shelf"),
     )
 
 
-def _fold(states: DataFrame) -> DataFrame:
+def _fold(states: DataFrame, buckets: int) -> DataFrame:
     """Merge each order's states. Neither their order nor repeats change the outcome."""
     newest = F.max(order_state("last_event_ts"))
+    new_shelf = F.concat_ws("_", bucket_of("order_id", buckets), F.date_format(F.min("first_event_ts"), "yyyy-MM"))
     return states.groupBy("order_id").agg(
         newest["status"].alias("status"),
         newest["amount"].alias("amount"),
         F.min("first_event_ts").alias("first_event_ts"),
         F.max("last_event_ts").alias("last_event_ts"),
         newest["status"].isin(*OPEN_STATUSES).alias("is_open"),
-        F.coalesce(F.min("entered_on"), F.to_date(F.min("first_event_ts"))).alias("entered_on"),
+        F.coalesce(F.min("shelf"), new_shelf).alias("shelf"),
     )

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import percent_within
 from orderloom.functions.text import has_overlong_text
+from orderloom.operators.joins import join_null_safe
+from orderloom.operators.ordered import first_per_group
 from orderloom.plans.events import decode_messages
 from orderloom.plans.staging import validity_rules
 from orderloom.schema import EVENT_FIELDS, EVENT_KEY, EVENT_SCHEMA, MESSAGE_SCHEMA
@@ -17,7 +19,8 @@ from orderloom.streaming.job import StreamJob
 class DistinctEvents(StreamJob):
     """Land each status event once, however often and however late it is resent.
 
-    Since a resend may come at any time, every event stays in the state store.
+    Since a resend may come at any time, every event's key stays in the state store. Its other fields
+    do not: they are taken from the batch in which the key is first seen.
     """
 
     output_mode = "update"
@@ -27,11 +30,17 @@ class DistinctEvents(StreamJob):
         self.events = AppendTable(spark, f"{folder}/events", EVENT_SCHEMA)
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        identified = decode_messages(messages).dropna(subset=["order_id", "event_ts"])
-        return first_sightings(identified, EVENT_KEY, [name for name in EVENT_FIELDS if name not in EVENT_KEY])
+        events = decode_messages(messages).dropna(subset=["order_id", "event_ts"])
+        new_keys = first_sightings(events, EVENT_KEY).withColumn("is_new_key", F.lit(True))
+        return new_keys.unionByName(events.select(*EVENT_FIELDS), allowMissingColumns=True)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        self.events.write_batch(rows, batch_id)
+        is_new_key = F.col("is_new_key").isNotNull()
+        with cached(rows):
+            new_keys = rows.where(is_new_key).select(*EVENT_KEY)
+            if new_keys.count():
+                firsts = first_per_group(rows.where(~is_new_key), EVENT_KEY, EVENT_FIELDS)
+                self.events.write_batch(join_null_safe(firsts, new_keys, EVENT_KEY, "left_semi"), batch_id)
 
     def result(self) -> DataFrame:
         return self.events.read().drop("batch_id")

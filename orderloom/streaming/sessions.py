@@ -1,78 +1,48 @@
-"""Jobs on session windows: runs of repeated messages per order, and shopping sessions per customer."""
+"""Jobs on runs of events that follow each other closely: repeats of an order, and a customer's shopping sessions."""
 
-from abc import abstractmethod
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderloom.functions.times import Period, from_micros, instant, slot_number
-from orderloom.plans.events import decode_messages
 from orderloom.plans.staging import filter_valid_orders
-from orderloom.schema import EVENT_SCHEMA
+from orderloom.schema import EVENT_DDL
 from orderloom.sources.scratch import cached
 from orderloom.sources.tables import AppendTable
-from orderloom.streaming.events import dedup_within_watermark, interval, on_time_events
-from orderloom.streaming.job import StreamJob
+from orderloom.streaming.events import ON_TIME_TOLERANCE, dedup_within_watermark, is_on_time
+from orderloom.streaming.frontier import Step
+from orderloom.streaming.settling import SettledRows, WindowedJob
 
 SESSION_PAUSE = timedelta(minutes=30)
 
 
-class SessionJob(StreamJob):
-    """A job that appends a row for each session once the watermark closes it. Subclasses name the columns."""
-
-    needs_order = True
-    columns: StructType | str
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.closed = AppendTable(spark, f"{folder}/closed", self.columns)
-
-    @abstractmethod
-    def describe_open(self, state: DataFrame) -> DataFrame:
-        """Output rows for the state store's rows of key, session window and aggregate."""
-
-    def result(self) -> DataFrame:
-        """The closed sessions, and the open ones as they stand, which are also written to the ``open`` folder.
-
-        The open ones are read from the checkpoint's state store. Nothing is flushed, so the job can go on.
-        """
-        batch_id = self.last_committed_batch()
-        if batch_id is None:
-            return self.closed.read().drop("batch_id").limit(0)
-        closed = self.closed.read().where(F.col("batch_id") <= batch_id).drop("batch_id")
-        state = self.spark.read.format("statestore").load(self.checkpoint, batchId=batch_id).select("value.*")
-        path = f"{self.folder}/open"
-        self.describe_open(state).to(closed.schema).write.parquet(path, mode="overwrite")
-        return closed.union(self.spark.read.schema(closed.schema).parquet(path))
-
-
-class WatermarkDedup(SessionJob):
+class WatermarkDedup(WindowedJob):
     """Keep an order's on-time message unless another of the same order is at most ten minutes older."""
 
-    columns = EVENT_SCHEMA
-
-    def plan(self, messages: DataFrame) -> DataFrame:
-        return dedup_within_watermark(decode_messages(messages)).select("first")
+    columns = EVENT_DDL
+    held_columns = f"msg_partition bigint, msg_offset bigint, {columns}"
+    key, time, back = "order_id", "event_ts", ON_TIME_TOLERANCE
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        self.closed.write_batch(rows.select("first.*"), batch_id)
+    def events(self, on_time: DataFrame) -> DataFrame:
+        return on_time.dropna(subset="order_id").drop("broker_ts")
 
-    def describe_open(self, state: DataFrame) -> DataFrame:
-        return state.toDF("order_id", "session_window", "first").select("first.*")
+    def rows(self, events: DataFrame) -> DataFrame:
+        return dedup_within_watermark(events, [self.key], self.back)
 
 
-class CustomerSessions(SessionJob):
+class CustomerSessions(SettledRows):
     """Group each customer's on-time placements into sessions that end after a pause of over 30 minutes.
 
-    The guest account's session never ends, so state holds only a session's bounds. The placements go
-    to a table, from which a session's distinct orders and revenue are counted by an ordinary join.
+    The guest account's session never ends, so only an open session's bounds are held. The placements go
+    to a table, from which a session's distinct orders and revenue are counted by an ordinary join. A
+    straggler opens the stored sessions around it again.
     """
 
-    columns = """
-        user_id string, session_start timestamp, session_end timestamp, order_count bigint, revenue decimal(20,2)
-    """
+    fields = ("order_id", "user_id", "event_ts", "amount", "status")
+    held_columns = "user_id string, session_start timestamp, session_end timestamp"
+    columns = f"{held_columns}, order_count bigint, revenue decimal(20,2)"
+    ahead = SESSION_PAUSE
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -83,25 +53,35 @@ class CustomerSessions(SessionJob):
             ["day"],
         )
 
-    def plan(self, messages: DataFrame) -> DataFrame:
-        placed = filter_valid_orders(decode_messages(messages), ["placed"]).where(F.col("user_id").isNotNull())
-        events = on_time_events(placed)
-        windows = events.groupBy("user_id", F.session_window("event_ts", interval(SESSION_PAUSE)))
-        sessions = windows.agg(F.max("event_ts"))
-        placements = events.select("user_id", F.struct("order_id", "event_ts", "amount").alias("placement"))
-        return _session_bounds(sessions).unionByName(placements, allowMissingColumns=True)
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            placed, closed = rows.select(F.count("placement"), F.count("session_start")).first()
-            if placed:
-                placements = rows.dropna(subset="placement").select("user_id", "placement.*").distinct()
-                self.placements.write_batch(placements.withColumn("day", F.to_date("event_ts")), batch_id)
-            if closed:
-                self.closed.write_batch(self._with_totals(rows.dropna(subset="session_start")), batch_id)
-
-    def describe_open(self, state: DataFrame) -> DataFrame:
-        return self._with_totals(_session_bounds(state))
+    def settle(self, step: Step) -> None:
+        placed = filter_valid_orders(step.messages, ["placed"]).where(is_on_time() & F.col("user_id").isNotNull())
+        events = placed.select("user_id", "order_id", "event_ts", "amount", F.to_date("event_ts").alias("day"))
+        self.placements.write_batch(events.distinct(), step.number)
+
+        # Events within a slot as long as the pause are of one session, so the calendar bounds a customer's spans.
+        spans = (
+            events.groupBy("user_id", slot_number("event_ts", SESSION_PAUSE))
+            .agg(F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"))
+            .select(*step.held.columns)
+            .union(step.held)
+        )
+        reopened = None
+        if since := self.revisable_from(step):
+            reopened = self._stored_sessions_near(events, step.number, since)
+            spans = spans.union(reopened.select(*spans.columns))
+        is_closed = F.col("session_end") < instant(self.stored_until(step.after))
+        with cached(_joined_up(spans)) as sessions:
+            self.hold(step, sessions.where(~is_closed))
+            self.table.write_batch(self._with_totals(sessions.where(is_closed)), step.number, reopened)
+
+    def _stored_sessions_near(self, events: DataFrame, number: int, since: datetime) -> DataFrame:
+        pause = F.lit(SESSION_PAUSE)
+        reach = events.groupBy("user_id").agg(
+            (F.min("event_ts") - pause).alias("earliest"), (F.max("event_ts") + pause).alias("latest")
+        )
+        stored = self.table.read_before(number).where(F.col("session_end") >= instant(since))
+        overlaps = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
+        return stored.join(reach, "user_id").where(overlaps).select(*stored.columns)
 
     def _with_totals(self, sessions: DataFrame) -> DataFrame:
         earliest, latest = sessions.select(
@@ -109,7 +89,7 @@ class CustomerSessions(SessionJob):
         ).first()
         start, end = from_micros(earliest or 0), from_micros(latest or 0)
         placements = (
-            self.placements.read(only=[day.isoformat() for day in Period(start.date(), end.date())])
+            self.placements.read(only={day.isoformat() for day in Period(start.date(), end.date())})
             .where(F.col("event_ts").between(instant(start), instant(end)))
             .select("user_id", "order_id", "event_ts", "amount")
             .distinct()
@@ -124,6 +104,14 @@ class CustomerSessions(SessionJob):
         )
 
 
-def _session_bounds(sessions: DataFrame) -> DataFrame:
-    named = sessions.toDF("user_id", "window", "session_end")
-    return named.select("user_id", F.col("window.start").alias("session_start"), "session_end")
+def _joined_up(spans: DataFrame) -> DataFrame:
+    """Each customer's sessions, from spans of time that each lie within one."""
+    in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    ended = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("follows_pause", F.col("session_start") > ended + F.lit(SESSION_PAUSE))
+        .withColumn("session", F.count_if("follows_pause").over(in_order))
+        .groupBy("user_id", "session")
+        .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"))
+        .drop("session")
+    )

@@ -101,6 +101,14 @@ def write_tables(folder: Path, **tables: Sequence[dict[str, Any]]) -> str:
     return str(folder)
 
 
+def spoil(files: Iterable[Path]) -> None:
+    """Made-up damage, which fails any scan that opens one of the files."""
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_bytes(b"not parquet")
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in their order, with times as zoneless UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -1,23 +1,37 @@
 """Stored tables keep what they are given, skip what is not asked for, and survive repeated writes."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from orderloom.jobs import upkeep
-from orderloom.jobs.incremental import IncrementalRevenue
+from orderloom.jobs import refresh, upkeep
+from orderloom.jobs.incremental import IncrementalRevenue, rows_of_dates
 from orderloom.queries.storage import create_raw_table
 from orderloom.schema import RAW_COLUMNS, TEXT_LIMITS
 from orderloom.sources import scratch
-from orderloom.sources.database import DatabaseTable
+from orderloom.sources.database import Database, DatabaseTable
 from orderloom.sources.raw_store import RawStore, scan_raw, slice_raw
 from orderloom.sources.tables import MergeTable, PartitionedTable
 from orderloom.sources.warehouse import Namespace
-from tests.support import assert_same_rows, at, event, frame, message, numbered, plan_of, raw_row, rows_of, run_sql
+from tests.support import (
+    assert_same_rows,
+    at,
+    event,
+    frame,
+    message,
+    numbered,
+    plan_of,
+    raw_row,
+    rows_of,
+    run_sql,
+    spoil,
+)
 
 DAY = 24 * 60
 
@@ -65,10 +79,45 @@ def test_the_database_gives_back_exactly_what_was_appended(spark):
     table = DatabaseTable.from_settings(spark)
     table.create()
     assert table.read().count() == 0
-    for batch in (rows, rows.limit(0), rows):
-        table.append(batch)
+    for batch_id, batch in [(0, rows), (1, rows.limit(0)), (2, rows), (2, rows), (0, rows)]:
+        table.write_batch(batch, batch_id)
     table.create()
-    assert_same_rows(rows_of(scan_raw(spark, table.url)), rows_of(rows) * 2)
+    assert_same_rows(rows_of(scan_raw(spark, table.database.url)), rows_of(rows) * 2)
+    is_that_time = """"event_ts" = TIMESTAMP('2023-10-29 01:30:00.000001')"""
+    assert table.database.number(f"SELECT COUNT(*) FROM raw_orders WHERE {is_that_time}") == 2
+
+
+def test_database_times_do_not_depend_on_the_zone_of_the_machine(spark):
+    zones, table = spark._jvm.java.util.TimeZone, DatabaseTable.from_settings(spark)
+    skipped_by_the_clocks = raw_rows(spark, raw_row(event_ts=datetime(2024, 3, 31, 2, 30, 59, 999999)))
+    own_zone = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    try:
+        table.create()
+        table.write_batch(skipped_by_the_clocks, 0)
+        assert rows_of(table.read()) == rows_of(skipped_by_the_clocks)
+    finally:
+        zones.setDefault(own_zone)
+
+
+def test_a_database_table_with_limits_refuses_a_whole_batch_and_stamps_rows(spark):
+    database = replace(Database.from_settings(spark), properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    table = DatabaseTable(database, limit_text=True)
+    table.create()
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        table.write_batch(raw_rows(spark, raw_row(), raw_row(city="x" * 51)), 0)
+    table.write_batch(raw_rows(spark, raw_row(city=None)), 0)
+    with database.transaction() as statement:
+        statement.execute("""INSERT INTO raw_orders ("order_id") VALUES ('by hand')""")
+    assert sorted(rows_of(table.read().dropna(subset="ingested_at"), "order_id")) == [("by hand",), ("o1",)]
+
+
+def test_marts_are_published_to_a_database_in_place_of_their_old_rows(spark):
+    database, marts = Database.from_settings(spark), Namespace.scratch(spark, "analytics")
+    for amount in (7, 8):
+        refresh.refresh_marts(raw_rows(spark, raw_row(amount=amount, city=None)), marts, ["mart_daily_revenue"])
+        refresh.publish_marts(marts, database)
+    assert rows_of(database.reader().load(dbtable="mart_daily_revenue")) == rows_of(marts.read("mart_daily_revenue"))
 
 
 def test_a_replayed_load_replaces_only_itself(spark, tmp_path):
@@ -81,9 +130,7 @@ def test_a_replayed_load_replaces_only_itself(spark, tmp_path):
 
 def test_a_slice_reads_no_dates_outside_its_range(spark, tmp_path):
     RawStore(spark, str(tmp_path)).write_batch(raw_rows(spark, *(raw_row(event_ts=at(n * DAY)) for n in range(3))), 0)
-    # Made-up damage to the last date's file, which would fail any scan that opened it.
-    for file in tmp_path.glob("event_date=2024-03-27/*/*.parquet"):
-        file.write_bytes(b"not parquet")
+    spoil(tmp_path.glob("event_date=2024-03-27/*/*.parquet"))
     sliced = slice_raw(scan_raw(spark, str(tmp_path)), at(1), datetime(2024, 3, 27), ["placed"], ["Pune"])
     assert rows_of(sliced, "event_ts") == [(at(DAY),)]
     assert all(name in plan_of(sliced).split("PushedFilters")[1] for name in ("event_ts", "status", "city"))
@@ -141,6 +188,24 @@ def test_a_load_leaves_other_dates_alone_and_counts_once(spark, tmp_path):
     assert mart.last_load().until == at(9 * DAY).replace(tzinfo=UTC) + timedelta(microseconds=1)
 
 
+def test_a_load_from_a_store_opens_no_file_of_an_untouched_date(spark, tmp_path):
+    store, mart = RawStore(spark, str(tmp_path / "raw rows")), IncrementalRevenue(spark, str(tmp_path / "mart"))
+    store.write_batch(raw_rows(spark, raw_row(), raw_row(event_ts=at(DAY))), 0)
+    mart.apply(store)
+    spoil(tmp_path.glob("raw rows/event_date=2024-03-25/*/*.parquet"))
+    store.write_batch(raw_rows(spark, *(raw_row(event_ts=at(DAY), ingested_at=at(n * DAY)) for n in (2, 4))), 1)
+    for until in (at(3 * DAY), None, None):
+        mart.apply(store, until)
+    assert sorted(rows_of(mart.table.read(), "gross_revenue", "last_load")) == [(100, 1), (300, 3)]
+
+
+def test_the_touched_dates_reach_the_scan_of_a_table_without_date_folders(spark, awkward_shop):
+    dates = ["2024-01-01", "2024-03-22", "2024-03-23"]
+    rows = rows_of_dates(scan_raw(spark, f"{awkward_shop}/raw_orders.parquet"), dates)
+    assert plan_of(rows).split("PushedFilters")[1].splitlines()[0].count("GreaterThanOrEqual(event_ts") == 2
+    assert {moment.date().isoformat() for (moment,) in rows_of(rows, "event_ts")} == set(dates)
+
+
 def test_a_second_replay_inserts_nothing(spark, tmp_path):
     store = RawStore(spark, str(tmp_path))
     store.write_batch(raw_rows(spark, raw_row(status=None)), 0)
@@ -153,7 +218,7 @@ def test_a_second_replay_inserts_nothing(spark, tmp_path):
 def test_compaction_writes_one_file_per_small_date_and_never_overwrites(spark, tmp_path):
     raw = raw_rows(spark, *(raw_row(order_id=f"o{n % 20}") for n in range(60))).repartition(4)
     assert rows_of(upkeep.compact(raw, str(tmp_path)).read(), "copies") == [(3,)] * 20
-    assert len(list(tmp_path.glob("event_date=*/*.parquet"))) == 1
+    assert len(list(tmp_path.glob("event_date=*/*/*.parquet"))) == 1
     with pytest.raises(FileExistsError):
         upkeep.compact(raw, str(tmp_path))
 

@@ -5,7 +5,10 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from orderloom.jobs import upkeep
 from orderloom.jobs.full_run import messages_to_marts
 from orderloom.plans.events import decode_messages, stamp_ingestion
 from orderloom.plans.staging import enrich_orders, stage_orders
@@ -15,11 +18,25 @@ from orderloom.queries.inputs import order_topic, raw_orders
 from orderloom.sources.database import DatabaseTable
 from orderloom.sources.dataset import read_table
 from orderloom.sources.raw_store import RawStore
+from orderloom.sources.tables import bucket_of
 from orderloom.sources.topic import FolderTopic
 from orderloom.sources.warehouse import Namespace
-from orderloom.streaming import alerts, dashboards, order_state, replay, routing, sessions
+from orderloom.streaming import alerts, dashboards, order_state, routing, sessions
+from orderloom.streaming.carryover import Carryover
+from orderloom.streaming.events import with_event_watermark
 from orderloom.streaming.ingest import OrderIngest
-from tests.support import assert_matches_definition, at, frame, message, numbered, raw_row, rows_of, run_cases, run_sql
+from tests.support import (
+    assert_matches_definition,
+    at,
+    frame,
+    message,
+    numbered,
+    raw_row,
+    rows_of,
+    run_cases,
+    run_sql,
+    spoil,
+)
 
 # Each query's job, as a function of the session, the job's folder and the data folder.
 JOBS = {
@@ -43,6 +60,13 @@ JOBS = {
     "stream_unconfirmed_orders": lambda spark, folder, _: alerts.UnconfirmedOrders(spark, folder),
 }
 
+FORGETFUL_JOBS = (
+    "stream_dedup_within_watermark",
+    "stream_customer_sessions",
+    "stream_revenue_windows",
+    "stream_unconfirmed_orders",
+)
+
 
 @pytest.fixture
 def topic(spark, tmp_path):
@@ -60,60 +84,120 @@ def send(topic, *messages):
 
 
 def forget_last_commit(job):
-    """Leave the checkpoint as a crash between the write and its commit would."""
-    for file in Path(job.checkpoint, "commits").glob(f"*{job.last_committed_batch()}*"):
+    """Leave the job's folder as a crash right after the last write would."""
+    commits = Path(job.checkpoint, "commits").glob(f"*{job.last_committed_batch()}*")
+    for file in [*commits, *Path(job.folder).glob("held/*/_done")]:
         file.unlink()
 
 
+def lose_connection(*_):
+    raise ConnectionError
+
+
 @pytest.fixture(scope="module")
 def restarted_jobs(request, spark, awkward_shop, tmp_path_factory):
-    """Each job after two batches, a crash before the second one's commit, and a restart for the rest."""
+    """Each job after two batches in the order of sending, a crash before the second one's commit, and a restart."""
     archive, folder = order_topic(spark, awkward_shop).read(), tmp_path_factory.mktemp("jobs")
+    span = F.expr("int(broker_ts >= '2024-03-27 23:30:00.001') + int(broker_ts >= '2024-03-28 00:15:30')")
 
     def crash_and_restart(name):
+        source = FolderTopic(spark, str(folder / name / "topic"))
+        for number in (0, 1):
+            source.append(archive.where(span == number))
         job = JOBS[name](spark, str(folder / name), awkward_shop)
-        replay.replay_in_order(job, archive.where("broker_ts < '2024-03-28 00:15:30'"), min_instalments=2)
+        job.drain(source, limit=1)
         forget_last_commit(job)
 
+        source.append(archive.where(span == 2))
         restarted = JOBS[name](spark, str(folder / name), awkward_shop)
-        replay.replay_in_order(restarted, archive)
+        restarted.drain(source, limit=1)
         return restarted
 
     return run_cases(request, crash_and_restart)
 
 
+@pytest.fixture(scope="module")
+def disordered_jobs(request, spark, awkward_shop, tmp_path_factory):
+    """Each job after it got the messages in the disorder that follows its name."""
+    archive, folder = order_topic(spark, awkward_shop).read(), tmp_path_factory.mktemp("disordered")
+
+    def deliver(case):
+        name, _, disorder = case.partition("-")
+        source, job = FolderTopic(spark, f"{folder}/{case}/topic"), JOBS[name](spark, f"{folder}/{case}", awkward_shop)
+        part = F.hash("msg_offset") if disorder == "shuffled" else F.col("msg_partition")
+        for number in range(3):
+            source.append(archive.where(F.pmod(part, F.lit(3)) == number))
+            if disorder == "straggling" or number == 2:
+                job.drain(source, limit=1)
+        assert job.last_committed_batch() == 2
+        if disorder == "straggling":
+            forget_last_commit(job)
+            job.drain(source)
+        assert_matches_definition(job.result(), name, awkward_shop)
+
+    return run_cases(request, deliver)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_cuts_restarts_and_a_crash_do_not_change_the_result(restarted_jobs, awkward_shop, name):
     job = restarted_jobs[name].result()
     assert_matches_definition(job.result(), name, awkward_shop)
 
 
-def test_a_large_archive_goes_by_instalments(spark, topic, ingest, monkeypatch):
-    send(topic, *(message(at(minutes), order_id=f"o{minutes}") for minutes in range(6)))
-    monkeypatch.setattr(replay, "MESSAGES_PER_INSTALMENT", 3)
-    job = ingest()
-    replay.catch_up(job, topic)
-    assert (job.last_committed_batch(), job.result().count()) == (1, 6)
+@pytest.mark.parametrize("name", [f"{name}-lagging" for name in [*FORGETFUL_JOBS, "ingest_order_stream"]])
+def test_one_partition_per_trigger_gives_the_same_result(disordered_jobs, name):
+    disordered_jobs[name].result()
+
+
+@pytest.mark.parametrize("name", ["ingest_order_stream-shuffled"])
+def test_files_in_no_order_at_all_give_the_same_result(disordered_jobs, name):
+    disordered_jobs[name].result()
 
 
-def test_an_interval_that_a_trigger_cuts_lands_each_order_once(topic, ingest):
-    send(topic, message(at(0)), message(at(0), order_id=None))
-    send(topic, message(at(0.4), status="confirmed"), message(at(0.4), order_id=None), message(at(0.5), amount=7))
+@pytest.mark.parametrize("name", [f"{name}-straggling" for name in FORGETFUL_JOBS])
+def test_partitions_that_appear_only_after_a_drain_are_folded_in(disordered_jobs, name):
+    disordered_jobs[name].result()
+
+
+def test_an_interval_that_triggers_cut_lands_its_earliest_event_once(topic, ingest):
+    send(topic, message(at(0), partition=1), message(at(0), order_id=None))
+    send(topic, message(at(60), order_id="o2"))
+    earlier_event = message(at(0.4), partition=1, status="confirmed", event_ts=at(-1))
+    send(topic, earlier_event, message(at(0.4), order_id=None), message(at(0.5), status="shipped"))
     job = ingest()
-    replay.catch_up(job, topic, limit=1)
-    assert (job.last_committed_batch(), job.rows_written) == (1, 3)
-    assert set(rows_of(job.result(), "order_id", "amount")) == {("o1", 100), (None, 100), ("o1", 7)}
+    job.drain(topic, limit=1)
+    assert (job.last_committed_batch(), job.rows_written) == (2, 4)
+    landed = {("o1", "confirmed"), (None, "placed"), ("o1", "shipped"), ("o2", "placed")}
+    assert set(rows_of(job.result(), "order_id", "status")) == landed
+    assert rows_of(job.held(), "order_id") == [("o2",)]
+
+
+def test_a_lagging_answer_raises_no_alert_and_a_due_alert_is_stored(spark, topic, tmp_path):
+    send(topic, message(partition=1))
+    send(topic, message(order_id="o2", event_ts=at(60)))
+    send(topic, message(partition=1, status="confirmed", event_ts=at(5)))
+    job = alerts.UnconfirmedOrders(spark, str(tmp_path / "job"))
+    job.drain(topic, limit=1)
+    assert job.table.is_empty()
+
+    send(topic, message(order_id="o3", event_ts=at(105)))
+    job.drain(topic)
+    assert (rows_of(job.table.read(), "order_id"), rows_of(job.held(), "order_id")) == ([("o2",)], [("o3",)])
+
+    send(topic, message(order_id="o2", partition=2, status="shipped", event_ts=at(90)))
+    job.drain(topic)
+    assert job.table.read().collect() == []
 
 
 def test_a_repeated_write_keeps_its_time_and_a_new_checkpoint_replaces_nothing(topic, ingest):
     send(topic, message())
-    replay.catch_up(ingest(), topic)
+    ingest().drain(topic)
     first = rows_of(ingest().result())
     forget_last_commit(ingest())
-    replay.catch_up(ingest(), topic)
+    ingest().drain(topic)
     assert rows_of(ingest().result()) == first
 
-    replay.catch_up(ingest("other job"), topic)
+    ingest("other job").drain(topic)
     assert ingest().result().count() == 2
 
 
@@ -127,61 +211,103 @@ def test_stopping_waits_for_the_write_under_way(topic, ingest):
         write(rows, batch_id)
 
     job.write = announced_write
-    running = job.start(topic.stream(), every=timedelta(seconds=1))
+    running = job.start(topic, every=timedelta(seconds=1))
     assert writing.wait(timeout=120)
     running.stop()
     assert running.wait(timeout=120)
     assert job.result().count() == 1
 
 
-def test_ingestion_fills_a_database_table(spark, topic, tmp_path):
+def test_an_idle_job_flushes_and_a_restart_finishes_an_interrupted_flush(topic, ingest):
+    send(topic, message())
+    job = ingest()
+    job.target.write_batch = lose_connection
+    running = job.start(topic, every=timedelta(seconds=0.2))
+    running.query.processAllAvailable()
+    with pytest.raises(ConnectionError):
+        running.wait(timeout=1)
+    running.stop()
+    ingest().drain(topic)
+    assert job.result().count() == 1
+
+
+def test_ingestion_fills_a_database_table_once_despite_a_crash(spark, topic, tmp_path, monkeypatch):
     send(topic, message(), message(order_id="o2", amount=5000.005))
     job = OrderIngest(spark, str(tmp_path / "job"), DatabaseTable.from_settings(spark))
-    replay.catch_up(job, topic)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(Carryover, "mark_done", lose_connection)
+        job.drain(topic)
+    assert job.result().count() == 2
+    job.drain(topic)
     assert sorted(rows_of(job.result(), "order_id", "is_high_value")) == [("o1", False), ("o2", True)]
 
 
-def test_old_state_is_forgotten_and_its_rows_are_written(spark, topic, tmp_path):
-    send(topic, message(at(0)), message(order_id="o2", event_ts=at(600)))
-    job = sessions.WatermarkDedup(spark, str(tmp_path / "job"))
-    replay.catch_up(job, topic)
-    assert rows_of(job.closed.read(), "order_id") == [("o1",)]
-    assert spark.read.format("statestore").load(job.checkpoint).count() == 1
+def test_ingestion_goes_on_in_a_compacted_store(spark, topic, ingest, tmp_path):
+    send(topic, message(at(0)), message(at(1)))
+    ingest().drain(topic)
+    compacted = upkeep.compact(ingest().result(), str(tmp_path / "compacted"))
+    send(topic, message(at(2), order_id="o2"))
+    job = OrderIngest(spark, ingest().folder, RawStore(spark, compacted.path))
+    job.drain(topic)
+    assert sorted(rows_of(job.result(), "order_id")) == [("o1",), ("o2",)]
 
 
-def test_revenue_windows_forget_events_that_cannot_come_again(spark, topic, tmp_path):
-    for minutes in (0, 600, 601):
-        send(topic, message(event_ts=at(minutes)))
-    job = dashboards.RevenueWindows(spark, str(tmp_path / "job"))
-    replay.catch_up(job, topic, limit=1)
-    assert sorted(rows_of(job.result(), "window_start", "event_count")) == [(at(0), 1), (at(600), 2)]
-    assert spark.read.format("statestore").load(job.checkpoint).count() == 2
+@pytest.mark.parametrize("name", FORGETFUL_JOBS)
+def test_a_running_job_stores_and_forgets_what_the_frontier_has_passed(spark, topic, tmp_path, name):
+    send(topic, message(), message(order_id="o2", event_ts=at(600)))
+    job = JOBS[name](spark, str(tmp_path / "job"), None)
+    running = job.start(topic, every=timedelta(seconds=0.2))
+    running.query.processAllAvailable()
+    running.stop()
+    (stored,), (held,) = rows_of(job.table.read()), rows_of(job.held())
+    assert at(0) in stored and at(600) in held
 
 
 def test_a_batch_with_nothing_to_add_leaves_a_dashboard_as_it_is(spark, topic, tmp_path):
     for status in ("cancelled", "placed", "cancelled", "shipped"):
         send(topic, message(status=status))
     job = dashboards.DailyRevenue(spark, str(tmp_path / "job"))
-    replay.catch_up(job, topic, limit=1)
+    job.drain(topic, limit=1)
     assert rows_of(job.result(), "event_count", "total_orders", "gross_revenue") == [(2, 1, 200)]
 
 
-def test_order_states_are_current_between_merges_and_stored_by_them(spark, topic, tmp_path, monkeypatch):
-    monkeypatch.setattr(order_state, "BATCHES_PER_MERGE", 2)
-    send(topic, message(order_id="o2"))
-    send(topic, message(status="shipped", event_ts=at(5)), message(order_id="o3"))
-    send(topic, message(status="confirmed", event_ts=at(-2 * 24 * 60)))
-    send(topic, message(order_id="o2", status="cancelled"))
+def test_the_stored_order_states_are_current_after_every_batch(spark, topic, tmp_path):
     job = order_state.OrderState(spark, str(tmp_path / "job"), frame(spark, "raw_orders", [raw_row()]))
-    replay.catch_up(job, topic, limit=1)
-    merged = [("o1", "shipped"), ("o2", "placed"), ("o3", "placed")]
-    assert sorted(rows_of(job.table.read(), "order_id", "status")) == merged
-    assert sorted(rows_of(job.result(), "order_id", "status")) == [merged[0], ("o2", "cancelled"), merged[2]]
+    older_event = message(status="confirmed", event_ts=at(-40 * 24 * 60))
+    for batch, expected in [
+        ([message(status="shipped", event_ts=at(5)), message(order_id="o2")], ["shipped", "placed"]),
+        ([older_event, message(order_id="o2", status="cancelled")], ["shipped", "cancelled"]),
+    ]:
+        send(topic, *batch)
+        job.drain(topic)
+        assert sorted(rows_of(job.table.read(), "order_id", "status")) == list(zip(["o1", "o2"], expected))
+
+
+def test_a_batch_of_one_order_reads_only_its_bucket(spark, topic, tmp_path):
+    raw = frame(spark, "raw_orders", [raw_row(order_id=f"k{n}", user_id=f"k{n}") for n in range(40)])
+    (own,) = raw.where("order_id = 'k1'").select(bucket_of("order_id", 4)).first()
+    states = order_state.OrderState(spark, str(tmp_path / "states"), raw, buckets=4)
+    large = alerts.HighValueAlerts(spark, str(tmp_path / "large"), frame(spark, "user_profiles", []), raw, buckets=4)
+    spoil(tmp_path.glob(f"states/table/shelf=[!{own}]*/*.parquet"))
+    spoil(tmp_path.glob(f"large/customers/bucket=[!{own}]/*.parquet"))
+    send(topic, message(order_id="k1", user_id="k1", amount=6000))
+    for job in (states, large):
+        job.drain(topic)
+    assert ("k1", 6000) in rows_of(states.table.read(only=[f"{own}_2024-03"]), "order_id", "amount")
+    assert rows_of(large.result(), "previous_max_amount") == [(100,)]
+
+
+def test_only_the_keys_of_distinct_events_are_kept_as_state(spark, topic, tmp_path):
+    send(topic, message())
+    job = routing.DistinctEvents(spark, str(tmp_path / "job"))
+    job.drain(topic)
+    state = str(spark.read.format("statestore").load(job.checkpoint).collect())
+    assert "o1" in state and "Lamp" not in state and rows_of(job.result(), "product_name") == [("Lamp",)]
 
 
 def test_staging_and_enrichment_take_a_stream(spark, topic, tmp_path):
     send(topic, message(city=" navi-mumbai"), message(status="Placed"))
-    enriched = enrich_orders(stage_orders(stamp_ingestion(decode_messages(topic.stream()))))
+    enriched = enrich_orders(stage_orders(stamp_ingestion(with_event_watermark(decode_messages(topic.stream())))))
     writer = enriched.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "checkpoint"))
     writer.start(str(tmp_path / "rows"), "parquet").awaitTermination()
     assert rows_of(spark.read.parquet(str(tmp_path / "rows")), "city", "value_bucket") == [("Navi-Mumbai", "low")]
@@ -195,11 +321,16 @@ def test_a_rerun_of_the_whole_run_changes_nothing(spark, topic, tmp_path):
         assert rows_of(target.read("mart_daily_revenue"), "total_orders", "gross_revenue") == [(2, 200)]
 
 
-def test_progress_accounts_for_every_message_and_the_lag_runs_down(spark, awkward_shop):
-    progress = stream_progress_metrics(spark, awkward_shop, batches=2).collect()
+def test_progress_accounts_for_every_message_and_the_lag_runs_down(spark, awkward_shop, tmp_path):
+    archive, is_early = order_topic(spark, awkward_shop).read(), F.expr("broker_ts <= '2024-03-28'")
+    for some in (is_early, ~is_early):
+        order_topic(spark, str(tmp_path)).append(archive.where(some))
+    progress = stream_progress_metrics(spark, str(tmp_path), limit=1).collect()
     ((sent,),) = rows_of(run_sql(awkward_shop, "SELECT count(*) FROM order_messages"))
     assert [batch.batch_id for batch in progress] == [0, 1]
     assert sum(batch.rows_read for batch in progress) == sent
+    assert sum(batch.rows_dropped + batch.rows_written for batch in progress) == sent
+    assert progress[0].rows_held > 0 == progress[1].rows_held
     assert all(batch.rows_dropped > 0 and batch.rows_written > 0 and batch.duration_ms > 0 for batch in progress)
     assert progress[0].lag_offsets > 0 and progress[0].lag_seconds > 0
     assert (progress[1].lag_offsets, progress[1].lag_seconds) == (0, 0)
