@@ -14,8 +14,8 @@ from orderloom.functions.text import title_case
 from orderloom.plans.events import decode_messages
 from orderloom.plans.topic_audits import key_audit, schema_drift
 from orderloom.queries.ingestion import publish_order_events
-from orderloom.schema import EVENT_FIELDS
-from orderloom.sources.topic import FolderTopic, KafkaTopic, open_topic
+from orderloom.schema import EVENT_FIELDS, MESSAGE_SCHEMA
+from orderloom.sources.topic import FolderTopic, KafkaTopic, from_kafka_records, open_topic
 from tests.support import NOON, assert_same_rows, event, frame, message, numbered, rows_of, run_sql, write_tables
 
 # Made-up payload fragments, most of them deliberately faulty, with the value that each decodes to.
@@ -34,6 +34,11 @@ FIELD_CASES = {
         '{"value": 1}': None,
     },
     "product_id": {"7": "7", "true": "true", '" a\\u00e9\\t"': " aé\t", '""': "", "null": None, "[1,2]": "[1,2]"},
+    "category": {
+        "12345678901234567890.123": "12345678901234567890.123",
+        '-1.50e3, "amount": NaN, "note": "a \\" 2.0"': "-1.50e3",
+        '"2.50 m"': "2.50 m",
+    },
     "event_ts": {
         '"2024-03-25"': datetime(2024, 3, 25),
         '"2024-03-25 01:02"': datetime(2024, 3, 25, 1, 2),
@@ -58,6 +63,7 @@ NOT_OBJECTS = [
     b'{"order_id": "o1"}, {"order_id": "o2"}',
     b'{"order_id": "o1"}, {"order_id": "o2"}]',
     b'{"order_id": "o1"}]',
+    b'{"order_id":"o1"},{"_end":true}] junk',
     b'{"order_id": "o1", "tags": [1',
     b'[{"order_id": "o1"}]',
     b"{'order_id': 'o1'}",
@@ -169,5 +175,17 @@ def test_a_kafka_address_gives_the_connector_its_options(spark):
         open_topic(spark, "kafka://one:9092")
 
 
+def test_kafka_records_get_the_columns_of_messages(spark):
+    records = spark.sql(
+        """
+        SELECT X'6B' AS key, X'7B7D' AS value, 'orders' AS topic, 3 AS partition, 7L AS offset,
+               TIMESTAMP '2024-03-25 12:00:00' AS timestamp, 0 AS timestampType
+        """
+    )
+    messages = from_kafka_records(records)
+    assert messages.schema.simpleString() == MESSAGE_SCHEMA.simpleString()
+    assert rows_of(messages) == [(7, 3, NOON, b"k", b"{}")]
+
+
 def _as_float(value):
     return float(value) if isinstance(value, int) else value
