@@ -16,9 +16,6 @@ from orderloom.sources.scratch import materialize
 _CHURN_FEATURES = Features(numbers=["log_recency", "log_pace", "log_overdue", "log_recent_days"])
 _SEGMENT_MEASURES = ("recency_days", "order_count", "revenue")
 
-# The side of a grid cell, in standard deviations.
-_GRID_STEP = 0.1
-
 
 def churn_scores(staged: DataFrame, cut: date, horizon_days: int = 28) -> DataFrame:
     """Each earlier customer's chance of not ordering in the days from the cut, and whether they ``churned``.
@@ -27,9 +24,9 @@ def churn_scores(staged: DataFrame, cut: date, horizon_days: int = 28) -> DataFr
     """
     horizon = timedelta(days=horizon_days)
     active_days = materialize(_purchases_before(staged, cut + horizon).select("user_id", "order_date").distinct())
-    probability = learn_probability(_habits(active_days, cut - horizon, horizon), _CHURN_FEATURES, penalty=3)
-    return _habits(active_days, cut, horizon).select(
-        "user_id", "recency_days", F.col("label").alias("churned"), probability.alias("churn_probability")
+    model = learn_probability(_habits(active_days, cut - horizon, horizon), _CHURN_FEATURES, penalty=3)
+    return model(_habits(active_days, cut, horizon)).select(
+        "user_id", "recency_days", F.col("label").alias("churned"), F.col("estimate").alias("churn_probability")
     )
 
 
@@ -60,6 +57,7 @@ def customer_segments(staged: DataFrame, as_of: date, segments: int = 5, attempt
     """Cluster customers by k-means on the standardised logarithms of recency, orders and revenue.
 
     Segments are numbered from 1 by falling revenue. The best of several seeded attempts is kept.
+    Where there are no more distinct points than segments, each point is a segment.
     """
     customers = materialize(
         _purchases_before(staged, as_of + timedelta(days=1))
@@ -71,17 +69,12 @@ def customer_segments(staged: DataFrame, as_of: date, segments: int = 5, attempt
         )
     )
     points = _with_standard_point(customers)
-    # The clustering iterates over the occupied cells of a fine grid, whose number levels off.
-    coordinates = [F.col("point")[axis] for axis in range(len(_SEGMENT_MEASURES))]
-    centre = F.array(*(F.round(F.avg(coordinate), 6) for coordinate in coordinates))
-    cells = materialize(
-        points.groupBy(*(F.floor(coordinate / _GRID_STEP) for coordinate in coordinates))
-        .agg(centre.alias("point"), F.count("*").alias("weight"))
-        .select("point", "weight")
-    )
+    cells = materialize(points.groupBy("point").agg(F.count("*").alias("weight")))
     size = cells.count()
-    if size < 2:
-        return customers.withColumn("segment", F.lit(1))
+    if size <= segments:
+        few = sorted((point for point, _ in cells.collect()), key=lambda point: point[::-1], reverse=True)
+        segment = F.array_position(F.lit(few).cast("array<array<double>>"), F.col("point"))
+        return points.select(*customers.columns, segment.cast("int").alias("segment"))
 
     model = _best_clustering(_with_features(spread_for_training(cells, size)), segments, attempts)
     revenues = [centre[_SEGMENT_MEASURES.index("revenue")] for centre in model.clusterCenters()]
@@ -106,9 +99,10 @@ def _with_features(points: DataFrame) -> DataFrame:
 
 
 def _best_clustering(cells: DataFrame, k: int, attempts: int) -> KMeansModel:
-    learners = (KMeans(k=k, seed=seed, weightCol="weight", maxIter=50, tol=0.005) for seed in range(attempts))
+    # A far outlier takes up a whole step of the seeding, so k steps are needed to be sure of k centres.
+    learners = (KMeans(k=k, seed=seed, weightCol="weight", initSteps=k, maxIter=50) for seed in range(attempts))
     models = side_by_side(cells.sparkSession, lambda learner: learner.fit(cells), learners)
-    return min(models, key=lambda model: model.summary.trainingCost)
+    return min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
 
 
 def _purchases_before(staged: DataFrame, day: date) -> DataFrame:

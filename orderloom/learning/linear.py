@@ -1,68 +1,78 @@
-"""Linear models that are trained on cells of alike examples.
+"""Linear models over numbers and hashed categories.
 
-Examples are first counted per combination of features, numbers rounded to one decimal. That one
-pass is all that grows with the data: the solver then iterates over the weighted cells, and the
-fitted model is applied as a plain column expression.
+Equal examples are counted first, and the solver iterates over these weighted cells. Every value of a
+category is hashed to a slot with an effect of its own, so the model's size is bounded however many
+values there are, and none is left out for being rare.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.ordered import top_per_group
 from orderloom.sources.scratch import materialize
 
-# The model's size: this many of a category's commonest values get an effect of their own.
-MAX_LEVELS = 200
+SLOTS = 2**20
 
 _CELLS_PER_TASK = 200_000
 
+# A fitted model: it adds the column ``estimate`` to rows that have its features.
+Model = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Features:
-    """A model's inputs by column name. Null, rare and unseen values of a category count as average."""
+    """A model's inputs by column name. Null and unseen values of a category count as average."""
 
     categories: Sequence[str] = ()
     numbers: Sequence[str] = ()
 
-    def cell_keys(self) -> list[Column]:
-        """What alike examples have in common."""
-        rounded = [F.round(name, 1).alias(name) for name in self.numbers]
-        return [F.col(name).cast("string").alias(name) for name in self.categories] + rounded
+    @property
+    def names(self) -> list[str]:
+        """All input columns."""
+        return [*self.categories, *self.numbers]
+
+    def slots(self) -> Column:
+        """The slots of a row's category values, as an array of text."""
+        slots = (
+            F.when(F.col(name).isNotNull(), F.pmod(F.xxhash64(F.lit(name), name), F.lit(SLOTS)))
+            for name in self.categories
+        )
+        return F.array_compact(F.array(*slots).cast("array<string>"))
 
 
-def learn_probability(examples: DataFrame, features: Features, penalty: float) -> Column:
+def learn_probability(examples: DataFrame, features: Features, penalty: float) -> Model:
     """The chance of the examples' boolean ``label``, by logistic regression.
 
     The ridge penalty is a fixed amount, so it matters less the more examples there are. Without
     examples of both outcomes, the answer is the smoothed base rate.
     """
     label = F.col("label").cast("double").alias("label")
-    cells = materialize(examples.groupBy(*features.cell_keys(), label).agg(F.count("*").alias("weight")))
+    cells = materialize(examples.groupBy(*features.names, label).agg(F.count("*").alias("weight")))
     size, weight, total = _cell_totals(cells)
     if total in (0, weight):
-        return F.lit((total + 1) / (weight + 2))
+        return _constant((total + 1) / (weight + 2))
     learner = LogisticRegression(weightCol="weight", regParam=penalty / weight, standardization=False, tol=1e-5)
-    return 1 / (1 + F.exp(-_fit(learner, spread_for_training(cells, size), features)))
+    return _fit(learner, spread_for_training(cells, size), features, vector_to_array(F.col("probability"))[1])
 
 
-def learn_number(examples: DataFrame, features: Features, penalty: float) -> Column:
+def learn_number(examples: DataFrame, features: Features, penalty: float) -> Model:
     """The examples' numeric ``label``, by ridge regression. Null without examples."""
     cells = materialize(
-        examples.groupBy(*features.cell_keys()).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+        examples.groupBy(*features.names).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
     )
     size, weight, total = _cell_totals(cells)
     if size < 2:
-        return F.lit(total / weight if weight else None).cast("double")
+        return _constant(total / weight if weight else None)
     learner = LinearRegression(weightCol="weight", regParam=penalty / weight, standardization=False)
-    return _fit(learner, spread_for_training(cells, size), features)
+    return _fit(learner, spread_for_training(cells, size), features, F.col("prediction"))
 
 
 def spread_for_training(cells: DataFrame, size: int) -> DataFrame:
@@ -71,35 +81,25 @@ def spread_for_training(cells: DataFrame, size: int) -> DataFrame:
     return cells.repartition(tasks, *cells.columns).sortWithinPartitions(*cells.columns)
 
 
-def _fit(learner: LogisticRegression | LinearRegression, cells: DataFrame, features: Features) -> Column:
-    """Fit the learner to the cells and return its linear predictor."""
-    levels = _common_levels(cells, features.categories)
-    blocks = [_one_hot(F.col(name), values) for name, values in levels.items()]
-    vector = array_to_vector(F.concat(*blocks, F.array(*features.numbers).cast("array<double>")))
-    model = learner.fit(cells.withColumn("features", vector))
-
-    coefficients = iter(model.coefficients.toArray().tolist())
-    predictor = F.lit(model.intercept)
-    for name, values in levels.items():
-        effects = F.map_from_arrays(F.lit(values), F.lit(list(islice(coefficients, len(values)))))
-        predictor += F.coalesce(effects[F.col(name).cast("string")], F.lit(0.0))
-    for name in features.numbers:
-        predictor += next(coefficients) * F.col(name)
-    return predictor
+def _fit(learner: LogisticRegression | LinearRegression, cells: DataFrame, features: Features, output: Column) -> Model:
+    """Fit the learner to the cells. Only the slots in use, of which there are at most SLOTS, become inputs."""
+    in_use = sorted(slot for (slot,) in cells.select(F.explode(features.slots())).distinct().collect())
+    encoding = PipelineModel(
+        [
+            CountVectorizerModel.from_vocabulary(in_use or ["none"], "slots", "levels"),
+            VectorAssembler(inputCols=["levels", *features.numbers], outputCol="features"),
+        ]
+    )
 
+    def encoded(rows: DataFrame) -> DataFrame:
+        return encoding.transform(rows.withColumn("slots", features.slots()))
 
-def _one_hot(value: Column, levels: list[str]) -> Column:
-    return F.transform(F.lit(levels), lambda level: level.eqNullSafe(value).cast("double"))
+    model = learner.fit(encoded(cells))
+    return lambda rows: model.transform(encoded(rows)).select(*rows.columns, output.alias("estimate"))
 
 
-def _common_levels(cells: DataFrame, categories: Sequence[str]) -> dict[str, list[str]]:
-    """Up to MAX_LEVELS values of each category that has any."""
-    if not categories:
-        return {}
-    values = cells.unpivot("weight", list(categories), "name", "level").dropna(subset="level")
-    weights = values.groupBy("name", "level").agg(F.sum("weight").alias("weight"))
-    common = top_per_group(weights, ["name"], [F.desc("weight"), "level"], MAX_LEVELS, "rank")
-    return dict(sorted(common.groupBy("name").agg(F.sort_array(F.collect_list("level"))).collect()))
+def _constant(value: float | None) -> Model:
+    return lambda rows: rows.withColumn("estimate", F.lit(value).cast("double"))
 
 
 def _cell_totals(cells: DataFrame) -> tuple[int, int, float]:

@@ -33,11 +33,12 @@ def cancellation_risk(staged: DataFrame, cities: DataFrame, cut: datetime) -> Da
     examples = orders.where(F.col("placed_at") < instant(cut - TIME_TO_CANCEL)).withColumn(
         "label", (F.col("cancelled_at") < instant(cut)).eqNullSafe(True)
     )
-    return orders.where(F.col("placed_at") >= instant(cut)).select(
+    model = learn_probability(examples, _CANCELLATION_FEATURES, penalty=3)
+    return model(orders.where(F.col("placed_at") >= instant(cut))).select(
         "order_id",
         "placed_at",
         F.col("cancelled_at").isNotNull().alias("was_cancelled"),
-        learn_probability(examples, _CANCELLATION_FEATURES, penalty=3).alias("cancel_probability"),
+        F.col("estimate").alias("cancel_probability"),
     )
 
 
@@ -52,12 +53,12 @@ def delivery_estimates(staged: DataFrame, cities: DataFrame, cut: datetime) -> D
         & (F.col("delivered_at") < instant(cut))
         & (F.col("actual_hours") > 0)
     ).withColumn("label", F.log("actual_hours"))
-    hours = F.exp(learn_number(examples, _DELIVERY_FEATURES, penalty=1))
-    return orders.where(F.col("placed_at") >= instant(cut)).select(
+    model = learn_number(examples, _DELIVERY_FEATURES, penalty=1)
+    return model(orders.where(F.col("placed_at") >= instant(cut))).select(
         "order_id",
         "placed_at",
         "actual_hours",
-        F.coalesce(hours, F.lit(DEFAULT_DELIVERY_HOURS)).alias("predicted_hours"),
+        F.coalesce(F.exp("estimate"), F.lit(DEFAULT_DELIVERY_HOURS)).alias("predicted_hours"),
     )
 
 

@@ -1,57 +1,59 @@
-"""Product recommendations from what the buyers of a customer's products also bought."""
+"""Product recommendations by implicit-feedback matrix factorisation (Hu, Koren and Volinsky, 2008)."""
 
 from datetime import datetime
+from functools import reduce
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import instant
-from orderloom.operators.baskets import Baskets
-from orderloom.operators.ordered import group_sum, ordered_groups, row_number, top_per_group
+from orderloom.operators.joins import join_lookup
+from orderloom.operators.ordered import ordered_groups, row_number, top_per_group
 from orderloom.plans.staging import is_successful
+from orderloom.session import shuffle_width
 from orderloom.sources.scratch import materialize
+from orderloom.sources.tables import no_rows
 
-# The model's size: each product points to this many of its closest partners.
-NEIGHBOURS = 10
-
-# Added to a product's buyers, so that a product with only a few cannot vouch strongly for another.
-BUYER_PRIOR = 10
+_FACTORISATION = {"rank": 40, "alpha": 30.0, "regParam": 1.0, "maxIter": 8, "seed": 0}
 
 
 def recommend_products(staged: DataFrame, cut: datetime, k: int = 10) -> DataFrame:
     """The k best new products for each customer who bought before the cut. Nothing later is used.
 
-    Every product of a customer votes for its neighbours with the share of its buyers who bought
-    those too. A product's score is its votes plus its share of all purchases, so bestsellers fill
-    the places for which there are no votes. The result is the exact top k by that score.
+    The model learns from every purchase of every account, and its work grows with their number and
+    not with the pairs in a basket. The result is the exact top k by the model's preference,
+    which is the ``score`` unless it is below 0.
     """
-    baskets = Baskets(staged.where(is_successful() & (F.col("event_ts") < instant(cut))))
-    neighbours = materialize(
-        baskets.top_partners(NEIGHBOURS, min_shared=2)
-        .join(baskets.buyers, "product_id")
-        .select("product_id", "other_product_id", (F.col("shared") / (F.col("buyers") + BUYER_PRIOR)).alias("vote"))
-    )
-    bestsellers = materialize(
-        ordered_groups(baskets.buyers, [], [-F.col("buyers"), "product_id"])
-        .measure(place=row_number(), purchases=group_sum("buyers"))
-        .rows.select("product_id", "place", (F.col("buyers") / F.col("purchases")).alias("popularity"))
+    history = staged.where(is_successful() & (F.col("event_ts") < instant(cut)))
+    bought = materialize(history.select("user_id", "product_id").dropna().distinct())
+    if bought.isEmpty():
+        return no_rows(staged.sparkSession, "user_id string, rec_rank int, product_id string, score double")
+    customers = _numbered(bought, "user_id", "user")
+    products = _numbered(bought, "product_id", "item").drop("count")
+    numbered = join_lookup(join_lookup(bought, customers, "user_id"), products, "product_id")
+    purchases = materialize(numbered.select("user", "item", F.lit(1.0).alias("rating")))
+
+    blocks = shuffle_width(staged.sparkSession)
+    learner = ALS(implicitPrefs=True, numUserBlocks=blocks, numItemBlocks=blocks, **_FACTORISATION)
+    # Laid out by their content alone, the same purchases always train the same model.
+    model = learner.fit(purchases.repartition(blocks, "user").sortWithinPartitions("user", "item"))
+
+    # Whatever a customer has, their best count + k products include k new ones. These depths are
+    # rounded up to powers of two, so that there are only a few.
+    depth = (2 ** F.ceil(F.log2(F.col("count") + k))).cast("int")
+    offers = (
+        model.recommendForUserSubset(customers.where(depth == one), one)
+        for (one,) in customers.select(depth).distinct().collect()
     )
+    candidates = materialize(reduce(DataFrame.union, offers)).select("user", F.inline("recommendations"))
+    new = candidates.join(purchases, ["user", "item"], "left_anti")
+    best = top_per_group(new, ["user"], [F.desc("rating"), "item"], k, "rec_rank").join(customers, "user")
+    named = join_lookup(best, products, "item")
+    return named.select("user_id", "rec_rank", "product_id", F.greatest("rating", F.lit(0.0)).alias("score"))
 
-    voted = baskets.purchases.join(neighbours, "product_id").select(
-        "user_id", F.col("other_product_id").alias("product_id"), "vote"
-    )
-    # However many bestsellers a customer has, the first width + k of them include k new ones.
-    places = F.explode(F.sequence(F.lit(1), F.col("width") + k))
-    popular = baskets.widths.withColumn("place", places).join(bestsellers, "place").select("user_id", "product_id")
-    candidates = (
-        voted.unionByName(popular, allowMissingColumns=True)
-        .unionByName(baskets.purchases.withColumn("owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy("user_id", "product_id")
-        .agg(F.sum("vote").alias("votes"), F.count("owned").alias("owned"))
-        .where(F.col("owned") == 0)
-        .join(bestsellers, "product_id")
-        # Rounded, so that the order in which votes were added cannot decide a tie.
-        .withColumn("score", F.round(F.coalesce("votes", F.lit(0.0)) + F.col("popularity"), 12))
-    )
-    best = top_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], k, "rec_rank")
-    return best.select("user_id", "rec_rank", "product_id", "score")
+
+def _numbered(bought: DataFrame, key: str, number: str) -> DataFrame:
+    """Each value of the key with its ``count`` of purchases, numbered in the order of the values."""
+    in_order = ordered_groups(materialize(bought.groupBy(key).count()), [], [key]).measure(**{number: row_number()})
+    return materialize(in_order.rows.withColumn(number, F.col(number).cast("int")))

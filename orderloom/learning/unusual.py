@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_lookup, join_null_safe
+from orderloom.operators.joins import join_lookup
+from orderloom.operators.ordered import first_per_group
 from orderloom.sources.scratch import materialize
 
 # How many orders the general expectation is worth next to a customer's or product's own.
@@ -18,25 +19,27 @@ SIGNALS = ("spend", "price", "quantity", "arithmetic")
 def unusual_order_scores(
     staged: DataFrame, profiles: DataFrame, catalog: DataFrame, review_from: float = 5.0
 ) -> DataFrame:
-    """One row per order, from its first event, with four departures in standard deviations:
+    """One row per order, from the most unusual of its versions, with four departures in standard deviations:
 
     * ``spend_z``: the amount against the customer's other orders, or their membership's where few;
     * ``price_z``: the unit price against the product's other orders, or its list price where few;
     * ``quantity_z``: the quantity against the product's other orders, or the membership's where few;
     * ``arithmetic_z``: the amount against quantity times unit price.
 
+    Habits are learned from each order's first event, and a resend with other details is another version.
     A departure that cannot be measured is 0. ``score`` is their Euclidean length, ``main_reason``
     names the largest, and ``needs_review`` is set from a score of ``review_from`` on.
     """
     details = ["user_id", "product_id", "quantity", "unit_price", "amount"]
-    firsts = staged.groupBy("order_id").agg(F.min(F.struct("event_ts", *details)).alias("first"))
+    versions = staged.groupBy("order_id", *details).agg(F.min("event_ts").alias("event_ts"))
     # The inverse hyperbolic sine acts as a logarithm that also takes zero and negative values.
     orders = materialize(
-        firsts.select("order_id", "first.*")
-        .transform(join_lookup, profiles.select("user_id", "membership"), "user_id")
+        versions.transform(join_lookup, profiles.select("user_id", "membership"), "user_id")
+        .fillna({"membership": ""})
         .withColumns({"spent": F.asinh("amount"), "price": F.asinh("unit_price"), "units": F.asinh("quantity")})
     )
-    known = join_lookup(_with_habits(orders), catalog.select("product_id", "list_price"), "product_id")
+    firsts = materialize(first_per_group(orders, ["order_id"], ["event_ts", *details]))
+    known = join_lookup(_with_habits(orders, firsts), catalog.select("product_id", "list_price"), "product_id")
 
     mean_price = F.try_divide("product_price.total", "product_price.count")
     usual_price = F.struct(F.coalesce(F.asinh("list_price"), mean_price).alias("mean"), F.lit(0.0).alias("variance"))
@@ -54,13 +57,14 @@ def unusual_order_scores(
     )
     score = F.sqrt(sum(F.col(f"{name}_z") ** 2 for name in SIGNALS))
     sizes = (F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("signal")) for name in SIGNALS)
-    return measured.withColumns(
+    scored = measured.withColumns(
         {"score": score, "main_reason": F.greatest(*sizes)["signal"], "needs_review": score >= review_from}
     )
+    return first_per_group(scored, ["order_id"], [F.desc("score"), "ordered_at", *details])
 
 
-def _with_habits(orders: DataFrame) -> DataFrame:
-    """Add what is usual for each order's customer, product and kind of membership."""
+def _with_habits(versions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add what is usual among the orders for each version's customer, product and kind of membership."""
     customers = orders.groupBy("user_id").agg(_moments("spent").alias("customer_spent"))
     products = orders.groupBy("product_id").agg(
         _moments("price").alias("product_price"), _moments("units").alias("product_units")
@@ -69,9 +73,9 @@ def _with_habits(orders: DataFrame) -> DataFrame:
         _normal("spent").alias("usual_spent"), _normal("units").alias("usual_units")
     )
     return (
-        orders.transform(join_lookup, materialize(customers), "user_id")
+        versions.transform(join_lookup, materialize(customers), "user_id")
         .transform(join_lookup, materialize(products), "product_id")
-        .transform(join_null_safe, materialize(memberships), ["membership"])
+        .transform(join_lookup, materialize(memberships), "membership")
     )
 
 

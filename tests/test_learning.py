@@ -7,10 +7,13 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from orderloom.learning.linear import Features, learn_number
+from orderloom.learning.unusual import SIGNALS
 from orderloom.queries import predictions
 from tests.awkward_shop import awkward_tables
-from tests.support import assert_same_rows, at, raw_row, rows_of, rows_of_sql, write_tables
+from tests.support import assert_same_rows, at, raw_row, rows_of, rows_of_sql, run_cases, write_tables
 
 CUT = datetime(2024, 2, 25)
 
@@ -23,6 +26,53 @@ MODELS = {
     "product_recommendations": (["user_id", "rec_rank", "product_id"], "score", CUT),
 }
 
+_MILESTONES = """
+    SELECT order_id, min(event_ts) FILTER (status = 'placed') AS placed_at, bool_or(status = 'cancelled') AS cancelled,
+        min(event_ts) FILTER (status = 'delivered') AS delivered_at
+    FROM $valid_rows GROUP BY ALL HAVING placed_at >= '2024-02-25'
+"""
+
+# Each model's predicted column, and SQL for all its other ones: the keys and the known outcomes.
+FACTS = {
+    "customer_churn_scores": (
+        "churn_probability",
+        """
+        SELECT user_id, DATE '2024-02-25' - max(event_ts::DATE) FILTER (event_ts < '2024-02-25') AS recency_days,
+            NOT bool_or(event_ts >= '2024-02-25' AND event_ts < '2024-03-24')
+        FROM $successful_rows WHERE user_id IS NOT NULL GROUP BY user_id HAVING recency_days IS NOT NULL
+        """,
+    ),
+    "cancellation_risk_scores": ("cancel_probability", f"SELECT order_id, placed_at, cancelled FROM ({_MILESTONES})"),
+    "delivery_time_estimates": (
+        "predicted_hours",
+        f"""
+        SELECT order_id, placed_at,
+            CASE WHEN delivered_at >= placed_at THEN (epoch_us(delivered_at) - epoch_us(placed_at)) / 3.6e9 END
+        FROM ({_MILESTONES})
+        """,
+    ),
+    "customer_segments": (
+        "segment",
+        """
+        SELECT user_id, DATE '2024-03-24' - max(event_ts::DATE), count(DISTINCT order_id), sum(amount)
+        FROM $successful_rows WHERE user_id IS NOT NULL AND event_ts < '2024-03-25' GROUP BY user_id
+        """,
+    ),
+    "demand_forecast": (
+        "forecast_orders",
+        """
+        WITH demand AS (
+            SELECT trim(category, ' ') AS category, event_ts::DATE AS day, count(DISTINCT order_id) AS orders
+            FROM $successful_rows WHERE category IS NOT NULL GROUP BY ALL
+        ), ahead AS (
+            SELECT category, DATE '2024-03-10' + unnest(range(14))::INT AS day, sum(orders) / 97 AS baseline
+            FROM demand WHERE demand.day BETWEEN '2023-12-04' AND '2024-03-09' GROUP BY category
+        )
+        SELECT category, day, coalesce(orders, 0), baseline FROM ahead LEFT JOIN demand USING (category, day)
+        """,
+    ),
+}
+
 
 @pytest.fixture(scope="module")
 def sample(data_root):
@@ -34,6 +84,21 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+@pytest.fixture(scope="module")
+def facts(request, spark, awkward_shop):
+    def without_prediction(name):
+        return rows_of(getattr(predictions, name)(spark, awkward_shop).drop(FACTS[name][0]))
+
+    return run_cases(request, without_prediction)
+
+
+@pytest.mark.parametrize("name", FACTS)
+def test_the_keys_and_known_outcomes_are_those_of_plain_sql(facts, awkward_shop, name):
+    expected = rows_of_sql(awkward_shop, FACTS[name][1])
+    assert expected
+    assert_same_rows(facts[name].result(), expected)
+
+
 def test_the_forecast_beats_the_mean(spark, sample):
     days = predictions.demand_forecast(spark, sample).toArrow().to_pandas()
     errors = days[["forecast_orders", "baseline_orders"]].sub(days.actual_orders, axis=0).abs().sum()
@@ -71,6 +136,31 @@ def test_segments_are_tight(spark, sample):
     assert distances[np.arange(len(points)), customers.segment - 1].sum() <= 0.30 * (points**2).sum().sum()
 
 
+@pytest.mark.parametrize("count", range(1, 7))
+def test_a_handful_of_customers_get_a_segment_each(spark, tmp_path, count):
+    rows = [raw_row(order_id=f"o{n}", user_id=f"u{n}", amount=1000 // (n + 1)) for n in range(count)]
+    segments = predictions.customer_segments(spark, write_tables(tmp_path, raw_orders=rows), at(0).date())
+    numbers = [segment for _, segment in sorted(rows_of(segments, "user_id", "segment"))]
+    assert len(numbers) == count and numbers == sorted(numbers) and set(numbers) == set(range(1, min(count, 5) + 1))
+
+
+@pytest.mark.parametrize("step", [0.25, 0.1])
+def test_close_customers_beside_a_far_outlier_use_all_segments(spark, tmp_path, step):
+    rows = [raw_row(order_id=f"o{n}", user_id=f"u{n}", amount=round(100 + n * step, 2)) for n in range(60)]
+    rows += [raw_row(order_id=f"g{n}", user_id="guest", amount=5000) for n in range(200)]
+    data_dir = write_tables(tmp_path, raw_orders=rows)
+    segments = rows_of(predictions.customer_segments(spark, data_dir, at(0).date()), "segment")
+    assert len(segments) == 61 and set(segments) == {(1,), (2,), (3,), (4,), (5,)}
+
+
+def test_the_rarest_of_many_cities_has_an_effect_of_its_own(spark):
+    city = F.when(F.col("id") < 3, "rare").otherwise((F.col("id") % 300).cast("string"))
+    examples = spark.range(3000).select(city.alias("city"), (city == "rare").cast("double").alias("label"))
+    model = learn_number(examples, Features(["city"]), penalty=0.01)
+    estimates = dict(rows_of(model(spark.sql("VALUES ('rare'), ('7'), ('unseen'), (NULL) AS new(city)"))))
+    assert estimates.pop("rare") > 0.8 and max(estimates.values()) < 0.1
+
+
 def test_recommendations_are_new_and_beat_the_bestsellers(spark, sample):
     owned, later, offered = defaultdict(set), defaultdict(set), defaultdict(set)
     bought = "SELECT user_id, product_id, event_ts FROM $successful_rows WHERE user_id || product_id IS NOT NULL"
@@ -94,8 +184,11 @@ def test_recommendations_are_new_and_beat_the_bestsellers(spark, sample):
 def test_later_outcomes_do_not_affect_predictions(spark, awkward_shop, tmp_path, name):
     keys, prediction, cut = MODELS[name]
     tables = awkward_tables()
+    # The models of orders score the later placements, and so need those. The others get nothing later at all.
     tables["raw_orders"] = [
-        row for row in tables["raw_orders"] if row["status"] == "placed" or (row["event_ts"] or cut) < cut
+        row
+        for row in tables["raw_orders"]
+        if (row["event_ts"] or cut) < cut or (keys == ["order_id"] and row["status"] == "placed")
     ]
     with_outcomes, without = (
         rows_of(getattr(predictions, name)(spark, folder), *keys, prediction)
@@ -113,9 +206,12 @@ def test_planted_faults_are_the_orders_sent_to_review(spark, tmp_path):
     planted = [
         raw_row(order_id="price", unit_price=10, quantity=20, amount=200),
         raw_row(order_id="arithmetic", amount=1000),
+        raw_row(order_id="spend", user_id="u2", product_id="P2", unit_price=90000, amount=90000),
+        raw_row(order_id="quantity", user_id="u3", quantity=500, unit_price=None),
+        raw_row(order_id="o4", user_id="u4", amount=2000, event_ts=at(300)),
     ]
     without_details = raw_row(order_id="bare", user_id=None, product_id=None, quantity=None, unit_price=None)
     data_dir = write_tables(tmp_path, raw_orders=[*ordinary, *planted, without_details])
     scores = rows_of(predictions.unusual_order_scores(spark, data_dir), "order_id", "main_reason", "needs_review")
-    assert len(scores) == 203
-    assert {row[:2] for row in scores if row[2]} == {("price", "price"), ("arithmetic", "arithmetic")}
+    assert len(scores) == 205
+    assert {row[:2] for row in scores if row[2]} == {*((signal, signal) for signal in SIGNALS), ("o4", "arithmetic")}
