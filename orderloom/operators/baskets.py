@@ -9,11 +9,11 @@ one of them lies outside the product's r - 1 widest, and so only the others are
 partners (prefix filtering; Chaudhuri et al., "A Primitive Operator for Similarity Joins", 2006).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import count_or_zero
-from orderloom.operators.ordered import top_per_group
+from orderloom.operators.ordered import ordered_groups, row_number, top_per_group
 from orderloom.session import shuffle_width
 from orderloom.sources.scratch import materialize
 
@@ -22,6 +22,7 @@ NARROW_BASKET = 128
 
 _PAIR = ["product_id", "other_product_id"]
 _BLOCK = ["account", "block"]
+_LANE = ["product_id", "lane"]
 
 
 class Baskets:
@@ -32,8 +33,9 @@ class Baskets:
         self.purchases = materialize(rows.select("user_id", "product_id").dropna().distinct())
         self.widths = materialize(self.purchases.groupBy("user_id").agg(F.count("*").alias("width")))
         wide_accounts = self.widths.where(F.col("width") > NARROW_BASKET)
-        # These ids are consecutive within each file, which is dense enough for the bit masks.
-        numbered = wide_accounts.withColumn("account", F.monotonically_increasing_id())
+        # Numbered densely, widest first, so that the bit masks are full and the number tells the rank.
+        numbered = ordered_groups(wide_accounts, [], [-F.col("width"), "user_id"]).measure(account=row_number()).rows
+        self._mask_words = wide_accounts.count() // 64 + 1
         self._wide = materialize(self.purchases.join(numbered, "user_id").select("account", "width", "product_id"))
         self.buyers = materialize(
             self.purchases.join(wide_accounts, "user_id", "left")
@@ -87,12 +89,9 @@ class Baskets:
 
     def _wide_partners(self, required: DataFrame) -> DataFrame:
         """Pairs, with repeats, among which are all that reach their mark through wide accounts alone."""
-        widest_first = Window.partitionBy("product_id").orderBy(F.desc("width"), "account")
-        searched = (
-            self._wide.join(required.where(F.col("wide_buyers") >= F.col("required")), "product_id")
-            .withColumn("place", F.row_number().over(widest_first))
-            .where(F.col("place") >= F.col("required"))
-        )
+        reachable = self._wide.join(required.where(F.col("wide_buyers") >= F.col("required")), "product_id")
+        widest_first = ordered_groups(reachable, ["product_id"], ["account"]).measure(place=row_number()).rows
+        searched = widest_first.where(F.col("place") >= F.col("required"))
         # An account's products are searched for in blocks, which spreads it over the cluster.
         blocks = F.ceil(F.col("width") / NARROW_BASKET)
         in_blocks = searched.select("account", "product_id", F.pmod(F.xxhash64("product_id"), blocks).alias("block"))
@@ -102,17 +101,27 @@ class Baskets:
         matched = in_blocks.repartition(self._tasks, *_BLOCK).join(partners.repartition(self._tasks, *_BLOCK), _BLOCK)
         return matched.where(F.col("product_id") != F.col("other_product_id")).select(*_PAIR)
 
-    def _add_wide_buyers(self, pairs: DataFrame) -> DataFrame:
-        """Raise each pair's ``shared`` by the wide accounts that bought both, taking 64 accounts at a time."""
-        masks = self._wide.groupBy("product_id", F.shiftright("account", 6).alias("word")).agg(
+    def with_masks(self, pairs: DataFrame) -> DataFrame:
+        """Each pair with every ``word`` and ``mask`` of its first product's wide buyers, and at least once.
+
+        The join multiplies the rows. A product's words are dealt into lanes, which spreads a bestseller out.
+        """
+        lanes = min(4 * self._tasks, self._mask_words)
+        masks = self._masks().withColumn("lane", (F.col("word") % lanes).cast("int"))
+        in_lanes = pairs.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        return in_lanes.repartition(self._tasks, *_LANE).join(masks, _LANE, "left").drop("lane")
+
+    def _masks(self) -> DataFrame:
+        return self._wide.groupBy("product_id", F.shiftright("account", 6).alias("word")).agg(
             F.expr("bit_or(shiftleft(1L, int(account % 64)))").alias("mask")
         )
+
+    def _add_wide_buyers(self, pairs: DataFrame) -> DataFrame:
+        """Raise each pair's ``shared`` by the wide accounts that bought both, taking 64 accounts at a time."""
         in_both = F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
-        # The join multiplies the rows, so it is spread over more tasks than its input alone would get.
         return (
-            pairs.repartition(self._tasks, "product_id")
-            .join(masks, "product_id", "left")
-            .join(masks.toDF("other_product_id", "word", "other_mask"), ["other_product_id", "word"], "left")
+            self.with_masks(pairs)
+            .join(self._masks().toDF("other_product_id", "word", "other_mask"), ["other_product_id", "word"], "left")
             .groupBy(*pairs.drop("shared").columns)
             .agg((F.max("shared") + count_or_zero(F.sum(in_both))).alias("shared"))
         )

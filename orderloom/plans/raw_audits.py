@@ -13,6 +13,7 @@ from orderloom.operators.joins import join_lookup
 from orderloom.operators.ordered import ordered_groups, previous
 from orderloom.plans.staging import is_valid
 from orderloom.schema import EVENT_FIELDS, TEXT_LIMITS
+from orderloom.session import shuffle_width
 from orderloom.sources.scratch import materialize
 
 # Each bucket takes the delays strictly below its bound that no earlier bucket took.
@@ -94,12 +95,15 @@ def ingest_outages(raw: DataFrame, longer_than: timedelta = timedelta(minutes=10
     is_outage = micros_between("gap_start", "gap_end") > to_micros(longer_than)
     outages = materialize(neighbours.where(is_outage).select("gap_start", "gap_end"))
 
-    # Joining on the date first compares each row with that day's outages only.
+    # Joining on the date first compares each row with that day's outages only. A salt spreads a busy day.
     days = F.explode(F.sequence(F.to_date("gap_start"), F.to_date("gap_end")))
+    salts = shuffle_width(raw.sparkSession)
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
     event_ts, ingested_at = F.col("event_ts"), F.col("ingested_at")
     held_up = (
         raw.select(event_ts, ingested_at, F.to_date(event_ts).alias("day"))
-        .join(outages.withColumn("day", days), "day")
+        .withColumn("salt", F.pmod(F.hash(event_ts, F.spark_partition_id()), F.lit(salts)))
+        .join(outages.withColumn("day", days).withColumn("salt", every_salt), ["day", "salt"])
         .where((event_ts > F.col("gap_start")) & (event_ts < F.col("gap_end")))
         .where(ingested_at >= F.col("gap_end"))
         .groupBy("gap_start")

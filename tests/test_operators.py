@@ -88,11 +88,15 @@ def test_only_a_lookup_that_measures_small_is_broadcast(spark, skewed, label_len
     assert ("_salt" in plan_of(join_lookup(skewed, lookup, "key"))) == is_salted
 
 
-@pytest.mark.parametrize(("customers", "widths"), [(40, [1, 2, 3, 5, 6, 7, 25, 30]), (3000, [6] * 20 + [7])])
+@pytest.mark.parametrize(
+    ("customers", "widths"), [(40, [1, 2, 3, 5, 6, 7, 25, 30]), (3000, [6] * 20 + [7]), (600, [2, 3, 8, 9, 30])]
+)
 def test_top_partners_count_wide_baskets_in_full(spark, customers, widths):
     draw = random.Random(2)
     products = [f"P{number:02}" for number in range(30)]
     baskets = {f"u{user}": draw.sample(products, draw.choice(widths)) for user in range(customers)}
+    for user in list(baskets)[::3]:
+        baskets[user] = sorted({*baskets[user], "P00"})
     shared = Counter(pair for basket in baskets.values() for pair in permutations(basket, 2))
     expected = []
     for product in products:
@@ -102,6 +106,14 @@ def test_top_partners_count_wide_baskets_in_full(spark, customers, widths):
     assert_same_rows(rows_of(Baskets(bought).top_partners(k=3, min_shared=2)), expected)
 
 
+def test_no_task_gets_most_of_a_bestsellers_lookups(spark):
+    bought = table(spark, ["user_id", "product_id"], [(user, product) for user in range(2100) for product in range(7)])
+    pairs = table(spark, ["product_id", "other_product_id"], [(0, other) for other in range(1, 7)])
+    lookups = Baskets(bought).with_masks(pairs).select(F.spark_partition_id().alias("task"), "mask")
+    tasks = Counter(rows_of(lookups, "task"))
+    assert tasks.total() == 6 * 33 and max(tasks.values()) < tasks.total() / 3
+
+
 def test_components_follow_a_long_chain(spark):
     chain = random.Random(4).sample(range(40), 40)
     links = [*zip(chain, chain[1:], strict=False), (101, 100), (100, 101), (200, 200)]
