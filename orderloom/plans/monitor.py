@@ -108,10 +108,7 @@ def _ingested_within(span: timedelta, as_of: datetime | None) -> Column:
 
 
 def _breakdown(raw: DataFrame, column: str) -> DataFrame:
-    all_rows = raw.select(F.count("*")).scalar()
-    return (
-        raw.groupBy(column)
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("share_pct", rounded_percent("row_count", all_rows, "decimal(4,1)"))
-        .orderBy(F.desc("row_count"), F.asc_nulls_last(column))
-    )
+    counts = raw.groupBy(column).agg(F.count("*").alias("row_count"))
+    # The total shares the shuffle of the counts, so the raw rows are scanned once.
+    share = rounded_percent("row_count", counts.select(F.sum("row_count")).scalar(), "decimal(4,1)")
+    return counts.withColumn("share_pct", share).orderBy(F.desc("row_count"), F.asc_nulls_last(column))

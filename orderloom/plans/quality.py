@@ -12,6 +12,7 @@ from orderloom.functions.numbers import count_or_zero
 from orderloom.schema import STATUSES
 
 # Model, then column, then its checks: "not_null", "unique" or {"accepted_values": [...]}.
+# For "unique", several columns joined by commas make a composite key.
 Check = str | Mapping[str, Sequence[Any]]
 Declaration = Mapping[str, Mapping[str, Sequence[Check]]]
 
@@ -93,7 +94,8 @@ def _test_model(rows: DataFrame, columns: Mapping[str, Sequence[Check]]) -> list
                     accepted[column] = values
                 case "unique":
                     repeats = _result(column, "unique", F.count("*"))
-                    results.append(check_unique(rows, [column]).select(F.inline(F.array(repeats))))
+                    key = [name.strip() for name in column.split(",")]
+                    results.append(check_unique(rows, key).select(F.inline(F.array(repeats))))
                 case _:
                     raise ValueError(f"unknown check {check!r} on column {column}")
     return [_test_values(rows, not_null, accepted), *results] if not_null or accepted else results

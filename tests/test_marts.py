@@ -115,6 +115,24 @@ def test_the_test_run_takes_another_declaration(raw, marts):
         refresh.run_data_tests(raw, marts, {"stg_orders": {"city": ["tidy"]}})
 
 
+def test_a_composite_key_can_be_declared_unique(raw, marts):
+    keys = {"order_date, city, category": ["unique"], "order_date": ["unique"]}
+    failed = refresh.run_data_tests(raw, marts, {"mart_daily_revenue": keys}).failed
+    assert [test.column_name for test in failed] == ["order_date"]
+
+
+def test_a_table_stays_readable_while_it_is_replaced_and_other_runs_see_the_successor(spark, tmp_path):
+    target = Namespace(spark, "versioned", str(tmp_path))
+    target.create()
+    for version in range(3):
+        target.replace("numbers", spark.range(version, version + 1))
+    old_files = target.read("numbers").inputFiles()
+    target.replace("numbers", spark.range(3, 4).toDF("renamed"))
+    assert rows_of(spark.read.parquet(*old_files)) == [(2,)]
+    assert rows_of(spark.table("versioned.numbers"), "renamed") == [(3,)]
+    assert rows_of(Namespace(spark, "another_run", str(tmp_path)).read("numbers")) == [(3,)]
+
+
 def test_the_monitor_lists_the_most_frequent_first(raw, marts):
     figures = rows_of(refresh.take_snapshot(raw, marts), "section", "item", "figure")
     assert [item for section, item, _ in figures if section == "status"][:2] == ["placed", "delivered"]
