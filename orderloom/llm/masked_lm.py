@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.documents import PerWorker, packed, shard_count, shard_of, with_measures
+from orderloom.llm.documents import PerWorker, grouped_evenly, packed, shard_count, shard_of, with_measures
 from orderloom.llm.window_network import WindowNetwork
 from orderloom.llm.words import SPACED_LOWER, Words, pieces
 
@@ -66,7 +66,8 @@ def fit_masked_lm(docs: DataFrame, training: Training = Training()) -> MaskedLan
     turns = training.averagings_per_epoch
     sharded = rows.withColumn("shard", shard_of(shard_count(rows, training.shard_bytes, at_least=turns)))
     for turn in range(training.epochs * turns):
-        shards = sharded.where(F.col("shard") % turns == turn % turns).groupBy("shard")
+        in_turn = sharded.where(F.col("shard") % turns == turn % turns)
+        shards = grouped_evenly(in_turn.withColumn("shard", (F.col("shard") / turns).cast("int")), "shard")
         trained = shards.applyInArrow(lambda shard: _train_on_shard(model, training, turn, shard), _BLOCKS)
         totals = _summed(trained, len(model.weights) + 1)
         if tokens := totals[-1]:
