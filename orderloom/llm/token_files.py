@@ -41,6 +41,7 @@ _ENCODED_AT_ONCE = 2**18
 _READ_AT_ONCE = 2**20
 _DOCUMENTS = "doc_id long, file string, offset long, n_tokens long"
 _FILES = "file string, n_ids long, ids_before long"
+_READ_BACK = "doc_id long, start long, n_tokens long, ids binary"
 
 
 def write_token_files(
@@ -98,7 +99,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     # A few bytes of index stand for much reading, which Spark would otherwise leave to a single task.
     spread = stretches.repartition(shuffle_width(spark), "file", "stretch").groupBy("file", "stretch")
     uri = _tokens_uri(spark, folder)
-    return spread.applyInArrow(lambda own: _read_stretch(uri, own), "doc_id long, start long, n_tokens long, ids binary")
+    return spread.applyInArrow(lambda documents: _read_stretch(uri, documents), _READ_BACK)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,7 +41,8 @@ def hostile_texts(count):
 
 
 def test_each_reply_is_an_example_in_which_only_it_is_trained(spark):
-    turns = [("system", "é"), ("user", "hi"), ("assistant", "😀 yes"), ("user", "and?"), ("assistant", ""), ("user", "x")]
+    turns = [("system", "é"), ("user", "hi"), ("assistant", "😀 yes")]
+    turns += [("user", "and?"), ("assistant", ""), ("user", "unanswered")]
     rows = [(1, turn, *said) for turn, said in enumerate(turns)][::-1]
     examples = expand_replies(turns_of(spark, rows)).orderBy("example").collect()
     assert [row.text for row in examples] == [formatted(*turns[:count]) for count in (3, 5, 6)]

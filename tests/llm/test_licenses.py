@@ -38,9 +38,10 @@ def test_edited_notices_match_just_if_brute_force_containment_says_so(spark):
     draw, rows, expected = random.Random(0), [], []
     for doc_id in range(900):
         name = draw.choice(list(notices))
-        edits = [draw.choices([word, "", "other", f"{word} more"], [94, 2, 2, 2])[0] for word in notices[name][0].split()]
+        (notice,) = notices[name]
+        edits = [draw.choices([word, "", "other", f"{word} more"], [94, 2, 2, 2])[0] for word in notice.split()]
         text = " ".join([prose(draw.randrange(300), doc_id), *edits, prose(draw.randrange(30), 1)])
-        containment = len(shingles(text) & shingles(notices[name][0])) / len(shingles(notices[name][0]))
+        containment = len(shingles(text) & shingles(notice)) / len(shingles(notice))
         rows.append((doc_id, text))
         expected += [(doc_id, name, containment)] * (containment >= 0.8)
     found = scan_licenses(documents(spark, rows), notices).selectExpr("doc_id", "inline(license_matches)")

@@ -54,7 +54,7 @@ class TestWithHotLines:
             line = edited(draw.choice(lines), draw)
             lines.append(edited(line, draw) if draw.random() < 0.4 else line)
         draw.shuffle(lines)
-        rows = [(doc_id - 5, "\n".join([*lines[doc_id::120], f"page {doc_id} of many", "menu"])) for doc_id in range(120)]
+        rows = [(page - 5, "\n".join([*lines[page::120], f"page {page} of many", "menu"])) for page in range(120)]
         rows += [*odd_documents(), (9008, prose(70_000, seed=9002).replace("w4999 ", "w499 ", 1))]
         result = dedup_lines(documents(spark, rows))
         assert_same_rows(rows_of(result), brute_force(rows))

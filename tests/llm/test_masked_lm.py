@@ -94,6 +94,17 @@ def test_an_empty_corpus_gives_a_uniform_model(spark):
     assert scored.first().pseudo_perplexity == pytest.approx(SMALL.slots, rel=1e-3)
 
 
+def test_the_network_beats_the_counts_alone_on_held_out_sample_documents(spark, data_root):
+    rows = sample_documents(data_root)
+    learning, held_out = documents(spark, rows[:800]), documents(spark, rows[800:])
+    by_counts, by_network = (
+        score_documents(held_out, fit_masked_lm(learning, Training(epochs=epochs))).toArrow().to_pandas()
+        for epochs in (0, 1)
+    )
+    gain = by_network.pseudo_log_likelihood.sum() - by_counts.pseudo_log_likelihood.sum()
+    assert gain / by_counts.n_tokens.sum() > 0.1
+
+
 def test_the_report_scores_every_word_of_every_document(spark, data_root):
     report = pseudo_likelihood_scores(spark, str(data_root / "sf0.01")).toArrow()
     expected = [(doc_id, len(words_of(text))) for doc_id, text in sample_documents(data_root)]

@@ -46,7 +46,8 @@ class TestWithManySources:
 
     def test_the_fraction_is_the_chance_of_one_more_copy_whatever_the_partitioning(self, spark):
         source = F.when(F.col("id") < 3000, "big").when(F.col("id") < 4000, "unwanted")
-        docs = with_clashing_columns(spark.range(5000).select("id", F.lit("w"), source).toDF("doc_id", "text", "source"))
+        plain = spark.range(5000).select("id", F.lit("w"), source).toDF("doc_id", "text", "source")
+        docs = with_clashing_columns(plain)
         plan = plan_mix(docs, {"big": 1, None: 1})
         mixed = rows_of(apply_mix(docs, plan), "source", "doc_id", "copy")
         copies = Counter((source, copy) for source, _, copy in mixed)
