@@ -60,8 +60,9 @@ def dedup_substrings(docs: DataFrame, window: int = WINDOW_WORDS, shard_bytes: i
     A null text stays null and has no words. A row without a ``doc_id`` is neither earlier nor later than
     another: it stays whole and removes nothing. Rows with the same id remove nothing from each other.
     """
-    rows = packed(docs)
-    search = _AnchorSearch(window, shard_count(rows, shard_bytes, at_least=shuffle_width(docs.sparkSession)))
+    rows, tasks = packed(docs), shuffle_width(docs.sparkSession)
+    # A multiple of the tasks, so that each gets as many shards as the others.
+    search = _AnchorSearch(window, buckets=tasks * shard_count(rows, tasks * shard_bytes))
     rows = rows.withColumn("shard", shard_of(search.buckets))
     shards = grouped_evenly(rows.drop("row").dropna(), "shard")
 
