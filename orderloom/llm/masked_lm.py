@@ -7,6 +7,7 @@ Tokens are words with A-Z lower-cased, hashed into a fixed number of slots, so t
 same size for any corpus and no token is unknown to it.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.documents import PerWorker, grouped_evenly, packed, shard_count, shard_of, with_measures
 from orderloom.llm.window_network import WindowNetwork
 from orderloom.llm.words import SPACED_LOWER, Words, pieces
+from orderloom.session import shuffle_width
 
 # Tasks hand in vectors as blocks of this many numbers, so that adding them up is spread over many tasks too.
 _BLOCK = 2**13
@@ -180,8 +182,11 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _summed(blocks: DataFrame, length: int) -> np.ndarray:
-    """The sum of the tasks' vectors. Only that one vector is collected, however many tasks there were."""
+    """The sum of the tasks' vectors, added up in two levels. Only that one vector is collected."""
+    lanes = math.ceil(shuffle_width(blocks.sparkSession) * _BLOCK / length)
+    in_lanes = blocks.withColumn("lane", F.spark_partition_id() % lanes).repartition("block", "lane")
+    sums = in_lanes.mapInArrow(_add_blocks, _BLOCKS).repartition("block").mapInArrow(_add_blocks, _BLOCKS)
     total = np.zeros(length)
-    for block, numbers in blocks.repartition("block").mapInArrow(_add_blocks, _BLOCKS).collect():
+    for block, numbers in sums.collect():
         total[block : block + _BLOCK] = np.frombuffer(numbers)
     return total
