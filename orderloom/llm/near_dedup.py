@@ -101,7 +101,8 @@ def _classes(rows: DataFrame, settings: NearDuplicates) -> DataFrame:
     shingles = on_texts(partial(_shingle_lists, settings.shingle_words), "array<long>")
     candidates = store(texts.select("node", "doc_id", "centres", shingles.alias("shingles")))
 
-    links = verified_links(candidates, settings.percent).unionByName(copies.drop("digest"))
+    equal_sets = store(copies.where(F.col("source") != F.col("target")).drop("digest"))
+    links = verified_links(candidates, settings.percent).unionByName(equal_sets)
     roots = connected_components(links).withColumnRenamed("node", "doc_id")
     return join_salted(sketches.select(*_DOCUMENT, "n_shingles"), roots, "doc_id").select(
         *_DOCUMENT, "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), F.isnull("root").alias("kept")
