@@ -2,8 +2,11 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the tables
 ``documents`` and ``benchmark``. All stages but the last return rows of ``docs``, with the same columns.
+As a script, it takes the data folder and a new folder for the report of the last stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from orderloom.llm.mixing import mix_sources
 from orderloom.llm.near_dedup import drop_near_duplicates
 from orderloom.llm.queries import SOURCE_WEIGHTS, token_checksums
 from orderloom.llm.repetition import drop_repetitive
+from orderloom.session import build_session
 from orderloom.sources.dataset import read_table
 from orderloom.sources.scratch import scratch_folder
 
@@ -58,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("report", help="a new folder for each document's place in the token files")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.report)
