@@ -30,8 +30,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
         assert docs.dtypes == given.dtypes
         docs = materialize(stage(spark, docs, folder))
         ids.append(Counter(doc_id for (doc_id,) in rows_of(docs, "doc_id")))
-    clean = [*range(10), None, 9005, 9007]
-    assert ids[0] == Counter([*clean, 21, 22, 9005, 9005, 9006])
+    # Id 9005 has two different texts, and a repeat of one of them.
+    clean = [*range(10), None, 9005, 9005, 9007]
+    assert ids[0] == Counter([*clean, 21, 22, 9005, 9006])
     assert ids[1] == Counter([*clean, 22])
     assert ids[2] == Counter(clean)
     assert ids[3] == ids[4] == Counter([*clean, *range(10), *range(10)])
