@@ -136,6 +136,8 @@ def _unigram_model(counts: np.ndarray, training: Training) -> MaskedLanguageMode
     rank = np.argsort(by_frequency)
     share_before = np.append(0, np.cumsum(shares[by_frequency]))[rank]
     class_of = np.minimum(share_before * network.classes, network.classes - 1).astype(np.int32)
+    # Training never meets an unseen token. Those seen once stand in for them, in a class that they share.
+    class_of[counts <= 1] = network.classes - 1
     priors = np.bincount(class_of, shares, network.classes)
     # Frequent tokens have an input row each. The others use that of their class, and the last row pads.
     own_rows = network.inputs - network.classes - 1
