@@ -1,7 +1,7 @@
 """From events to messages and back, and from messages to raw rows. All but the last step also take streams."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +9,12 @@ from pyspark.sql.types import StringType, StructType
 
 from orderloom.functions.numbers import to_cents
 from orderloom.functions.payloads import finite_or_null, format_iso_time, parse_iso_time, parse_object, with_all_digits
-from orderloom.functions.times import instant
-from orderloom.operators.ordered import first_per_group
+from orderloom.functions.times import instant, slot_number
+from orderloom.operators.ordered import first_per_group, nulls_last
 from orderloom.schema import EVENT_FIELDS, MESSAGE_POSITION, PAYLOAD_SCHEMA
 
 HIGH_VALUE_THRESHOLD = 5000
+SENDING_INTERVAL = timedelta(seconds=30)
 
 
 def encode_events(events: DataFrame, key: str = "order_id") -> DataFrame:
@@ -64,6 +65,16 @@ def stamp_ingestion(events: DataFrame, now: datetime | None = None) -> DataFrame
     return events.withColumn("ingested_at", instant(now))
 
 
+def sending_interval() -> Column:
+    """The number of the interval in which a message was sent."""
+    return slot_number("broker_ts", SENDING_INTERVAL)
+
+
+def precedence() -> list[Column | str]:
+    """The ascending order among rival messages: the earliest event, nulls last, then the first in the topic."""
+    return [*nulls_last("event_ts"), *MESSAGE_POSITION]
+
+
 def dedup_batch(decoded: DataFrame, keys: Sequence[str] = ("order_id",), prefer: Sequence[Column] = ()) -> DataFrame:
     """One message per key: by ``prefer``, then the earliest event, then the first in the topic. Null is one key."""
-    return first_per_group(decoded, keys, [*prefer, F.asc_nulls_last("event_ts"), *MESSAGE_POSITION])
+    return first_per_group(decoded, keys, [*prefer, *precedence()])

@@ -16,6 +16,9 @@ from orderloom.sources.scratch import materialize
 DAILY_REVENUE_KEYS = ("order_date", "city", "category")
 PRODUCT_KEYS = ("product_id", "product_name", "category")
 
+# The columns that the keys of the three core marts are made of.
+MART_KEYS = ("order_date", "city", "category", "payment_type", "value_bucket", "product_id", "product_name")
+
 
 def daily_revenue(enriched: DataFrame) -> DataFrame:
     """Orders, customers, revenue and units per day, city and category, over successful rows."""

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans import raw_audits, topic_audits
+from orderloom.plans import drift, lineage, raw_audits, topic_audits
 from orderloom.queries.inputs import order_topic, raw_orders, staged_orders
 from orderloom.sources.dataset import read_table
 
@@ -41,6 +41,16 @@ def amount_and_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_audits.amount_and_price_audit(staged_orders(spark, data_dir), catalog)
 
 
+def value_distribution_drift(spark: SparkSession, data_dir: str, baseline_days: int = drift.BASELINE_DAYS) -> DataFrame:
+    """Per ingest day, how far each field's values have moved from those of the four weeks before."""
+    return drift.value_drift(staged_orders(spark, data_dir), baseline_days)
+
+
+def message_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message traced to the mart rows that it feeds, or to the layer where it was dropped."""
+    return lineage.message_lineage(order_topic(spark, data_dir).read())
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that messages really carry, against the declared ones."""
     return topic_audits.schema_drift(order_topic(spark, data_dir).read())
