@@ -18,17 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.jobs import full_run, refresh, upkeep
 from orderloom.jobs.incremental import IncrementalRevenue
 from orderloom.plans.events import encode_events
-from orderloom.plans.quality import MODEL_TESTS
+from orderloom.plans.quality import MODEL_TESTS, REPORT_TESTS, Declaration
 from orderloom.queries import Query, all_queries
 from orderloom.session import build_session
 from orderloom.sources.database import Database, DatabaseTable
 from orderloom.sources.dataset import with_utc_times
 from orderloom.sources.raw_store import RawStore, scan_raw
 from orderloom.sources.scratch import own_scratch
+from orderloom.sources.screened_table import ScreenedTable
 from orderloom.sources.topic import Topic, open_topic
 from orderloom.sources.warehouse import Namespace
 from orderloom.streaming import alerts, dashboards, order_state, routing, sessions
-from orderloom.streaming.ingest import OrderIngest
+from orderloom.streaming.ingest import OrderIngest, RawTarget
 from orderloom.streaming.job import TRIGGER_INTERVAL, StreamJob
 from orderloom.streaming.metrics import MeteredIngest
 
@@ -97,8 +98,7 @@ def publish(spark: SparkSession, arguments: Arguments) -> None:
 
 def ingest(spark: SparkSession, arguments: Arguments) -> None:
     """Stream a topic into the raw table, resuming from the checkpoint."""
-    topic, address = open_topic(spark, arguments.topic), arguments.target
-    target = DatabaseTable.from_settings(spark, address) if address.startswith("jdbc:") else RawStore(spark, address)
+    topic, target = open_topic(spark, arguments.topic), _raw_target(spark, arguments)
     job = (MeteredIngest if arguments.metrics else OrderIngest)(spark, arguments.checkpoint, target, arguments.clock)
     _run_stream(job, topic, arguments)
     logger.info("wrote %d rows", job.rows_written)
@@ -125,10 +125,15 @@ def refresh_marts(spark: SparkSession, arguments: Arguments) -> None:
 
 def check(spark: SparkSession, arguments: Arguments) -> int:
     """Run the data tests on the staged view and the stored marts. Exits with 1 if any fails."""
-    declaration = json.loads(arguments.tests.read_text(encoding="utf-8")) if arguments.tests else MODEL_TESTS
+    declaration = _declaration(arguments, MODEL_TESTS)
     return _report(refresh.run_data_tests(scan_raw(spark, arguments.raw), _namespace(spark, arguments), declaration))
 
 
+def check_reports(spark: SparkSession, arguments: Arguments) -> int:
+    """Run the data tests on the reports by ingest date. Exits with 1 if any fails."""
+    return _report(refresh.run_report_tests(scan_raw(spark, arguments.raw), _declaration(arguments, REPORT_TESTS)))
+
+
 def monitor(spark: SparkSession, arguments: Arguments) -> None:
     """Show raw counts, freshness, statuses, top cities, mart sizes and revenue."""
     _show(refresh.take_snapshot(scan_raw(spark, arguments.raw), _namespace(spark, arguments), arguments.as_of))
@@ -206,6 +211,17 @@ def _run_stream(job: StreamJob, topic: Topic, arguments: Arguments) -> None:
             running.stop()
 
 
+def _raw_target(spark: SparkSession, arguments: Arguments) -> RawTarget:
+    if not arguments.target.startswith("jdbc:"):
+        return RawStore(spark, arguments.target)
+    table = DatabaseTable.from_settings(spark, arguments.target)
+    return ScreenedTable(table, f"{arguments.checkpoint}/refused") if table.limit_text else table
+
+
+def _declaration(arguments: Arguments, standard: Declaration) -> Declaration:
+    return json.loads(arguments.tests.read_text(encoding="utf-8")) if arguments.tests else standard
+
+
 def _namespace(spark: SparkSession, arguments: Arguments, name: str | None = None) -> Namespace:
     name = name or arguments.namespace
     return Namespace(spark, name, f"{arguments.warehouse}/{name}" if arguments.warehouse else None)
@@ -250,7 +266,7 @@ _OPTIONS = {
     "--warehouse": {"help": "a folder to keep namespaces in, so that runs find them without a metastore"},
     "--marts": {"nargs": "+", "choices": refresh.MARTS, "default": refresh.CORE_MARTS, "metavar": "MART"},
     "--database": {"help": "a jdbc: address to copy the marts to"},
-    "--tests": {"type": Path, "help": "a JSON file of model, column and checks in place of the 16 standard tests"},
+    "--tests": {"type": Path, "help": "a JSON file of model, column and checks in place of the standard tests"},
     "--clock": {"type": datetime.fromisoformat, "help": "the time to stamp on new rows (default: now)"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the time to report on (default: now)"},
     "--until": {"type": datetime.fromisoformat, "help": "take the rows ingested before this time (default: all)"},
@@ -273,6 +289,7 @@ _COMMANDS = {
     "stream": (stream, ["--topic", "--checkpoint"], ["job", "--raw", "--profiles", *_PACE]),
     "refresh": (refresh_marts, ["--raw"], ["--marts", "--database", *_MARTS]),
     "check": (check, ["--raw"], ["--tests", *_MARTS]),
+    "check-reports": (check_reports, ["--raw"], ["--tests"]),
     "monitor": (monitor, ["--raw"], ["--as-of", *_MARTS]),
     "run": (run, ["--topic", "--folder"], ["--existing", "--clock", "--limit", *_MARTS]),
     "update-revenue": (update_revenue, ["--raw", "--mart"], ["--until"]),

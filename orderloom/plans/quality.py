@@ -40,6 +40,32 @@ MODEL_TESTS: Declaration = {
     },
 }
 
+_REPORTED_STATUSES = tuple(status.upper() for status in STATUSES)
+
+REPORT_TESTS: Declaration = {
+    "stage_by_ingest_date": {
+        "order_id": ["unique"],
+        "amount_usd": ["not_null"],
+    },
+    "segment_orders": {
+        "order_id": ["unique"],
+        "amount_usd": ["not_null"],
+        "status_clean": [{"accepted_values": _REPORTED_STATUSES}],
+    },
+    "city_daily_revenue": {
+        "revenue_date,city": ["unique"],
+        "total_revenue": ["not_null"],
+    },
+    "status_share_by_city": {
+        "city": ["not_null"],
+        "status_clean": [{"accepted_values": _REPORTED_STATUSES}],
+    },
+    "top_n_products": {
+        "product_id": ["not_null"],
+        "total_revenue": ["not_null"],
+    },
+}
+
 
 def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every listed column that is null in it, named in ``column_name``."""

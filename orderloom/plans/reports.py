@@ -74,3 +74,15 @@ def top_n_products(orders: DataFrame, n: int = 100) -> DataFrame:
     rank = F.rank().over(Window.orderBy(by_revenue)).cast("bigint")
     leaders = products.orderBy(by_revenue, by_id).limit(n)
     return leaders.withColumn("revenue_rank", rank).orderBy(by_revenue, by_id)
+
+
+def report_models(raw: DataFrame) -> dict[str, DataFrame]:
+    """The lenient staging and the four reports over it that have data tests, by name."""
+    orders = stage_by_ingest_date(raw)
+    return {
+        "stage_by_ingest_date": orders,
+        "segment_orders": segment_orders(orders),
+        "city_daily_revenue": city_daily_revenue(orders),
+        "status_share_by_city": status_share_by_city(orders),
+        "top_n_products": top_n_products(orders),
+    }

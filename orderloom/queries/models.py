@@ -1,12 +1,14 @@
 """The staged and enriched views, the marts and their data tests."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.times import instant
 from orderloom.jobs import refresh
 from orderloom.jobs.incremental import IncrementalRevenue
 from orderloom.plans import quality
@@ -15,6 +17,7 @@ from orderloom.plans.staging import ENRICHED_VIEW, STAGED_VIEW, register_views
 from orderloom.queries import season
 from orderloom.queries.inputs import raw_orders, staged_orders, stored_marts
 from orderloom.schema import STATUSES
+from orderloom.sources.database import Database
 from orderloom.sources.dataset import read_table
 from orderloom.sources.scratch import scratch_folder
 
@@ -82,6 +85,17 @@ def incremental_daily_revenue(
     return mart.table.read()
 
 
+def publish_marts_to_database(
+    spark: SparkSession, data_dir: str, first_until: datetime = season.FIRST_PUBLICATION_END
+) -> DataFrame:
+    """Publish the core marts of the early rows to the configured database, then those of all, and read them back."""
+    raw, configured = raw_orders(spark, data_dir), Database.from_settings(spark)
+    database = replace(configured, schema=configured.schema or "analytics")
+    for rows in (raw.where(F.col("ingested_at") < instant(first_until)), raw):
+        refresh.publish_marts(stored_marts(rows), database)
+    return refresh.published_marts(database)
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts, then run the 16 data tests on them and on the staged view."""
     raw = raw_orders(spark, data_dir)

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.jobs import refresh
 from orderloom.plans import reports
 from orderloom.queries import season
 from orderloom.queries.inputs import raw_orders
@@ -39,3 +40,9 @@ def status_share_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_n_products(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The product ids with the highest revenue, cancelled rows included."""
     return reports.top_n_products(stage_by_ingest_date(spark, data_dir), n)
+
+
+def report_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 11 data tests of these reports, each with its number of failures and whether it passed."""
+    outcome = refresh.run_report_tests(raw_orders(spark, data_dir))
+    return outcome.report.withColumnRenamed("column_name", "column_names")

@@ -25,6 +25,7 @@ LAST_DEMAND_LEARNING_DAY = date(2024, 3, 9)
 # Where a history is loaded in several steps, the times at which one step ends and the next begins.
 INGEST_STOP = midnight(date(2024, 3, 28))
 DATABASE_SECOND_BATCH = midnight(date(2024, 2, 1))
+FIRST_PUBLICATION_END = midnight(date(2024, 2, 1))
 REVENUE_LOAD_ENDS = (midnight(date(2024, 3, 18)), midnight(date(2024, 3, 22)))
 
 # The fortnight that the raw slice fetches.

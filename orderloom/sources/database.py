@@ -5,9 +5,9 @@ Rows therefore go to a staging table first, and one transaction then moves them
 """
 
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, closing, contextmanager
+from dataclasses import dataclass, field, replace
 from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
@@ -15,6 +15,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.text import has_overlong_text
 from orderloom.schema import RAW_COLUMNS, RAW_SCHEMA, TEXT_LIMITS
 from orderloom.session import configure, is_single_process
 from orderloom.sources.scratch import scratch_folder
@@ -28,16 +29,17 @@ _STAGING_ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class Database:
-    """A database, and how many connections may be open to it. Its tables can take the marts."""
+    """A database, and how many connections may be open to it. The marts go to its ``schema``, or to the user's own."""
 
     spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    schema: str | None = None
 
     @classmethod
     def from_settings(cls, spark: SparkSession, url: str | None = None) -> "Database":
-        """Read ``url``, ``user``, ``password``, ``driver`` and ``connections`` from the session's settings.
+        """Read ``url``, ``user``, ``password``, ``driver``, ``connections`` and ``schema`` from the session's settings.
 
         Without an address, a single-process session gets an embedded database in its scratch space.
         """
@@ -46,6 +48,7 @@ class Database:
             url=url or _setting(spark, "url") or _embedded_url(spark),
             properties={name: value for name in ("user", "password", "driver") if (value := _setting(spark, name))},
             connections=int(_setting(spark, "connections") or cls.connections),
+            schema=_setting(spark, "schema"),
         )
 
     @property
@@ -69,12 +72,30 @@ class Database:
                 return False
             return True
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Give a table new content in one transaction, creating it if absent. Readers never see it half filled."""
-        self._write(rows.limit(0), table, "ignore")
-        with self.staged(rows, rows.count()) as staging, self.transaction() as statement:
-            statement.execute(f"DELETE FROM {table}")
-            statement.execute(f"INSERT INTO {table} SELECT * FROM {staging}")
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Give tables of the schema new content, creating them and the schema if absent.
+
+        All rows are staged first, and one transaction switches all tables. Until then, and after any
+        failure, readers have the old content of each.
+        """
+        self._create_schema()
+        with ExitStack() as stagings:
+            switches = []
+            for name, rows in tables.items():
+                table, columns = self._qualify(name), ", ".join(f'"{column}"' for column in rows.columns)
+                self._write(rows.limit(0), table, "ignore")
+                staging = stagings.enter_context(self.staged(rows, rows.count()))
+                switches += [f"DELETE FROM {table}", f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"]
+            with self.transaction() as statement:
+                for switch in switches:
+                    statement.execute(switch)
+
+    def read(self, name: str, spread_by: str) -> DataFrame:
+        """A table of the schema, fetched over parallel connections by the remainder of a numeric column."""
+        remainder = f'ABS(MOD(CAST(COALESCE("{spread_by}", 0) AS BIGINT), {self.connections}))'
+        parts = f'(SELECT stored.*, {remainder} AS "_part" FROM {self._qualify(name)} stored) fetched'
+        reader = self.reader().options(dbtable=parts, numPartitions=self.connections)
+        return reader.load(partitionColumn="_part", lowerBound=0, upperBound=self.connections).drop("_part")
 
     @contextmanager
     def staged(self, rows: DataFrame, count: int) -> Iterator[str]:
@@ -118,6 +139,20 @@ class Database:
             finally:
                 connection.rollback()
 
+    def _qualify(self, name: str) -> str:
+        return f"{self.schema}.{name}" if self.schema else name
+
+    def _create_schema(self) -> None:
+        if not self.schema:
+            return
+        with self.transaction() as statement:
+            # Not every database knows IF NOT EXISTS.
+            with closing(statement.getConnection().getMetaData().getSchemas()) as schemas:
+                while schemas.next():
+                    if schemas.getString(1).lower() == self.schema.lower():
+                        return
+            statement.execute(f"CREATE SCHEMA {self.schema}")
+
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         rows.write.jdbc(self.url, table, mode, {"batchsize": "10000", **self.properties})
 
@@ -126,7 +161,7 @@ class Database:
 class DatabaseTable:
     """A typed table of the fourteen raw columns, without a key. ``ingested_at`` defaults to the current time.
 
-    With ``limit_text``, the text columns have the lengths of ``TEXT_LIMITS``, and a batch with a longer
+    With ``limit_text``, the text columns take the code points of ``TEXT_LIMITS``, and a batch with a longer
     text fails as a whole. Times are ``TIMESTAMP WITH TIME ZONE`` in PostgreSQL, and elsewhere a
     ``TIMESTAMP`` in UTC. JDBC would pass the latter through each machine's local time, which shifts
     values, so it travels as text and numbers instead.
@@ -142,6 +177,10 @@ class DatabaseTable:
         table, limit_text = _setting(spark, "table") or cls.table, _setting(spark, "limitText") == "true"
         return cls(Database.from_settings(spark, url), table, limit_text)
 
+    def fresh(self) -> "DatabaseTable":
+        """A table like this one, under a name that nothing has used yet."""
+        return replace(self, table=f"{self.table}_{uuid.uuid4().hex[:12]}")
+
     def create(self) -> None:
         """Create the table, and the one that lists its batches, if absent."""
         if not self.database.has_table(self.table):
@@ -158,6 +197,8 @@ class DatabaseTable:
         count = rows.count()
         if not count or self.database.number(f"SELECT COUNT(*) FROM {self._batches} WHERE batch_id = {batch_id:d}"):
             return
+        if self.limit_text:
+            rows = _within_limits(rows)
         values = {name: f'"{name}"' for name in RAW_COLUMNS}
         if not self._has_zoned_times:
             rows = rows.withColumns({name: F.date_format(name, "yyyy-MM-dd HH:mm:ss.SSSSSS") for name in _TIME_COLUMNS})
@@ -194,11 +235,23 @@ class DatabaseTable:
 
     @property
     def _types(self) -> dict[str, str]:
-        any_text = "CLOB" if self.database.product == "derby" else "TEXT"
-        texts = {name: f"VARCHAR({limit})" if self.limit_text else any_text for name, limit in TEXT_LIMITS.items()}
+        texts = {name: self._text_type(limit) for name, limit in TEXT_LIMITS.items()}
         times = dict.fromkeys(_TIME_COLUMNS, "TIMESTAMP WITH TIME ZONE" if self._has_zoned_times else "TIMESTAMP")
         return {column.name: column.dataType.simpleString() for column in RAW_SCHEMA} | texts | times
 
+    def _text_type(self, limit: int) -> str:
+        if self.database.product != "derby":
+            return f"VARCHAR({limit})" if self.limit_text else "TEXT"
+        # Derby measures text in UTF-16 units, of which a code point may take two.
+        return f"VARCHAR({2 * limit})" if self.limit_text else "CLOB"
+
+
+def _within_limits(rows: DataFrame) -> DataFrame:
+    """Cut an excess of trailing spaces, and fail on any other."""
+    if not rows.where(has_overlong_text()).isEmpty():
+        raise ValueError("the batch has text that is too long for the table")
+    return rows.withColumns({name: F.substring(name, 1, limit) for name, limit in TEXT_LIMITS.items()})
+
 
 def _time_from_parts(name: str) -> Column:
     seconds = F.substring_index(f"{name}_text", ":", -1).cast("decimal(8,6)")

@@ -25,6 +25,7 @@ def test_from_the_outbox_to_the_monitor(shop, capsys):
     assert shop(f"refresh {marts}") == 0
     assert shop(f"check {marts}") == 1
     assert shop(f"check {marts} --tests ./tests.json") == 0
+    assert shop("check-reports --raw ./raw") == 0
     assert shop(f"monitor {marts} --as-of 2024-04-01T00:03") == 0
     shown = capsys.readouterr().out.replace(" ", "")
     assert all(line in shown for line in ("|last_1m|0.00|", "|last_5m|2.00|", "|total_revenue|150.00|"))

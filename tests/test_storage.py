@@ -104,8 +104,10 @@ def test_a_database_table_with_limits_refuses_a_whole_batch_and_stamps_rows(spar
     database = replace(Database.from_settings(spark), properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     table = DatabaseTable(database, limit_text=True)
     table.create()
-    with pytest.raises(Py4JJavaError, match="truncation"):
+    with pytest.raises(ValueError, match="too long"):
         table.write_batch(raw_rows(spark, raw_row(), raw_row(city="x" * 51)), 0)
+    with pytest.raises(Py4JJavaError, match="truncation"), database.transaction() as statement:
+        statement.execute(f"""INSERT INTO raw_orders ("city") VALUES ('{"𝒜" * 51}')""")
     table.write_batch(raw_rows(spark, raw_row(city=None)), 0)
     with database.transaction() as statement:
         statement.execute("""INSERT INTO raw_orders ("order_id") VALUES ('by hand')""")
