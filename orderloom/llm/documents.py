@@ -1,7 +1,8 @@
 """What the operators share on Spark's side: carrying rows along, sharding them, and running code on their texts."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Generic, TypeVar
 
 import pyarrow as pa
@@ -17,7 +18,9 @@ from orderloom.sources.scratch import materialize
 
 _Value = TypeVar("_Value")
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch on its way to Python is held several times over, outside the heap and in the worker.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def packed(docs: DataFrame) -> DataFrame:
@@ -68,16 +71,23 @@ def grouped_evenly(rows: DataFrame, number: str) -> GroupedData:
     return rows.repartitionById(shuffle_width(rows.sparkSession), number).groupBy(number)
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except where the session has its own choice."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Materialize rows in the shared folder, and have Spark free the shuffle files that it took right away."""
-    settings = rows.sparkSession.conf
-    if settings.get(_FREE_SHUFFLES, None) is not None:
+    with default_settings(rows.sparkSession, FREE_SHUFFLES):
         return materialize(rows)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.unset(_FREE_SHUFFLES)
 
 
 def shared_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import offsets_of
-from orderloom.llm.documents import PerWorker, packed
+from orderloom.llm.documents import FREE_SHUFFLES, SMALL_BATCHES, PerWorker, default_settings, packed
 from orderloom.llm.encoding import TextEncoder, WordEncoder
 from orderloom.llm.planes import PlaneLayout, PlaneReader, PlaneWriter
 from orderloom.llm.words import pieces
@@ -81,7 +81,8 @@ def write_token_files(
         .sortWithinPartitions(*order)
     )
     write = partial(_write_partition, PerWorker(spark, build), end_id, _tokens_uri(spark, folder), layout, file_ids)
-    in_order.mapInArrow(write, _DOCUMENTS).write.parquet(f"{folder}/documents")
+    with default_settings(spark, FREE_SHUFFLES | SMALL_BATCHES):
+        in_order.mapInArrow(write, _DOCUMENTS).write.parquet(f"{folder}/documents")
 
     sizes = _documents(spark, folder).groupBy("file").agg(F.sum("n_tokens").alias("n_ids"))
     files = ordered_groups(sizes, [], ["file"]).measure(ids_through=running_sum("n_ids")).rows
