@@ -1,5 +1,6 @@
 """Benchmark decontamination: one Aho-Corasick automaton finds every passage of every test item in one scan."""
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import offsets_of, record_lists
-from orderloom.llm.documents import PerWorker, on_texts, packed, shard_count, store, unpacked
+from orderloom.llm.documents import PerWorker, on_texts, packed, store, unpacked
 from orderloom.llm.words import ALPHANUMERIC_LOWER, Words
 
 WINDOW_WORDS = 10
@@ -51,7 +52,8 @@ def find_contamination(
     parts of about that size, one scan each, with the same result.
     """
     items = benchmark.select(F.col("item_id").cast("string"), F.concat_ws(" ", *fields).alias("text")).distinct()
-    parts = shard_count(items, automaton_bytes)
+    (size,) = items.select(F.sum(F.octet_length("text"))).first()
+    parts = math.ceil((size or 1) / automaton_bytes)
     rows = packed(docs).withColumns({"hits": F.array().cast(_HITS), "item_ids": F.array().cast("array<string>")})
     for part in range(parts):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.llm.words import pieces
-from orderloom.operators.joins import join_salted
+from orderloom.operators.joins import join_lookup, join_salted
+from orderloom.operators.ordered import ordered_groups, row_number
 from orderloom.session import shuffle_width
 from orderloom.sources.scratch import materialize
 
@@ -22,6 +23,9 @@ FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tru
 # A batch on its way to Python is held several times over, outside the heap and in the worker.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
+# What a row weighs in a shard besides its text, so that rows without one fill shards too.
+_BYTES_PER_ROW = 16
+
 
 def packed(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, with all other columns out of the way in the struct ``row``."""
@@ -55,15 +59,32 @@ def with_measures(docs: DataFrame, measure: Callable[[pa.Array], pa.StructArray]
     return docs.withColumns({name: measured[name] for name in StructType.fromDDL(columns).names})
 
 
-def shard_count(docs: DataFrame, shard_bytes: int, at_least: int = 1) -> int:
-    """How many shards it takes for each to hold about so many bytes of text."""
-    (size,) = docs.select(F.sum(F.octet_length("text"))).first()
-    return max(at_least, math.ceil((size or 0) / shard_bytes))
-
+def in_shards(docs: DataFrame, shard_bytes: int, multiple_of: int = 1) -> tuple[DataFrame, int]:
+    """The rows with their ``shard``, and the number of shards it takes for each to hold about so many bytes.
 
-def shard_of(count: int) -> Column:
-    """A document's shard. It depends on the row alone, and spreads both copies of a text and rows of one id."""
-    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
+    A row is in the same shard however often it is read. The shard is a hash of ``doc_id`` and ``text``,
+    which spreads both copies of a text and rows of one id. Where rows equal in both would fill a shard by
+    themselves, they are numbered and dealt out to all shards in turn.
+    """
+    rows = docs.withColumn("identity", F.xxhash64("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _BYTES_PER_ROW
+    groups = store(rows.groupBy("identity").agg(F.count("*").alias("repeats"), F.sum(size).alias("size")))
+    is_crowd = (F.col("repeats") > 1) & (F.col("size") > shard_bytes)
+    total, crowds = groups.select(F.sum("size"), F.count_if(is_crowd)).first()
+    count = multiple_of * math.ceil((total or 1) / (multiple_of * shard_bytes))
+
+    numbered = _with_crowds_numbered(rows, groups.where(is_crowd)) if crowds else rows.withColumn("repeat", F.lit(0))
+    shard = (F.pmod("identity", F.lit(count)) + F.col("repeat")) % count
+    return numbered.select(*docs.columns, shard.cast("int").alias("shard")), count
+
+
+def _with_crowds_numbered(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Add ``repeat``: a row's number from 1 among those of its ``identity`` if that is a crowd's, else 0."""
+    marked = join_lookup(rows, store(crowds.select("identity", "repeats")), "identity")
+    crowded = marked.where(F.col("repeats").isNotNull()).withColumn("serial", F.monotonically_increasing_id())
+    numbered = ordered_groups(store(crowded), ["identity"], ["serial"]).measure(repeat=row_number()).rows
+    others = marked.where(F.col("repeats").isNull()).withColumn("repeat", F.lit(0))
+    return others.unionByName(store(numbered.drop("serial"))).drop("repeats")
 
 
 def grouped_evenly(rows: DataFrame, number: str) -> GroupedData:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.documents import PerWorker, grouped_evenly, packed, shard_count, shard_of, with_measures
+from orderloom.llm.documents import PerWorker, grouped_evenly, in_shards, packed, with_measures
 from orderloom.llm.window_network import WindowNetwork
 from orderloom.llm.words import SPACED_LOWER, Words, pieces
 from orderloom.session import shuffle_width
@@ -66,7 +66,7 @@ def fit_masked_lm(docs: DataFrame, training: Training = Training()) -> MaskedLan
     counted = rows.select("text").mapInArrow(partial(_count_tokens, training.slots), _BLOCKS)
     model = _unigram_model(_summed(counted, training.slots), training)
     turns = training.averagings_per_epoch
-    sharded = rows.withColumn("shard", shard_of(shard_count(rows, training.shard_bytes, at_least=turns)))
+    sharded, _ = in_shards(rows, training.shard_bytes, multiple_of=turns)
     for turn in range(training.epochs * turns):
         in_turn = sharded.where(F.col("shard") % turns == turn % turns)
         shards = grouped_evenly(in_turn.withColumn("shard", (F.col("shard") / turns).cast("int")), "shard")

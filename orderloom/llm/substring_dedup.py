@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import find_sorted, offsets_of, ranges, record_lists, run_offsets
-from orderloom.llm.documents import grouped_evenly, packed, shard_count, shard_of, store, unpacked
+from orderloom.llm.documents import grouped_evenly, in_shards, packed, store, unpacked
 from orderloom.llm.words import SPACED, Words, pieces
 from orderloom.session import shuffle_width
 
@@ -60,10 +60,9 @@ def dedup_substrings(docs: DataFrame, window: int = WINDOW_WORDS, shard_bytes: i
     A null text stays null and has no words. A row without a ``doc_id`` is neither earlier nor later than
     another: it stays whole and removes nothing. Rows with the same id remove nothing from each other.
     """
-    rows, tasks = packed(docs), shuffle_width(docs.sparkSession)
     # A multiple of the tasks, so that each gets as many shards as the others.
-    search = _AnchorSearch(window, buckets=tasks * shard_count(rows, tasks * shard_bytes))
-    rows = rows.withColumn("shard", shard_of(search.buckets))
+    rows, n_shards = in_shards(packed(docs), shard_bytes, multiple_of=shuffle_width(docs.sparkSession))
+    search = _AnchorSearch(window, buckets=n_shards)
     shards = grouped_evenly(rows.drop("row").dropna(), "shard")
 
     hashes = shards.applyInArrow(lambda shard: search.hash_runs(shard), f"{_ROUTE}, blocks binary, probes binary")

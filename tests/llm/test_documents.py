@@ -1,9 +1,13 @@
-"""The settings of a block take effect, and leave the session as they found it."""
+"""Shards stay within their size, and the settings of a block leave the session as they found it."""
+
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from orderloom.llm.documents import SMALL_BATCHES, default_settings
+from orderloom.llm.documents import SMALL_BATCHES, default_settings, in_shards
+from tests.llm.support import documents, prose
+from tests.support import rows_of
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -28,3 +32,15 @@ def test_a_batch_size_that_the_session_chose_stands(spark):
         assert largest_batch(spark) > 16 * 2**20
     finally:
         spark.conf.unset(BATCH_BYTES)
+
+
+def test_large_groups_of_equal_rows_are_spread_over_the_shards_whatever_the_partitioning(spark):
+    rows = [(seed, prose(20, seed)) for seed in range(600)] + [(7, prose(20, 7))] * 1000 + [(None, None)] * 1400
+    sharded, count = in_shards(documents(spark, rows), shard_bytes=10_000, multiple_of=4)
+    dealt = rows_of(sharded)
+    sizes = Counter(shard for _, _, shard in dealt)
+    assert Counter(row[:2] for row in dealt) == Counter(rows)
+    assert count % 4 == 0 and set(sizes) == set(range(count))
+    assert max(sizes.values()) < 1.5 * len(rows) / count
+    again, _ = in_shards(documents(spark, rows[::-1]).repartition(3), shard_bytes=10_000, multiple_of=4)
+    assert Counter(rows_of(again)) == Counter(dealt)

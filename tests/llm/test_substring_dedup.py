@@ -56,6 +56,17 @@ def test_repeats_are_maximal_and_point_into_the_original_text(spark):
     assert_columns_pass_through(result, docs, ["repeats"])
 
 
+@pytest.mark.usefixtures("small_limits")
+class TestWithLargeGroups:
+    def test_rows_repeated_beyond_the_size_of_a_shard_each_get_their_result(self, spark):
+        passage = prose(30, seed=1)
+        rows = [(1, f"a {passage}"), (9, f"{prose(20, seed=2)} z"), (9, None)]
+        rows += [(5, f"{passage} {prose(20, seed=2)}"), (None, passage)] * 150
+        docs = with_clashing_columns(documents(spark, rows), "identity", "repeat", "serial")
+        result = rows_of(dedup_substrings(docs, shard_bytes=5000), "doc_id", "text", "n_words", "n_removed")
+        assert_same_rows([(doc_id, words_of(text), *rest) for doc_id, text, *rest in result], brute_force(rows, 13))
+
+
 def test_the_report_is_as_defined(spark, data_root):
     folder = data_root / "sf0.01"
     assert_matches_sql(deduplicated_substrings(spark, str(folder)), DEDUPLICATED_SUBSTRINGS, folder)
