@@ -2,6 +2,9 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the tables
 ``documents`` and ``benchmark``. All stages but the last return rows of ``docs``, with the same columns.
+Every stage reads whole texts of any length, and gives an empty table for an empty one. Columns other than
+``doc_id``, ``text`` and ``source`` have no effect, whatever their names and values.
+
 As a script, it takes the data folder and a new folder for the report of the last stage.
 """
 
@@ -22,27 +25,47 @@ from orderloom.sources.scratch import scratch_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or repeat themselves too much. Null and blank texts are too short."""
+    """Drop the documents that are too short or repeat themselves too much.
+
+    Null and blank texts are too short. A row is judged by its text alone, so repeated rows stay or go
+    together, and a null id makes no difference.
+    """
     return drop_repetitive(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group linked by 80% similarity of five-word shingles, and all rows without an id."""
+    """Of each group linked by 80% similarity of five-word shingles, keep the document with the smallest id.
+
+    Rows without an id or without words are linked with nothing, and stay. Different texts under one id are
+    one document, and stay or go together. Of rows equal in id and text, nulls included, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row with a benchmark item, or have a shorter item whole."""
+    """Drop the documents that share ten words in a row with a benchmark item, or have a shorter item whole.
+
+    Null and blank texts stay, and items without words drop nothing. A row is judged by its text alone, so
+    repeated rows stay or go together, and a null id makes no difference.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row zero to three times, so that the sources, of which null is one, come near their weights."""
+    """Take each row zero to three times, so that the sources, of which null is one, come near their weights.
+
+    A null or blank text weighs nothing and is taken at its source's rate; a source without any words is
+    left out. Rows equal in id, text and source, nulls included, all count and are taken equally often.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats included, to token files in the shared folder. Return its place and checksum."""
+    """Write every row, repeats included, to token files in the shared folder. Return its place and checksum.
+
+    A null or blank text is just the end id. Rows without an id come last, and different texts under one id
+    are in the order of their hashes.
+    """
     folder = scratch_folder(spark, "tokens")
     return token_checksums(docs, folder).withColumn("token_folder", F.lit(folder))
 
