@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_salted
-from orderloom.sources.scratch import materialize
+from orderloom.operators.joins import join_lookup, join_salted
+from orderloom.sources.scratch import LoopState, materialize
+
+# A node with more outgoing links than this has them dealt into lanes of about so many, which are joined apart.
+LINKS_PER_LANE = 8192
 
 _STEPS_PER_WRITE = 5
 
@@ -15,18 +18,38 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int = 20, damping:
     ``nodes`` has one row per ``node``, and ``links`` one per ``source`` and ``target`` with a
     positive ``weight``. A node without outgoing links hands its score to all nodes equally.
     """
-    steps = materialize(_steps_with_pool(nodes, links, damping))
+    steps = materialize(in_lanes(materialize(_steps_with_pool(nodes, links, damping))))
     # With everything in the pool, the first step yields the equal starting scores.
-    scores = nodes.sparkSession.range(1).select(F.lit(None).alias("node"), F.lit(1.0).alias("score"))
+    pool = steps.where(F.col("source").isNull() & F.col("target").isNull())
+    scores, state = pool.select(F.col("target").alias("node"), "lanes", F.lit(1.0).alias("score")), LoopState()
+    each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("node_lane")
+    is_own = F.col("source").eqNullSafe(F.col("node")) & (F.col("lane") == F.col("node_lane"))
     for step in range(iterations + 1):
         scores = (
-            steps.join(scores, F.col("source").eqNullSafe(F.col("node")))
-            .groupBy(F.col("target").alias("node"))
+            steps.join(scores.select("node", "score", each_lane), is_own)
+            .groupBy(F.col("target").alias("node"), "lanes")
             .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
         )
         if step and step % _STEPS_PER_WRITE == 0:
-            scores = materialize(scores)
-    return scores.dropna(subset="node")
+            scores = state.advance(scores)
+    return scores.dropna(subset="node").drop("lanes")
+
+
+def in_lanes(links: DataFrame) -> DataFrame:
+    """Stored links with their ``lane`` among those of their ``source``, and their ``target``'s number of ``lanes``.
+
+    A join on source and lane has no hot key. Whatever is sent along a link learns from it how many lanes
+    to go on in, so an iteration needs no further lookup. Null is a node like any other.
+    """
+    keys = {end: F.xxhash64(F.col(end).cast("string")).alias("hub") for end in ("source", "target")}
+    widths = links.groupBy(keys["source"]).agg(F.ceil(F.count("*") / LINKS_PER_LANE).alias("lanes"))
+    hubs = materialize(widths.where(F.col("lanes") > 1))
+
+    def with_lanes_of(rows: DataFrame, end: str) -> DataFrame:
+        return join_lookup(rows.select("*", keys[end]), hubs, "hub").drop("hub").fillna({"lanes": 1})
+
+    dealt = with_lanes_of(links, "source").withColumn("lane", F.pmod(F.xxhash64("target"), "lanes"))
+    return with_lanes_of(dealt.drop("lanes"), "target")
 
 
 def _steps_with_pool(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
@@ -58,9 +81,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Beyond", 2014), so even a long chain needs only logarithmically many iterations.
     """
     ends = F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
-    edges = materialize(links.where(F.col("source") != F.col("target")).select(*ends).distinct())
+    state = LoopState()
+    edges = state.advance(links.where(F.col("source") != F.col("target")).select(*ends).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = state.advance(_small_star(state.advance(_large_star(edges))))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -37,10 +37,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint, and also gives Spark the rows' real size, which it
     checks against its broadcast threshold before choosing a join.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
+    return _through_table(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class LoopState:
+    """The scratch table of a loop, which takes the room of two iterations however many there are."""
+
+    def __init__(self) -> None:
+        self._current: Location | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state, and then remove the table that the call before this one wrote."""
+        path = scratch_folder(rows.sparkSession, "step")
+        stored = _through_table(rows, path)
+        if self._current is not None:
+            self._current.remove()
+        self._current = Location(rows.sparkSession, path)
+        return stored
+
+
+def _through_table(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

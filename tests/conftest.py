@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from orderloom.operators import baskets, joins, ordered
+from orderloom.operators import baskets, graph, joins, ordered
 from orderloom.session import build_session
 from orderloom.sources.scratch import clear_scratch
 from tests.awkward_shop import awkward_tables
@@ -60,4 +60,5 @@ def small_limits() -> Iterator[None]:
         patch.setattr(joins, "HOT_KEY_ROWS", 8)
         patch.setattr(joins, "BROADCAST_BYTES", 100)
         patch.setattr(baskets, "NARROW_BASKET", 6)
+        patch.setattr(graph, "LINKS_PER_LANE", 2)
         yield

@@ -2,7 +2,8 @@
 
 import random
 from collections import Counter
-from itertools import permutations
+from itertools import pairwise, permutations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from orderloom.operators import ordered
 from orderloom.operators.baskets import Baskets
-from orderloom.operators.graph import connected_components, page_rank
+from orderloom.operators.graph import connected_components, in_lanes, page_rank
 from orderloom.operators.joins import join_lookup
+from orderloom.sources.scratch import own_scratch, scratch_folder
 from tests.support import assert_same_rows, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("small_limits")
@@ -121,6 +123,22 @@ def test_components_follow_a_long_chain(spark):
     assert dict(rows_of(found)) == dict.fromkeys(range(1, 40), 0) | {101: 100}
 
 
+def test_components_leave_only_their_last_table_behind(spark):
+    with own_scratch(spark):
+        scratch = Path(scratch_folder(spark, "unused")).parent
+        found = connected_components(table(spark, ["source", "target"], list(pairwise(range(4)))))
+        assert len(list(scratch.iterdir())) == 1
+        assert dict(rows_of(found)) == {1: 0, 2: 0, 3: 0}
+
+
+def test_no_lane_gets_most_of_a_hubs_links(spark):
+    links = [*((hub, node) for hub in (0, None) for node in range(1, 101)), (1, 0), (1, None)]
+    dealt = rows_of(in_lanes(table(spark, ["source", "target"], links)), "source", "target", "lane", "lanes")
+    assert_same_rows([row[:2] for row in dealt], links)
+    assert max(Counter((source, lane) for source, _, lane, _ in dealt).values()) < 10
+    assert all(lanes == (50 if target in (0, None) else 1) for _, target, _, lanes in dealt)
+
+
 def test_page_rank_equals_the_matrix_iteration(spark):
     links = [(0, 1, 3), (0, 2, 1), (1, 2, 1), (2, 0, 2), (2, 3, 5)]
     steps = np.zeros((5, 5))
